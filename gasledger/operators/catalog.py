@@ -49,10 +49,13 @@ def route_sectors(
     ).select(*CATALOG_COLUMNS, "sector")
 
 
-def parse_catalog(routed: DataFrame, keywords: str | Iterable[str] = "K21") -> DataFrame:
+def parse_catalog(
+    routed: DataFrame, keywords: str | Iterable[str] = "K21", keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Turn routed rows into the variable-dimension columns plus the fallback flag.
 
     Tokens are computed once from the untruncated name; the UIDs stay raw.
+    ``keep`` names routed columns to carry along after the parsed ones.
     """
     kw = names.KEYWORD_SETS[keywords] if isinstance(keywords, str) else tuple(keywords)
     with_tokens = routed.withColumn("_tokens", names.tokens(F.col("name")))
@@ -76,6 +79,7 @@ def parse_catalog(routed: DataFrame, keywords: str | Iterable[str] = "K21") -> D
         names.flag_with_default(F.col("nke_allowed"), keys, "nke_allowed", True).alias("nke_permitido"),
         "node_uid",
         F.lit(METADATA_VER).alias("metadata_ver"),
+        *[F.col(c).alias(f"raw_{c}") for c in keep],
     )
 
 

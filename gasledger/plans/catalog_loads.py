@@ -9,7 +9,9 @@ them in one append or one table swap. Extracts and an audit row record it all.
 
 from __future__ import annotations
 
+import datetime as dt
 import time
+from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +19,8 @@ from pyspark.sql import functions as F
 
 from gasledger.operators import catalog as cat
 from gasledger.operators import quality as q
-from gasledger.operators.keys import mark_later_occurrences, max_id, number_in_order
+from gasledger.operators.keys import max_id, number_in_order
+from gasledger.plans.audit import append_audit_log, outcome
 from gasledger.sources import catalog_files as cf
 from gasledger.sources.warehouse import Warehouse, export_csv
 from gasledger.tables import METADATA_VER, SCHEMAS
@@ -44,3 +47,186 @@ def accept_rows(valid: DataFrame, stored: DataFrame | None) -> DataFrame:
     return decided.withColumn("error", error).withColumn("cargada", F.col("error").isNull()).drop(
         "_rule", "_dup_rule"
     )
+
+
+@dataclass
+class CatalogLoadReport:
+    """What a catalog load did: stored rows, set-aside rows and bookkeeping."""
+
+    loaded: DataFrame
+    decisions: DataFrame
+    failed_files: DataFrame
+    summary: DataFrame
+    reconcile: DataFrame | None
+    audit: DataFrame
+    extracts: dict = field(default_factory=dict)
+    metrics: dict = field(default_factory=dict)
+
+
+def _prepare(spark: SparkSession, raw_files: DataFrame, roles: DataFrame, sectors, keywords, stored):
+    decoded = cf.read_compressed_json(raw_files).persist(StorageLevel.MEMORY_AND_DISK)
+    routed = cat.route_sectors(cf.explode_catalog(decoded), roles, sectors)
+    parsed = cat.parse_catalog(routed, keywords, keep=("uid", "name"))
+    flagged = q.flag_quarantine(parsed, stored).persist(StorageLevel.MEMORY_AND_DISK)
+    return decoded, flagged
+
+
+def _write_extracts(flagged: DataFrame, decisions: DataFrame, decoded: DataFrame, folder: str, backup: bool) -> dict:
+    written = {}
+    failed = decoded.filter(~F.col("ok")).select("archivo", "error")
+    if export_csv(failed, f"{folder}/archivos_fallidos"):
+        written["archivos_fallidos"] = f"{folder}/archivos_fallidos"
+    quarantined = flagged.filter(F.col("motivo").isNotNull()).select(
+        "archivo", "pos", F.col("raw_uid").alias("uid"), F.col("raw_name").alias("name"), "sector", "motivo"
+    )
+    if export_csv(quarantined, f"{folder}/cuarentena"):
+        written["cuarentena"] = f"{folder}/cuarentena"
+    if backup:
+        valid = q.valid_rows(flagged).drop("raw_uid", "raw_name", "uid_invalido", "node_invalido",
+                                           "ya_almacenado", "repetido", "motivo")
+        if export_csv(valid, f"{folder}/respaldo_validas"):
+            written["respaldo_validas"] = f"{folder}/respaldo_validas"
+    rejects = decisions.filter(~F.col("cargada")).select("variable_uid", "nombre_completo", "error")
+    if export_csv(rejects, f"{folder}/errores_insercion"):
+        written["errores_insercion"] = f"{folder}/errores_insercion"
+    return written
+
+
+def _decide(flagged: DataFrame, stored: DataFrame | None) -> DataFrame:
+    valid = cat.normalize_uuids(q.valid_rows(flagged))
+    return accept_rows(valid, stored).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _metrics(flagged: DataFrame, decisions: DataFrame) -> dict:
+    f = flagged.agg(
+        F.count(F.lit(1)).alias("routed"),
+        F.count_if(F.col("motivo").isNotNull()).alias("quarantined"),
+        F.count_if(F.col("medida_fallback")).alias("fallback"),
+        F.count_if(F.col("motivo").isNull() & F.col("node_uid").isNull()).alias("node_null_before"),
+    ).first()
+    d = decisions.agg(
+        F.count_if(F.col("cargada")).alias("loaded"),
+        F.count_if(~F.col("cargada")).alias("rejected"),
+        F.count_if(F.col("node_uid").isNull()).alias("node_null_after"),
+        F.count_if(F.col("cargada") & F.col("codigo_ipcc").isNotNull()).alias("coded"),
+    ).first()
+    return {**f.asDict(), **d.asDict()}
+
+
+def load_catalog_full(
+    spark: SparkSession,
+    raw_files: DataFrame,
+    roles: DataFrame,
+    wh: Warehouse,
+    cascade: bool = False,
+    sectors=cat.AFOLU_SECTORS,
+    run_at: dt.datetime | None = None,
+) -> CatalogLoadReport:
+    """Full refresh of the variable table for agriculture and land use.
+
+    Refuses while value facts depend on the table unless ``cascade`` is set,
+    in which case the value facts are emptied with it. The new table replaces
+    the old one only after it is completely written.
+    """
+    started = time.monotonic()
+    run_at = run_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    facts = wh.read("fact_valores_etf")
+    if not cascade and not facts.isEmpty():
+        raise RuntimeError(
+            "fact_valores_etf holds rows that depend on dim_variables_etf; "
+            "reload with cascade=True to empty them as well"
+        )
+    decoded, flagged = _prepare(spark, raw_files, roles, sectors, "K25", None)
+    decisions = _decide(flagged, None)
+    accepted = q.require_not_null(decisions.filter(F.col("cargada")), "variable_uid")
+    numbered = number_in_order(accepted, ["archivo", "pos"], "variable_etf_id", 0).select(*VARIABLE_COLUMNS)
+    extracts = _write_extracts(flagged, decisions, decoded, f"{wh.root}/extracts/{run_at:%Y%m%dT%H%M%S}-full", True)
+    wh.replace("dim_variables_etf", numbered)
+    if cascade:
+        wh.replace("fact_valores_etf", spark.createDataFrame([], SCHEMAS["fact_valores_etf"]))
+    stored = wh.read("dim_variables_etf")
+    m = _metrics(flagged, decisions)
+    per_sector = {r["sector"]: r["total"] for r in q.sector_summary(stored).select("sector", "total").collect()}
+    detalle = {
+        "metadata_ver": METADATA_VER,
+        "total_insertadas": int(stored.count()),
+        **{s: int(per_sector.get(s, 0)) for s in sectors},
+        "con_codigo_ipcc": int(m["coded"]),
+        "filas_en_cuarentena": int(m["quarantined"]),
+        "filas_con_medida_fallback": int(m["fallback"]),
+        "node_uid_normalizados_a_null": int(m["node_null_after"] - m["node_null_before"]),
+        "filas_con_error_insercion": int(m["rejected"]),
+        "tiempo_seg": round(time.monotonic() - started, 3),
+    }
+    audit = append_audit_log(
+        wh, "load_catalog_full", outcome(m["rejected"]),
+        f"{m['loaded']} variables loaded, {m['quarantined']} quarantined, {m['rejected']} rejected",
+        detalle, run_at, duracion_ms=int((time.monotonic() - started) * 1000),
+    )
+    valid = q.valid_rows(flagged)
+    report = CatalogLoadReport(
+        loaded=stored,
+        decisions=decisions.select("archivo", "pos", "variable_uid", "nombre_completo", "cargada", "error"),
+        failed_files=decoded.filter(~F.col("ok")).select("archivo", "error"),
+        summary=q.sector_summary(stored),
+        reconcile=q.reconcile_load(stored.filter(F.col("sector").isin(list(sectors))), valid),
+        audit=audit,
+        extracts=extracts,
+        metrics={**m, **detalle},
+    )
+    return report
+
+
+def extend_catalog(
+    spark: SparkSession,
+    raw_files: DataFrame,
+    roles: DataFrame,
+    wh: Warehouse,
+    sectors=cat.OTHER_SECTORS,
+    run_at: dt.datetime | None = None,
+    etapa: str = "extend_catalog",
+) -> CatalogLoadReport:
+    """Incremental append of energy, industry and waste variables.
+
+    Stored rows are never rewritten. UIDs already stored (raw text) are
+    quarantined and other spellings of stored UIDs are rejected, so a rerun, or
+    a run resumed after a stop, appends only what is still missing.
+    """
+    started = time.monotonic()
+    run_at = run_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    stored = wh.read("dim_variables_etf")
+    decoded, flagged = _prepare(spark, raw_files, roles, sectors, "K21", stored)
+    decisions = _decide(flagged, stored)
+    accepted = q.require_not_null(decisions.filter(F.col("cargada")), "variable_uid")
+    start = max_id(stored, "variable_etf_id")
+    numbered = number_in_order(accepted, ["archivo", "pos"], "variable_etf_id", start).select(*VARIABLE_COLUMNS)
+    extracts = _write_extracts(flagged, decisions, decoded, f"{wh.root}/extracts/{run_at:%Y%m%dT%H%M%S}-{etapa}", False)
+    wh.append("dim_variables_etf", numbered)
+    after = wh.read("dim_variables_etf")
+    appended = after.filter(F.col("variable_etf_id") > start)
+    m = _metrics(flagged, decisions)
+    per_sector = {r["sector"]: r["total"] for r in q.sector_summary(after).select("sector", "total").collect()}
+    detalle = {
+        "metadata_ver": METADATA_VER,
+        "total_insertadas": int(m["loaded"]),
+        "por_sector": {str(k): int(v) for k, v in per_sector.items()},
+        "filas_en_cuarentena": int(m["quarantined"]),
+        "filas_con_medida_fallback": int(m["fallback"]),
+        "filas_con_error_insercion": int(m["rejected"]),
+        "tiempo_seg": round(time.monotonic() - started, 3),
+    }
+    audit = append_audit_log(
+        wh, etapa, outcome(m["rejected"]),
+        f"{m['loaded']} variables appended, {m['quarantined']} quarantined, {m['rejected']} rejected",
+        detalle, run_at, duracion_ms=int((time.monotonic() - started) * 1000),
+    )
+    return CatalogLoadReport(
+        loaded=appended,
+        decisions=decisions.select("archivo", "pos", "variable_uid", "nombre_completo", "cargada", "error"),
+        failed_files=decoded.filter(~F.col("ok")).select("archivo", "error"),
+        summary=q.sector_summary(after),
+        reconcile=None,
+        audit=audit,
+        extracts=extracts,
+        metrics={**m, **detalle},
+    )
