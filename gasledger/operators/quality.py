@@ -196,3 +196,73 @@ def first_broken_rule(rules) -> "F.Column":
         cond = F.coalesce(violated, F.lit(False))
         expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
     return expr
+
+
+def check_single_active(versions: DataFrame) -> DataFrame:
+    """Active-version count, with the stored rule (<= 1) and the start-up rule (= 1)."""
+    n = versions.agg(F.count_if(F.col("activa")).alias("activas"))
+    return n.select(
+        F.coalesce(F.col("activas"), F.lit(0)).cast("bigint").alias("activas"),
+    ).select(
+        "activas",
+        (F.col("activas") <= 1).alias("como_mucho_una"),
+        (F.col("activas") == 1).alias("exactamente_una"),
+    )
+
+
+def orphans(child: DataFrame, table: str, id_col: str, column: str, parent: DataFrame, parent_col: str) -> DataFrame:
+    """Rows of ``child`` whose non-NULL ``column`` has no ``parent_col`` match."""
+    keys = parent.select(F.col(parent_col).alias("_parent")).where(F.col("_parent").isNotNull()).distinct()
+    missing = child.filter(F.col(column).isNotNull()).join(
+        keys, F.col(column) == F.col("_parent"), "left_anti"
+    )
+    return missing.select(
+        F.lit(table).alias("tabla"),
+        F.col(id_col).cast("bigint").alias("id"),
+        F.lit(column).alias("columna"),
+        F.col(column).cast("string").alias("valor"),
+    )
+
+
+def check_foreign_keys(
+    value_facts: DataFrame,
+    activity_facts: DataFrame,
+    categories: DataFrame,
+    versions: DataFrame,
+    variables: DataFrame,
+    departments: DataFrame,
+    years: DataFrame,
+) -> DataFrame:
+    """Every non-NULL reference without a parent row, one row per orphan reference."""
+    small = F.broadcast
+    checks = [
+        orphans(value_facts, "fact_valores_etf", "valor_etf_id", "version_id", small(versions), "version_id"),
+        orphans(value_facts, "fact_valores_etf", "valor_etf_id", "variable_etf_id", variables, "variable_etf_id"),
+        orphans(value_facts, "fact_valores_etf", "valor_etf_id", "anho_id", small(years), "anho_id"),
+        orphans(activity_facts, "fact_datos_actividad", "dato_actividad_id", "version_id", small(versions), "version_id"),
+        orphans(activity_facts, "fact_datos_actividad", "dato_actividad_id", "anho_id", small(years), "anho_id"),
+        orphans(activity_facts, "fact_datos_actividad", "dato_actividad_id", "departamento_id", small(departments), "departamento_id"),
+        orphans(activity_facts, "fact_datos_actividad", "dato_actividad_id", "categoria_id", small(categories), "categoria_id"),
+        orphans(categories, "dim_categorias_ipcc", "categoria_id", "codigo_padre", small(categories), "codigo_ipcc"),
+    ]
+    out = checks[0]
+    for c in checks[1:]:
+        out = out.unionByName(c)
+    return out
+
+
+# NOT NULL and CHECK rules of the value fact table, applied to report elements.
+VALUE_TYPES = ("numeric", "NK", "dropdown")
+VALUE_ELEMENT_RULES = (
+    ("variable_uid_not_null", F.col("variable_uid").isNull()),
+    ("valor_tipo_not_null", F.col("type").isNull()),
+    ("valor_tipo_check", F.col("type").isNotNull() & ~F.col("type").isin(list(VALUE_TYPES))),
+    ("anho_not_null", F.col("year").isNull()),
+    ("anho_check", F.col("year").isNotNull() & ~F.col("year").between(1990, 2100)),
+)
+
+
+def check_row_constraints(elements: DataFrame, rules=VALUE_ELEMENT_RULES, keys=("entrega_id", "posicion")) -> DataFrame:
+    """One row per element and broken rule: keys and the rule's name."""
+    broken = F.array_compact(F.array(*[F.when(F.coalesce(v, F.lit(False)), F.lit(name)) for name, v in rules]))
+    return elements.select(*keys, F.explode(broken).alias("regla"))
