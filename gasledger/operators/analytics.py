@@ -223,3 +223,128 @@ def value_quantiles(facts: DataFrame, variables: DataFrame, accuracy: int = 1000
             F.col("_q")[2].alias("p99"),
         )
     )
+
+
+# Reference SQL stated independently of the plans above, used to check them.
+COMPARED_VERSIONS = (2, 3)
+QUALITY_THRESHOLD = 5.0
+
+EMISSION_TOTALS_SQL = """
+SELECT f.version_id, var.sector, var.gas_codigo, var.unidad, f.anho_id + 1989 AS anho,
+       CAST(sum(f.valor_numerico) AS DECIMAL(38,18)) AS total, count(*) AS n
+FROM fact_valores_etf f
+JOIN dim_variables_etf var ON var.variable_etf_id = f.variable_etf_id
+WHERE f.valor_tipo = 'numeric' AND f.valor_numerico IS NOT NULL AND var.medida = 'Emissions'
+GROUP BY f.version_id, var.sector, var.gas_codigo, var.unidad, f.anho_id
+"""
+
+ACTIVITY_TOTALS_BY_DEPARTMENT_SQL = """
+WITH g AS (
+  SELECT f.version_id, f.anho_id + 1989 AS anho, f.departamento_id, c.sector, f.unidad,
+         CAST(sum(f.valor) AS DECIMAL(38,18)) AS total, count(*) AS n
+  FROM fact_datos_actividad f
+  JOIN dim_categorias_ipcc c ON c.categoria_id = f.categoria_id
+  WHERE f.tipo_dato = 'dato_actividad'
+  GROUP BY f.version_id, f.anho_id, f.departamento_id, c.sector, f.unidad)
+SELECT g.version_id, g.anho, g.departamento_id, d.nombre AS departamento, g.sector, g.unidad, g.total, g.n
+FROM g LEFT JOIN dim_departamentos d ON d.departamento_id = g.departamento_id
+"""
+
+COMPARE_VERSIONS_SQL = f"""
+WITH a AS (SELECT * FROM fact_valores_etf WHERE version_id = {COMPARED_VERSIONS[0]}),
+     b AS (SELECT * FROM fact_valores_etf WHERE version_id = {COMPARED_VERSIONS[1]})
+SELECT coalesce(a.variable_etf_id, b.variable_etf_id) AS variable_etf_id,
+       coalesce(a.anho_id, b.anho_id) AS anho_id,
+       a.valor_tipo AS tipo_a, a.valor_numerico AS valor_a,
+       b.valor_tipo AS tipo_b, b.valor_numerico AS valor_b,
+       CASE
+         WHEN b.variable_etf_id IS NULL THEN 'solo_a'
+         WHEN a.variable_etf_id IS NULL THEN 'solo_b'
+         WHEN a.valor_tipo IS NOT DISTINCT FROM b.valor_tipo AND (CASE a.valor_tipo
+                WHEN 'numeric' THEN a.valor_numerico IS NOT DISTINCT FROM b.valor_numerico
+                WHEN 'NK' THEN a.valor_nk IS NOT DISTINCT FROM b.valor_nk
+                WHEN 'dropdown' THEN a.valor_dropdown IS NOT DISTINCT FROM b.valor_dropdown
+                ELSE TRUE END) THEN 'igual'
+         ELSE 'cambiado'
+       END AS estado,
+       CAST(b.valor_numerico - a.valor_numerico AS DECIMAL(38,18)) AS diferencia
+FROM a FULL OUTER JOIN b ON a.variable_etf_id = b.variable_etf_id AND a.anho_id = b.anho_id
+"""
+
+MISSING_VALUE_YEARS_SQL = """
+WITH spans AS (
+  SELECT version_id, variable_etf_id, min(anho_id) AS lo, max(anho_id) AS hi
+  FROM fact_valores_etf GROUP BY version_id, variable_etf_id),
+expected AS (
+  SELECT version_id, variable_etf_id, CAST(unnest(generate_series(lo, hi)) AS INTEGER) AS anho_id FROM spans)
+SELECT e.* FROM expected e
+WHERE NOT EXISTS (SELECT 1 FROM fact_valores_etf f WHERE f.version_id = e.version_id
+                  AND f.variable_etf_id = e.variable_etf_id AND f.anho_id = e.anho_id)
+"""
+
+_NK_MATCHES_SQL = """
+WITH m AS (
+  SELECT f.valor_etf_id, f.version_id, f.variable_etf_id, f.valor_nk, c.codigo_nk, c.significado
+  FROM fact_valores_etf f
+  LEFT JOIN ref_nk_codigos c ON f.valor_nk IS NOT NULL AND c.codigo_nk > 0
+       AND (f.valor_nk & c.codigo_nk) = c.codigo_nk
+  WHERE f.valor_tipo = 'NK'),
+s AS (SELECT valor_etf_id, significado, min(codigo_nk) AS code FROM m
+      WHERE codigo_nk IS NOT NULL GROUP BY valor_etf_id, significado),
+j AS (SELECT valor_etf_id, string_agg(significado, ',' ORDER BY code) AS significados FROM s GROUP BY valor_etf_id),
+o AS (SELECT valor_etf_id, any_value(version_id) AS version_id, any_value(variable_etf_id) AS variable_etf_id,
+             any_value(valor_nk) AS valor_nk, bit_or(codigo_nk) AS covered
+      FROM m GROUP BY valor_etf_id)
+"""
+
+DECODE_NOTATION_FLAGS_SQL = _NK_MATCHES_SQL + """
+SELECT o.valor_etf_id, o.valor_nk, j.significados, coalesce(o.covered = o.valor_nk, FALSE) AS conocido
+FROM o LEFT JOIN j ON j.valor_etf_id = o.valor_etf_id
+WHERE o.valor_nk IS NOT NULL
+"""
+
+NOTATION_KEY_USAGE_SQL = _NK_MATCHES_SQL + """
+SELECT o.version_id, var.sector, j.significados, count(*) AS n, count(DISTINCT o.variable_etf_id) AS variables
+FROM o LEFT JOIN j ON j.valor_etf_id = o.valor_etf_id
+LEFT JOIN dim_variables_etf var ON var.variable_etf_id = o.variable_etf_id
+GROUP BY o.version_id, var.sector, j.significados
+"""
+
+CATEGORY_ANCESTORS_SQL = """
+WITH RECURSIVE nodes AS (SELECT DISTINCT codigo_ipcc, codigo_padre FROM dim_categorias_ipcc),
+up(codigo_ipcc, ancestro, profundidad) AS (
+  SELECT n.codigo_ipcc, n.codigo_padre, 1 FROM nodes n
+  WHERE n.codigo_padre IN (SELECT codigo_ipcc FROM nodes)
+  UNION
+  SELECT u.codigo_ipcc, p.codigo_padre, u.profundidad + 1
+  FROM up u JOIN nodes p ON p.codigo_ipcc = u.ancestro
+  WHERE p.codigo_padre IN (SELECT codigo_ipcc FROM nodes)
+    AND u.profundidad < (SELECT count(*) FROM nodes))
+SELECT codigo_ipcc, ancestro, CAST(min(profundidad) AS INTEGER) AS profundidad
+FROM up GROUP BY codigo_ipcc, ancestro
+"""
+
+CATEGORY_ROLLUP_TOTALS_SQL = CATEGORY_ANCESTORS_SQL.replace(
+    "SELECT codigo_ipcc, ancestro, CAST(min(profundidad) AS INTEGER) AS profundidad\nFROM up GROUP BY codigo_ipcc, ancestro",
+    """, closure AS (
+  SELECT DISTINCT codigo_ipcc, ancestro FROM up
+  UNION SELECT codigo_ipcc, codigo_ipcc FROM dim_categorias_ipcc),
+mapped AS (SELECT DISTINCT c.categoria_id, cl.ancestro FROM dim_categorias_ipcc c
+           JOIN closure cl ON cl.codigo_ipcc = c.codigo_ipcc)
+SELECT f.version_id, f.anho_id, m.ancestro AS codigo_ipcc, f.unidad,
+       CAST(sum(f.valor) AS DECIMAL(38,18)) AS total, count(*) AS n
+FROM fact_datos_actividad f JOIN mapped m ON m.categoria_id = f.categoria_id
+WHERE f.tipo_dato = 'dato_actividad' AND f.valor IS NOT NULL
+GROUP BY f.version_id, f.anho_id, m.ancestro, f.unidad""",
+)
+
+QUALITY_INDICATORS_SQL = f"""
+SELECT f.version_id, f.anho_id, var.sector,
+       'completitud' AS dimension_calidad, 'pct_valores_nulos' AS indicador,
+       100.0 * count(*) FILTER (WHERE f.valor_numerico IS NULL) / count(*) AS valor_obtenido,
+       {QUALITY_THRESHOLD} AS umbral_aceptable,
+       100.0 * count(*) FILTER (WHERE f.valor_numerico IS NULL) / count(*) <= {QUALITY_THRESHOLD} AS aprobado
+FROM fact_valores_etf f LEFT JOIN dim_variables_etf var ON var.variable_etf_id = f.variable_etf_id
+WHERE f.valor_tipo = 'numeric'
+GROUP BY f.version_id, f.anho_id, var.sector
+"""

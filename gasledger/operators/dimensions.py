@@ -61,3 +61,32 @@ def resolve_variable_uids(activity_facts: DataFrame, categories: DataFrame, vari
         F.when(n == 1, F.col("_uid")).alias("variable_uid"),
         n.alias("candidatos"),
     )
+
+
+# Parameters of the registered queries and reference SQL for them.
+ACTIVATED_VERSION = 4
+LOOKUP_GAS = "CO2"
+
+ACTIVATE_VERSION_SQL = f"""
+SELECT version_id, nombre_version, anho_base_desde, anho_base_hasta,
+       coalesce(version_id = {ACTIVATED_VERSION}, FALSE) AS activa, descripcion, creada_en
+FROM dim_versiones
+"""
+
+RESOLVE_VARIABLE_UIDS_SQL = f"""
+WITH requests AS (
+  SELECT DISTINCT c.codigo_ipcc,
+         CASE f.tipo_dato WHEN 'dato_actividad' THEN 'Activity Data' WHEN 'emision' THEN 'Emissions'
+                          WHEN 'factor_emision' THEN 'Implied emission factor' END AS medida
+  FROM fact_datos_actividad f JOIN dim_categorias_ipcc c ON c.categoria_id = f.categoria_id),
+cand AS (
+  SELECT codigo_ipcc, medida, count(*) AS n, min(variable_uid) AS uid
+  FROM dim_variables_etf WHERE gas_codigo IS NOT DISTINCT FROM '{LOOKUP_GAS}'
+  GROUP BY codigo_ipcc, medida)
+SELECT r.codigo_ipcc, r.medida, '{LOOKUP_GAS}' AS gas_codigo,
+       CASE coalesce(c.n, 0) WHEN 1 THEN 'matched' WHEN 0 THEN 'missing' ELSE 'ambiguous' END AS estado,
+       CASE WHEN c.n = 1 THEN c.uid END AS variable_uid,
+       coalesce(c.n, 0) AS candidatos
+FROM requests r LEFT JOIN cand c
+  ON c.codigo_ipcc IS NOT DISTINCT FROM r.codigo_ipcc AND c.medida IS NOT DISTINCT FROM r.medida
+"""

@@ -17,8 +17,12 @@ from gasledger.tables import SCHEMAS
 
 VALUE_KEY = ["version_id", "variable_etf_id", "anho_id"]
 VALUE_PAYLOAD = ["valor_tipo", "valor_numerico", "valor_nk", "valor_dropdown", "descripcion", "origen"]
-# Buckets of 1024 consecutive variable ids bound each numbering window.
-VALUE_BUCKET = [F.floor(F.col("variable_etf_id") / 1024)]
+
+
+def value_bucket():
+    """Buckets of 1024 consecutive variable ids bound each numbering window."""
+    return [F.floor(F.col("variable_etf_id") / 1024)]
+
 ACTIVITY_KEY = ["version_id", "anho_id", "departamento_id", "categoria_id", "tipo_dato"]
 
 
@@ -55,7 +59,7 @@ def upsert_value_facts(stored_version: DataFrame, incoming: DataFrame, start_id:
         ["variable_etf_id", "anho_id"],
         "valor_etf_id",
         start_id,
-        bucket=VALUE_BUCKET,
+        bucket=value_bucket(),
     )
     return existing.unionByName(new).select(*_cols("fact_valores_etf"))
 
@@ -63,7 +67,7 @@ def upsert_value_facts(stored_version: DataFrame, incoming: DataFrame, start_id:
 def new_value_facts(stored_version: DataFrame, incoming: DataFrame, start_id: int, loaded_at: dt.datetime) -> DataFrame:
     """Incoming value facts whose key is not stored, with new ids (for appends)."""
     fresh = incoming.join(stored_version.select(*VALUE_KEY), VALUE_KEY, "left_anti")
-    numbered = number_in_order(fresh, ["variable_etf_id", "anho_id"], "valor_etf_id", start_id, bucket=VALUE_BUCKET)
+    numbered = number_in_order(fresh, ["variable_etf_id", "anho_id"], "valor_etf_id", start_id, bucket=value_bucket())
     return numbered.withColumn("cargado_en", F.lit(loaded_at)).select(*_cols("fact_valores_etf"))
 
 

@@ -181,12 +181,15 @@ def check_unique(rows: DataFrame, stored: DataFrame | None, key: str = "variable
 
 # NOT NULL and CHECK rules of the variable table, as (rule name, violation).
 VARIABLE_SECTORS = ("agriculture", "lulucf", "energy", "ippu", "waste")
-VARIABLE_RULES = (
-    ("variable_uid_not_null", F.col("variable_uid").isNull()),
-    ("nombre_completo_not_null", F.col("nombre_completo").isNull()),
-    ("medida_not_null", F.col("medida").isNull()),
-    ("sector_check", F.col("sector").isNotNull() & ~F.col("sector").isin(list(VARIABLE_SECTORS))),
-)
+
+
+def variable_rules():
+    return (
+        ("variable_uid_not_null", F.col("variable_uid").isNull()),
+        ("nombre_completo_not_null", F.col("nombre_completo").isNull()),
+        ("medida_not_null", F.col("medida").isNull()),
+        ("sector_check", F.col("sector").isNotNull() & ~F.col("sector").isin(list(VARIABLE_SECTORS))),
+    )
 
 
 def first_broken_rule(rules) -> "F.Column":
@@ -253,16 +256,64 @@ def check_foreign_keys(
 
 # NOT NULL and CHECK rules of the value fact table, applied to report elements.
 VALUE_TYPES = ("numeric", "NK", "dropdown")
-VALUE_ELEMENT_RULES = (
-    ("variable_uid_not_null", F.col("variable_uid").isNull()),
-    ("valor_tipo_not_null", F.col("type").isNull()),
-    ("valor_tipo_check", F.col("type").isNotNull() & ~F.col("type").isin(list(VALUE_TYPES))),
-    ("anho_not_null", F.col("year").isNull()),
-    ("anho_check", F.col("year").isNotNull() & ~F.col("year").between(1990, 2100)),
-)
 
 
-def check_row_constraints(elements: DataFrame, rules=VALUE_ELEMENT_RULES, keys=("entrega_id", "posicion")) -> DataFrame:
+def value_element_rules():
+    return (
+        ("variable_uid_not_null", F.col("variable_uid").isNull()),
+        ("valor_tipo_not_null", F.col("type").isNull()),
+        ("valor_tipo_check", F.col("type").isNotNull() & ~F.col("type").isin(list(VALUE_TYPES))),
+        ("anho_not_null", F.col("year").isNull()),
+        ("anho_check", F.col("year").isNotNull() & ~F.col("year").between(1990, 2100)),
+    )
+
+
+def check_row_constraints(elements: DataFrame, rules=None, keys=("entrega_id", "posicion")) -> DataFrame:
     """One row per element and broken rule: keys and the rule's name."""
+    rules = rules if rules is not None else value_element_rules()
     broken = F.array_compact(F.array(*[F.when(F.coalesce(v, F.lit(False)), F.lit(name)) for name, v in rules]))
     return elements.select(*keys, F.explode(broken).alias("regla"))
+
+
+# Reference SQL stated independently of the plans above, used to check them.
+SECTOR_SUMMARY_SQL = """
+SELECT sector, count(*) AS total,
+       count(*) FILTER (WHERE codigo_ipcc IS NOT NULL) AS con_codigo,
+       count(*) FILTER (WHERE es_editable) AS editables,
+       count(*) FILTER (WHERE es_calculada) AS calculadas,
+       count(DISTINCT gas_codigo) AS gases
+FROM dim_variables_etf GROUP BY sector
+"""
+
+CHECK_SINGLE_ACTIVE_SQL = """
+SELECT count(*) FILTER (WHERE activa) AS activas,
+       count(*) FILTER (WHERE activa) <= 1 AS como_mucho_una,
+       count(*) FILTER (WHERE activa) = 1 AS exactamente_una
+FROM dim_versiones
+"""
+
+CHECK_FOREIGN_KEYS_SQL = """
+SELECT 'fact_valores_etf' AS tabla, CAST(valor_etf_id AS BIGINT) AS id, 'version_id' AS columna, CAST(version_id AS VARCHAR) AS valor
+FROM fact_valores_etf WHERE version_id IS NOT NULL AND version_id NOT IN (SELECT version_id FROM dim_versiones WHERE version_id IS NOT NULL)
+UNION ALL
+SELECT 'fact_valores_etf', valor_etf_id, 'variable_etf_id', CAST(variable_etf_id AS VARCHAR)
+FROM fact_valores_etf WHERE variable_etf_id IS NOT NULL AND variable_etf_id NOT IN (SELECT variable_etf_id FROM dim_variables_etf WHERE variable_etf_id IS NOT NULL)
+UNION ALL
+SELECT 'fact_valores_etf', valor_etf_id, 'anho_id', CAST(anho_id AS VARCHAR)
+FROM fact_valores_etf WHERE anho_id IS NOT NULL AND anho_id NOT BETWEEN 1 AND 35
+UNION ALL
+SELECT 'fact_datos_actividad', dato_actividad_id, 'version_id', CAST(version_id AS VARCHAR)
+FROM fact_datos_actividad WHERE version_id IS NOT NULL AND version_id NOT IN (SELECT version_id FROM dim_versiones WHERE version_id IS NOT NULL)
+UNION ALL
+SELECT 'fact_datos_actividad', dato_actividad_id, 'anho_id', CAST(anho_id AS VARCHAR)
+FROM fact_datos_actividad WHERE anho_id IS NOT NULL AND anho_id NOT BETWEEN 1 AND 35
+UNION ALL
+SELECT 'fact_datos_actividad', dato_actividad_id, 'departamento_id', CAST(departamento_id AS VARCHAR)
+FROM fact_datos_actividad WHERE departamento_id IS NOT NULL AND departamento_id NOT IN (SELECT departamento_id FROM dim_departamentos WHERE departamento_id IS NOT NULL)
+UNION ALL
+SELECT 'fact_datos_actividad', dato_actividad_id, 'categoria_id', CAST(categoria_id AS VARCHAR)
+FROM fact_datos_actividad WHERE categoria_id IS NOT NULL AND categoria_id NOT IN (SELECT categoria_id FROM dim_categorias_ipcc WHERE categoria_id IS NOT NULL)
+UNION ALL
+SELECT 'dim_categorias_ipcc', categoria_id, 'codigo_padre', codigo_padre
+FROM dim_categorias_ipcc WHERE codigo_padre IS NOT NULL AND codigo_padre NOT IN (SELECT codigo_ipcc FROM dim_categorias_ipcc WHERE codigo_ipcc IS NOT NULL)
+"""

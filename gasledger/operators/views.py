@@ -110,3 +110,49 @@ def approx_coverage_view(facts: DataFrame, versions: DataFrame, variables: DataF
         F.count(F.lit(1)).alias("valores"),
         F.greatest(F.approx_count_distinct("variable_etf_id", rsd), F.lit(1)).cast("bigint").alias("variables_aprox"),
     )
+
+
+# Reference SQL for the views over stored tables, stated independently of the
+# DataFrame plans above and used to check them.
+ACTIVITY_VIEW_SQL = """
+SELECT v.nombre_version, f.anho_id, f.anho_id + 1989 AS anho, d.nombre AS departamento,
+       c.codigo_ipcc, c.nombre_es AS categoria, c.sector, f.tipo_dato, f.valor, f.unidad,
+       f.tier, f.fuente
+FROM fact_datos_actividad f
+JOIN dim_versiones v ON v.version_id = f.version_id
+JOIN dim_categorias_ipcc c ON c.categoria_id = f.categoria_id
+LEFT JOIN dim_departamentos d ON d.departamento_id = f.departamento_id
+WHERE f.anho_id BETWEEN 1 AND 35
+"""
+
+DECODED_VALUES_VIEW_SQL = r"""
+SELECT v.nombre_version, f.anho_id + 1989 AS anho, var.codigo_ipcc, var.medida,
+       var.gas_codigo, var.unidad, f.valor_tipo,
+       CASE f.valor_tipo
+         WHEN 'numeric' THEN regexp_replace(
+             regexp_replace(CAST(f.valor_numerico AS VARCHAR), '(\.[0-9]*?)0+$', '\1'), '\.$', '')
+         WHEN 'NK' THEN nk.significado
+         WHEN 'dropdown' THEN f.valor_dropdown
+       END AS valor_display,
+       f.valor_numerico, f.origen
+FROM fact_valores_etf f
+JOIN dim_versiones v ON v.version_id = f.version_id
+JOIN dim_variables_etf var ON var.variable_etf_id = f.variable_etf_id
+LEFT JOIN ref_nk_codigos nk ON nk.codigo_nk = f.valor_nk
+WHERE f.anho_id BETWEEN 1 AND 35
+"""
+
+COVERAGE_VIEW_SQL = """
+SELECT v.nombre_version, var.sector,
+       CAST(min(f.anho_id) + 1989 AS INTEGER) AS anho_desde,
+       CAST(max(f.anho_id) + 1989 AS INTEGER) AS anho_hasta,
+       count(DISTINCT f.anho_id) AS anhos_cubiertos,
+       count(*) FILTER (WHERE f.valor_tipo = 'numeric') AS valores_numericos,
+       count(*) FILTER (WHERE f.valor_tipo = 'NK') AS valores_nk,
+       max(f.cargado_en) AS ultima_carga
+FROM fact_valores_etf f
+JOIN dim_versiones v ON v.version_id = f.version_id
+JOIN dim_variables_etf var ON var.variable_etf_id = f.variable_etf_id
+WHERE f.anho_id BETWEEN 1 AND 35
+GROUP BY v.nombre_version, var.sector
+"""

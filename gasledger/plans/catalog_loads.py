@@ -37,7 +37,7 @@ def accept_rows(valid: DataFrame, stored: DataFrame | None) -> DataFrame:
     so uniqueness is tested only among rows that passed the row rules.
     """
     conformed = cat.conform_schema(valid, keep=("archivo", "pos"))
-    ruled = conformed.withColumn("_rule", q.first_broken_rule(q.VARIABLE_RULES))
+    ruled = conformed.withColumn("_rule", q.first_broken_rule(q.variable_rules()))
     passing = ruled.filter(F.col("_rule").isNull())
     dup = q.check_unique(passing, stored).select(
         "archivo", "pos", F.lit("variable_uid_unique").alias("_dup_rule")

@@ -210,6 +210,17 @@ KEY_CATEGORIES = (
 )
 
 
+EMISSION_VARIABLES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY codigo_ipcc, gas_codigo, variable_uid) AS INTEGER) AS rango,
+       codigo_ipcc, sector, medida, gas_codigo, unidad, es_editable, variable_uid
+FROM dim_variables_etf
+WHERE codigo_ipcc IN ('3.A.1.a', '3.A.1.b', '3.B.1', '3.C.7', '3.D.1.a', '4.A.1', '4.A.2',
+                      '4.B', '4.C', '4.D', '4.E', '4.F')
+  AND medida = 'Emissions' AND gas_codigo IS NOT NULL
+ORDER BY rango LIMIT 25
+"""
+
+
 def emission_variables(spark: SparkSession, folder: str, n: int = 25) -> DataFrame:
     """Stored emission variables with a gas for the twelve key categories."""
     v = read_table(spark, folder, "dim_variables_etf")

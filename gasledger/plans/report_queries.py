@@ -68,7 +68,7 @@ def activity_totals_by_department(spark: SparkSession, folder: str) -> DataFrame
     )
 
 
-def compare_versions(spark: SparkSession, folder: str, version_a: int = 2, version_b: int = 3) -> DataFrame:
+def compare_versions(spark: SparkSession, folder: str, version_a: int = an.COMPARED_VERSIONS[0], version_b: int = an.COMPARED_VERSIONS[1]) -> DataFrame:
     return an.compare_versions(_t(spark, folder, "fact_valores_etf"), version_a, version_b)
 
 
@@ -94,7 +94,7 @@ def category_rollup_totals(spark: SparkSession, folder: str) -> DataFrame:
     return an.category_rollup_totals(_t(spark, folder, "fact_datos_actividad"), _t(spark, folder, "dim_categorias_ipcc"))
 
 
-def quality_indicators(spark: SparkSession, folder: str, threshold: float = 5.0) -> DataFrame:
+def quality_indicators(spark: SparkSession, folder: str, threshold: float = an.QUALITY_THRESHOLD) -> DataFrame:
     """Completeness indicator rows, also appended to a quality-control table."""
     from gasledger.plans.workspace import warehouse_from
     from gasledger.plans.fact_loads import append_quality_rows
@@ -122,7 +122,7 @@ def approx_municipalities(spark: SparkSession, folder: str) -> DataFrame:
     return act.approx_municipalities(_t(spark, folder, "raw_datos_actividad"))
 
 
-def resolve_variable_uids(spark: SparkSession, folder: str, gas: str | None = "CO2") -> DataFrame:
+def resolve_variable_uids(spark: SparkSession, folder: str, gas: str | None = dims.LOOKUP_GAS) -> DataFrame:
     return dims.resolve_variable_uids(
         _t(spark, folder, "fact_datos_actividad"), _t(spark, folder, "dim_categorias_ipcc"),
         _t(spark, folder, "dim_variables_etf"), gas,
@@ -188,7 +188,7 @@ def emission_factor_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def activate_version(spark: SparkSession, folder: str, version_id: int = 4) -> DataFrame:
+def activate_version(spark: SparkSession, folder: str, version_id: int = dims.ACTIVATED_VERSION) -> DataFrame:
     """Activate one version and store the version table; returns the stored table."""
     from gasledger.plans.workspace import warehouse_from
 

@@ -14,21 +14,26 @@ import lzma
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-DECODED_SCHEMA = T.StructType.fromDDL("archivo string, ok boolean, documento string, error string")
+DECODED_SCHEMA = "archivo string, ok boolean, documento string, error string"
 
 # The document layout: only Metadata[0] counts. Each variable element is kept
 # as its raw JSON text, so its keys (present, absent or null) can be inspected.
-DOCUMENT_SCHEMA = T.StructType.fromDDL(
+DOCUMENT_SCHEMA = (
     "Metadata array<struct<version: struct<name: string, publication_date: string>, "
     "variable: array<string>>>"
 )
 
-VARIABLE_SCHEMA = T.StructType.fromDDL(
-    "uid string, name string, role_node_uid string, node_uid string, "
-    "is_calculated boolean, is_editable boolean, nke_allowed boolean"
+VARIABLE_FIELDS = (
+    ("uid", "string"),
+    ("name", "string"),
+    ("role_node_uid", "string"),
+    ("node_uid", "string"),
+    ("is_calculated", "boolean"),
+    ("is_editable", "boolean"),
+    ("nke_allowed", "boolean"),
 )
+VARIABLE_SCHEMA = ", ".join(f"{n} {t}" for n, t in VARIABLE_FIELDS)
 
 
 def _make_decoder():
@@ -104,7 +109,7 @@ def explode_catalog(decoded: DataFrame) -> DataFrame:
     return elements.select(
         "archivo",
         F.col("pos").cast("int").alias("pos"),
-        *[fields.getField(f.name).alias(f.name) for f in VARIABLE_SCHEMA.fields],
+        *[fields.getField(n).alias(n) for n, _ in VARIABLE_FIELDS],
         F.array_sort(F.json_object_keys("elemento")).alias("claves"),
     )
 

@@ -9,9 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-REPORT_SCHEMA = T.StructType.fromDDL(
+REPORT_SCHEMA = (
     "version struct<metadata_ver: string, data_version: string>, "
     "data struct<values: array<struct<variable_uid: string, year: int, type: string, "
     "number: decimal(38,18), nk: int, option: string, description: string>>>, "

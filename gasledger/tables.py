@@ -12,8 +12,25 @@ from pyspark.sql import types as T
 DEC = T.DecimalType(38, 18)
 
 
+_TYPES = {
+    "int": T.IntegerType(),
+    "bigint": T.LongType(),
+    "string": T.StringType(),
+    "boolean": T.BooleanType(),
+    "timestamp": T.TimestampType(),
+    "binary": T.BinaryType(),
+    "double": T.DoubleType(),
+    "decimal(38,18)": DEC,
+}
+
+
 def _schema(spec: str) -> T.StructType:
-    return T.StructType.fromDDL(spec)
+    """A flat schema from 'name type, name type, ...' (types of ``_TYPES``)."""
+    fields = []
+    for item in spec.split(", "):
+        name, type_name = item.strip().split(" ", 1)
+        fields.append(T.StructField(name, _TYPES[type_name], True))
+    return T.StructType(fields)
 
 
 SCHEMAS: dict[str, T.StructType] = {
