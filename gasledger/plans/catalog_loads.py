@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -140,7 +141,7 @@ def load_catalog_full(
     decisions = _decide(flagged, None)
     accepted = q.require_not_null(decisions.filter(F.col("cargada")), "variable_uid")
     numbered = number_in_order(accepted, ["archivo", "pos"], "variable_etf_id", 0).select(*VARIABLE_COLUMNS)
-    extracts = _write_extracts(flagged, decisions, decoded, f"{wh.root}/extracts/{run_at:%Y%m%dT%H%M%S}-full", True)
+    extracts = _write_extracts(flagged, decisions, decoded, f"{wh.root}/extracts/{run_at:%Y%m%dT%H%M%S}-full-{uuid.uuid4().hex[:8]}", True)
     wh.replace("dim_variables_etf", numbered)
     if cascade:
         wh.replace("fact_valores_etf", spark.createDataFrame([], SCHEMAS["fact_valores_etf"]))
@@ -200,7 +201,7 @@ def extend_catalog(
     accepted = q.require_not_null(decisions.filter(F.col("cargada")), "variable_uid")
     start = max_id(stored, "variable_etf_id")
     numbered = number_in_order(accepted, ["archivo", "pos"], "variable_etf_id", start).select(*VARIABLE_COLUMNS)
-    extracts = _write_extracts(flagged, decisions, decoded, f"{wh.root}/extracts/{run_at:%Y%m%dT%H%M%S}-{etapa}", False)
+    extracts = _write_extracts(flagged, decisions, decoded, f"{wh.root}/extracts/{run_at:%Y%m%dT%H%M%S}-{etapa}-{uuid.uuid4().hex[:8]}", False)
     wh.append("dim_variables_etf", numbered)
     after = wh.read("dim_variables_etf")
     appended = after.filter(F.col("variable_etf_id") > start)

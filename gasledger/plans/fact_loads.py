@@ -58,7 +58,7 @@ def load_sector_values(spark: SparkSession, raw_reports: DataFrame, wh: Warehous
     part = fx.upsert_value_facts(stored.filter(F.col("version_id") == version_id), facts_in, start, run_at)
     wh.replace_partitions("fact_valores_etf", part, [version_id])
     n_rejects = rejects.count()
-    export_csv(rejects, f"{wh.root}/extracts/{run_at:%Y%m%dT%H%M%S}-valores/rechazos")
+    export_csv(rejects, f"{wh.root}/extracts/{run_at:%Y%m%dT%H%M%S}-valores-{uuid.uuid4().hex[:8]}/rechazos")
     n_in = facts_in.count()
     append_audit_log(
         wh, "load_sector_values", outcome(n_rejects), f"{n_in} values upserted for version {version_id}, {n_rejects} rejected",
@@ -81,7 +81,7 @@ def load_activity_facts(spark: SparkSession, raw: DataFrame, wh: Warehouse, vers
     part = fx.upsert_activity_facts(stored.filter(F.col("version_id") == version_id), facts_in, start, batch, run_at)
     wh.replace_partitions("fact_datos_actividad", part, [version_id])
     n_rejects = rejects.count()
-    export_csv(rejects, f"{wh.root}/extracts/{run_at:%Y%m%dT%H%M%S}-actividad/rechazos")
+    export_csv(rejects, f"{wh.root}/extracts/{run_at:%Y%m%dT%H%M%S}-actividad-{uuid.uuid4().hex[:8]}/rechazos")
     n_in = facts_in.count()
     append_audit_log(
         wh, "load_activity_facts", outcome(n_rejects), f"{n_in} activity facts upserted for version {version_id}, {n_rejects} rows rejected",
