@@ -88,7 +88,15 @@ def read_compressed_json(raw_files: DataFrame) -> DataFrame:
     Truncated streams, uncompressed files, non-UTF-8 bytes and text that is not
     a JSON object are flagged, never skipped.
     """
-    return raw_files.select("archivo", "contenido").mapInArrow(_make_decoder(), DECODED_SCHEMA)
+    files = raw_files.select("archivo", "contenido")
+    # One file per task where possible: decompression is CPU-bound and files
+    # are independent. An explicit partition count is kept by adaptive execution.
+    spread = files.repartition(_parallelism(raw_files), "archivo")
+    return spread.mapInArrow(_make_decoder(), DECODED_SCHEMA)
+
+
+def _parallelism(df: DataFrame) -> int:
+    return max(1, df.sparkSession.sparkContext.defaultParallelism)
 
 
 def _parsed_documents(decoded: DataFrame) -> DataFrame:
@@ -100,18 +108,23 @@ def explode_catalog(decoded: DataFrame) -> DataFrame:
     """One row per element of Metadata[0].variable, with its file and position.
 
     ``claves`` lists the element's keys, sorted, which tells an absent flag
-    from one that is present with a JSON null.
+    from one that is present with a JSON null. Each document is parsed once
+    (an outer explode, so no filter re-evaluates the parse); its elements are
+    then spread over all tasks and each is parsed once.
     """
-    elements = _parsed_documents(decoded).select(
-        "archivo", F.posexplode(F.col("meta").getField("variable")).alias("pos", "elemento")
+    elements = (
+        _parsed_documents(decoded)
+        .select("archivo", F.posexplode_outer(F.col("meta").getField("variable")).alias("pos", "elemento"))
+        .filter(F.col("pos").isNotNull())
+        .repartition(_parallelism(decoded), "archivo", "pos")
     )
-    fields = F.from_json("elemento", VARIABLE_SCHEMA)
-    return elements.select(
+    parsed = elements.select(
         "archivo",
         F.col("pos").cast("int").alias("pos"),
-        *[fields.getField(n).alias(n) for n, _ in VARIABLE_FIELDS],
+        F.inline(F.array(F.from_json("elemento", VARIABLE_SCHEMA))),
         F.array_sort(F.json_object_keys("elemento")).alias("claves"),
     )
+    return parsed.select("archivo", "pos", *[n for n, _ in VARIABLE_FIELDS], "claves")
 
 
 def catalog_header(decoded: DataFrame) -> DataFrame:
