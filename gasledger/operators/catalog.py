@@ -34,7 +34,7 @@ CATALOG_COLUMNS = (
 
 
 def route_sectors(
-    catalog_rows: DataFrame, roles: DataFrame, sectors: Iterable[str] = ALL_SECTORS
+    catalog_rows: DataFrame, roles: DataFrame, sectors: Iterable[str] = ALL_SECTORS, extra: tuple[str, ...] = ()
 ) -> DataFrame:
     """Keep rows whose role_node_uid exactly matches a routed sector's role.
 
@@ -46,7 +46,7 @@ def route_sectors(
     )
     return catalog_rows.join(
         F.broadcast(wanted), catalog_rows["role_node_uid"] == F.col("_role"), "inner"
-    ).select(*CATALOG_COLUMNS, "sector")
+    ).select(*CATALOG_COLUMNS, "sector", *extra)
 
 
 def parse_catalog(

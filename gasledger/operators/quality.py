@@ -28,9 +28,9 @@ def flag_invalid_uuids(parsed: DataFrame) -> DataFrame:
     )
 
 
-def flag_duplicates(parsed: DataFrame) -> DataFrame:
+def flag_duplicates(parsed: DataFrame, order=SOURCE_ORDER) -> DataFrame:
     """repetido: an earlier row in source order has the same raw variable_uid."""
-    return mark_later_occurrences(parsed, ["variable_uid"], list(SOURCE_ORDER), "repetido")
+    return mark_later_occurrences(parsed, ["variable_uid"], list(order), "repetido")
 
 
 def exclude_existing(parsed: DataFrame, stored: DataFrame | None) -> DataFrame:
@@ -47,9 +47,9 @@ def exclude_existing(parsed: DataFrame, stored: DataFrame | None) -> DataFrame:
     )
 
 
-def flag_quarantine(parsed: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+def flag_quarantine(parsed: DataFrame, stored: DataFrame | None = None, order=SOURCE_ORDER) -> DataFrame:
     """All integrity flags plus ``motivo``, the first reason that applies, or NULL."""
-    flagged = flag_duplicates(exclude_existing(flag_invalid_uuids(parsed), stored))
+    flagged = flag_duplicates(exclude_existing(flag_invalid_uuids(parsed), stored), order)
     motivo = (
         F.when(F.col("variable_uid").isNull(), F.lit("null"))
         .when(F.col("uid_invalido"), F.lit("malformed"))
@@ -154,12 +154,12 @@ def reconcile_load(stored_in_sectors: DataFrame, valid: DataFrame) -> DataFrame:
     )
 
 
-def check_unique(rows: DataFrame, stored: DataFrame | None, key: str = "variable_uid") -> DataFrame:
+def check_unique(rows: DataFrame, stored: DataFrame | None, key: str = "variable_uid", order=SOURCE_ORDER) -> DataFrame:
     """Rows whose non-NULL key is stored ('stored') or repeats an earlier row ('batch').
 
     The earliest row of a key in source order passes; NULL keys always pass.
     """
-    checked = mark_later_occurrences(rows, [key], list(SOURCE_ORDER), "_later")
+    checked = mark_later_occurrences(rows, [key], list(order), "_later")
     if stored is not None:
         keys = stored.select(F.col(key).alias("_stored_key")).where(F.col("_stored_key").isNotNull()).distinct()
         checked = checked.join(keys, checked[key] == keys["_stored_key"], "left").withColumn(

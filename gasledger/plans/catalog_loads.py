@@ -30,17 +30,18 @@ VARIABLE_COLUMNS = [f.name for f in SCHEMAS["dim_variables_etf"].fields]
 ERROR_LIMIT = 200
 
 
-def accept_rows(valid: DataFrame, stored: DataFrame | None) -> DataFrame:
+def accept_rows(valid: DataFrame, stored: DataFrame | None, order=q.SOURCE_ORDER) -> DataFrame:
     """Decide, for normalized valid rows, which load and which are rejected.
 
     Rules in order: NOT NULL and CHECK, then the unique variable_uid against
     stored rows and earlier accepted rows. A rejected row never uses up a key,
     so uniqueness is tested only among rows that passed the row rules.
     """
-    conformed = cat.conform_schema(valid, keep=("archivo", "pos"))
+    keep = tuple(dict.fromkeys(("archivo", "pos", *order)))
+    conformed = cat.conform_schema(valid, keep=keep)
     ruled = conformed.withColumn("_rule", q.first_broken_rule(q.variable_rules()))
     passing = ruled.filter(F.col("_rule").isNull())
-    dup = q.check_unique(passing, stored).select(
+    dup = q.check_unique(passing, stored, order=order).select(
         "archivo", "pos", F.lit("variable_uid_unique").alias("_dup_rule")
     )
     decided = ruled.join(dup, ["archivo", "pos"], "left")
@@ -64,11 +65,19 @@ class CatalogLoadReport:
     metrics: dict = field(default_factory=dict)
 
 
-def _prepare(spark: SparkSession, raw_files: DataFrame, roles: DataFrame, sectors, keywords, stored):
+def _prepare(spark: SparkSession, raw_files: DataFrame, roles: DataFrame, sectors, keywords, stored, order=q.SOURCE_ORDER):
     decoded = cf.read_compressed_json(raw_files).persist(StorageLevel.MEMORY_AND_DISK)
-    routed = cat.route_sectors(cf.explode_catalog(decoded), roles, sectors)
-    parsed = cat.parse_catalog(routed, keywords, keep=("uid", "name"))
-    flagged = q.flag_quarantine(parsed, stored).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = cf.explode_catalog(decoded)
+    extra = [c for c in order if c not in ("archivo", "pos")]
+    if extra:
+        # Arrival-order columns come from the (few) files of this run.
+        files = raw_files.select("archivo", *extra)
+        rows = rows.join(F.broadcast(files), "archivo")
+    routed = cat.route_sectors(rows, roles, sectors, extra=tuple(extra))
+    parsed = cat.parse_catalog(routed, keywords, keep=("uid", "name", *extra))
+    parsed = parsed.select(*[F.col(c) for c in parsed.columns if not c.startswith("raw_") or c in ("raw_uid", "raw_name")],
+                           *[F.col(f"raw_{c}").alias(c) for c in extra])
+    flagged = q.flag_quarantine(parsed, stored, order).persist(StorageLevel.MEMORY_AND_DISK)
     return decoded, flagged
 
 
@@ -93,9 +102,9 @@ def _write_extracts(flagged: DataFrame, decisions: DataFrame, decoded: DataFrame
     return written
 
 
-def _decide(flagged: DataFrame, stored: DataFrame | None) -> DataFrame:
+def _decide(flagged: DataFrame, stored: DataFrame | None, order=q.SOURCE_ORDER) -> DataFrame:
     valid = cat.normalize_uuids(q.valid_rows(flagged))
-    return accept_rows(valid, stored).persist(StorageLevel.MEMORY_AND_DISK)
+    return accept_rows(valid, stored, order).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _metrics(flagged: DataFrame, decisions: DataFrame) -> dict:
@@ -186,6 +195,7 @@ def extend_catalog(
     sectors=cat.OTHER_SECTORS,
     run_at: dt.datetime | None = None,
     etapa: str = "extend_catalog",
+    order=q.SOURCE_ORDER,
 ) -> CatalogLoadReport:
     """Incremental append of energy, industry and waste variables.
 
@@ -196,11 +206,11 @@ def extend_catalog(
     started = time.monotonic()
     run_at = run_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     stored = wh.read("dim_variables_etf")
-    decoded, flagged = _prepare(spark, raw_files, roles, sectors, "K21", stored)
-    decisions = _decide(flagged, stored)
+    decoded, flagged = _prepare(spark, raw_files, roles, sectors, "K21", stored, order)
+    decisions = _decide(flagged, stored, order)
     accepted = q.require_not_null(decisions.filter(F.col("cargada")), "variable_uid")
     start = max_id(stored, "variable_etf_id")
-    numbered = number_in_order(accepted, ["archivo", "pos"], "variable_etf_id", start).select(*VARIABLE_COLUMNS)
+    numbered = number_in_order(accepted, list(order), "variable_etf_id", start).select(*VARIABLE_COLUMNS)
     extracts = _write_extracts(flagged, decisions, decoded, f"{wh.root}/extracts/{run_at:%Y%m%dT%H%M%S}-{etapa}-{uuid.uuid4().hex[:8]}", False)
     wh.append("dim_variables_etf", numbered)
     after = wh.read("dim_variables_etf")

@@ -1,0 +1,18 @@
+"""Continuous loads with Structured Streaming.
+
+Every job reads its raw table as a file stream, keeps its progress in a
+checkpoint below the shared folder, and writes through ``foreachBatch`` with
+key-based, idempotent merges, so a stop and restart (or a replayed batch after
+a lost executor) neither loses nor repeats work.
+"""
+
+from __future__ import annotations
+
+
+def single_file_source(folder: str, name: str) -> str:
+    """A file-stream path for a table stored as one Parquet file in ``folder``.
+
+    File streams watch a directory or a glob; a one-character class turns the
+    file name into a glob that matches only that file.
+    """
+    return f"{folder.rstrip('/')}/{name}.parque[t]"

@@ -99,6 +99,19 @@ SCHEMAS: dict[str, T.StructType] = {
         "umbral_aceptable double, aprobado boolean, observacion string, "
         "evaluado_en timestamp"
     ),
+    # Rows set aside by continuous loads, keyed so that a replayed batch adds nothing.
+    "rechazos_valores": _schema(
+        "entrega_id bigint, archivo_origen string, posicion int, variable_uid string, "
+        "year int, type string, motivo string"
+    ),
+    "rechazos_actividad": _schema("id bigint, archivo_origen string, id_lote_carga string, motivo string"),
+    # Per (file, load, group) partial aggregates of staged activity rows.
+    "aportes_actividad": _schema(
+        "archivo_origen string, id_lote_carga string, motivo string, anho int, departamento_id int, "
+        "categoria_id int, tipo_dato_actividad string, unit_lo string, unit_hi string, "
+        "null_units bigint, value_lo decimal(38,18), value_hi decimal(38,18), "
+        "value_sum decimal(38,18), filas bigint, last_loaded timestamp, last_id bigint"
+    ),
 }
 
 # Fact tables are stored partitioned by report version, so a load of one
