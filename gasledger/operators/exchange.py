@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gasledger.functions import uuids
+from gasledger.sources.reports import REPORT_ELEMENTS_SQL
 
 VALUE_TYPES = ("numeric", "NK", "dropdown")
 FIRST_YEAR, LAST_YEAR = 1990, 2024
@@ -230,3 +231,94 @@ def generate_report_json(
         F.sha2(doc, 256).alias("checksum_sha256"),
         F.lit("borrador").alias("estado"),
     )
+
+
+# Reference SQL, stated independently of the plans above and used to check
+# them, for the active version.
+
+_CANONICAL_UID_SQL = """
+CASE WHEN regexp_full_match(replace(trim(replace(replace({u}, 'urn:', ''), 'uuid:', ''), '{{}}'), '-', ''),
+                            '[0-9a-fA-F]{{32}}')
+     THEN (SELECT substr(h, 1, 8) || '-' || substr(h, 9, 4) || '-' || substr(h, 13, 4) || '-' ||
+                  substr(h, 17, 4) || '-' || substr(h, 21, 12)
+           FROM (SELECT lower(replace(trim(replace(replace({u}, 'urn:', ''), 'uuid:', ''), '{{}}'), '-', '')) AS h))
+END"""
+
+FLATTEN_SECTOR_VALUES_SQL = "WITH " + REPORT_ELEMENTS_SQL + f""",
+v AS (SELECT version_id, nombre_version FROM dim_versiones WHERE activa),
+f AS (
+  SELECT x.*, var.variable_etf_id
+  FROM els x LEFT JOIN dim_variables_etf var ON var.variable_uid = {_CANONICAL_UID_SQL.format(u='x.variable_uid')}
+  WHERE x.data_version = (SELECT nombre_version FROM v)),
+good AS (
+  SELECT * FROM f WHERE type IN ('numeric', 'NK', 'dropdown') AND year BETWEEN 1990 AND 2024
+    AND variable_etf_id IS NOT NULL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY variable_etf_id, year
+                               ORDER BY recibido_en DESC, entrega_id DESC, posicion DESC) AS rn
+  FROM good)
+SELECT (SELECT version_id FROM v) AS version_id, variable_etf_id, CAST(year - 1989 AS INTEGER) AS anho_id,
+       type AS valor_tipo,
+       CASE WHEN type = 'numeric' THEN number END AS valor_numerico,
+       CASE WHEN type = 'NK' THEN nk END AS valor_nk,
+       CASE WHEN type = 'dropdown' THEN option END AS valor_dropdown,
+       description AS descripcion, 'json_software' AS origen
+FROM ranked WHERE rn = 1
+"""
+
+MERGE_SECTOR_REPORTS_SQL = "WITH " + REPORT_ELEMENTS_SQL + f""",
+v AS (SELECT nombre_version FROM dim_versiones WHERE activa),
+chosen AS (
+  SELECT entrega_id FROM (
+    SELECT entrega_id, row_number() OVER (PARTITION BY sector ORDER BY recibido_en DESC, entrega_id DESC) AS rn
+    FROM docs WHERE data_version = (SELECT nombre_version FROM v))
+  WHERE rn = 1),
+usable AS (
+  SELECT {_CANONICAL_UID_SQL.format(u='variable_uid')} AS uid, year, sector, type,
+         CASE WHEN type = 'numeric' THEN number END AS n,
+         CASE WHEN type = 'NK' THEN nk END AS k,
+         CASE WHEN type = 'dropdown' THEN option END AS o
+  FROM els WHERE entrega_id IN (SELECT entrega_id FROM chosen)),
+g AS (
+  SELECT uid, year, count(DISTINCT sector) AS n_sectores,
+         count(DISTINCT coalesce(type, '<null>') || '|' || coalesce(CAST(n AS VARCHAR), '<null>') || '|' ||
+                        coalesce(CAST(k AS VARCHAR), '<null>') || '|' || coalesce(o, '<null>')) AS variants,
+         any_value(type) AS t, any_value(n) AS n, any_value(k) AS k, any_value(o) AS o
+  FROM usable WHERE uid IS NOT NULL AND year IS NOT NULL GROUP BY uid, year)
+SELECT uid AS variable_uid, year,
+       CASE WHEN variants = 1 THEN t END AS valor_tipo,
+       CASE WHEN variants = 1 THEN n END AS valor_numerico,
+       CASE WHEN variants = 1 THEN k END AS valor_nk,
+       CASE WHEN variants = 1 THEN o END AS valor_dropdown,
+       n_sectores, variants > 1 AS conflicto
+FROM g
+"""
+
+RESUBMISSION_CHANGES_SQL = "WITH " + REPORT_ELEMENTS_SQL + f""",
+corr AS (
+  SELECT sector, archivo_origen, regexp_replace(archivo_origen, '_corr\\.json$', '.json') AS original, entrega_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY sector, archivo_origen ORDER BY recibido_en DESC, entrega_id DESC) AS rn
+    FROM docs WHERE archivo_origen LIKE '%\\_corr.json' ESCAPE '\\')
+  WHERE rn = 1),
+orig AS (
+  SELECT sector, archivo_origen, entrega_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY sector, archivo_origen ORDER BY recibido_en ASC, entrega_id ASC) AS rn
+    FROM docs)
+  WHERE rn = 1),
+pairs AS (
+  SELECT c.original, o.entrega_id AS orig_id, c.entrega_id AS corr_id
+  FROM corr c JOIN orig o ON o.sector = c.sector AND o.archivo_origen = c.original),
+vals AS (
+  SELECT entrega_id, uid, year, number FROM (
+    SELECT entrega_id, {_CANONICAL_UID_SQL.format(u='variable_uid')} AS uid, year, number,
+           row_number() OVER (PARTITION BY entrega_id, {_CANONICAL_UID_SQL.format(u='variable_uid')}, year
+                              ORDER BY posicion DESC) AS rn
+    FROM els WHERE type = 'numeric' AND year IS NOT NULL)
+  WHERE rn = 1 AND uid IS NOT NULL),
+b AS (SELECT p.original, v.uid, v.year, v.number FROM pairs p JOIN vals v ON v.entrega_id = p.orig_id),
+a AS (SELECT p.original, v.uid, v.year, v.number FROM pairs p JOIN vals v ON v.entrega_id = p.corr_id)
+SELECT coalesce(b.original, a.original) AS archivo_origen, coalesce(b.uid, a.uid) AS variable_uid,
+       coalesce(b.year, a.year) AS anho, b.number AS antes, a.number AS despues
+FROM b FULL OUTER JOIN a ON a.original = b.original AND a.uid = b.uid AND a.year = b.year
+WHERE b.uid IS NULL OR a.uid IS NULL OR b.number IS DISTINCT FROM a.number
+"""

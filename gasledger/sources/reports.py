@@ -84,3 +84,51 @@ def report_elements(raw_reports: DataFrame) -> DataFrame:
         e["option"].alias("option"),
         e["description"].alias("description"),
     )
+
+
+# Reference SQL for the same reading of report documents, used to check the
+# plans above: parseable deliveries and their elements with typed fields.
+# Numbers go through json_transform to DECIMAL, which reads their exact text.
+REPORT_ELEMENTS_SQL = """
+docs AS (
+  SELECT entrega_id, archivo_origen, sector, recibido_en, contenido,
+         json_extract_string(contenido, '$.version.metadata_ver') AS metadata_ver,
+         json_extract_string(contenido, '$.version.data_version') AS data_version,
+         CAST(json_extract(contenido, '$.data.values') AS JSON[]) AS vals,
+         json_transform(contenido, '{"data": {"values": [{"number": "DECIMAL(38,18)"}]}}').data."values" AS nums
+  FROM raw_reportes_sector
+  WHERE json_valid(contenido) AND json_type(contenido) = 'OBJECT'),
+raw_els AS (
+  SELECT d.entrega_id, d.archivo_origen, d.sector, d.recibido_en, d.data_version,
+         CAST(u.i - 1 AS INTEGER) AS posicion, u.e, d.nums[u.i].number AS exact_number
+  FROM docs d, LATERAL (SELECT unnest(d.vals) AS e, generate_subscripts(d.vals, 1) AS i) u),
+els AS (
+  SELECT entrega_id, archivo_origen, sector, recibido_en, data_version, posicion,
+         json_extract_string(e, '$.variable_uid') AS variable_uid,
+         CASE WHEN json_type(e, '$.year') IN ('UBIGINT', 'BIGINT')
+              THEN TRY_CAST(json_extract_string(e, '$.year') AS INTEGER) END AS year,
+         json_extract_string(e, '$.type') AS type,
+         exact_number AS number,
+         CASE WHEN json_type(e, '$.nk') IN ('UBIGINT', 'BIGINT')
+              THEN TRY_CAST(json_extract_string(e, '$.nk') AS INTEGER) END AS nk,
+         json_extract_string(e, '$.option') AS option,
+         json_extract_string(e, '$.description') AS description
+  FROM raw_els)
+"""
+
+LAND_SECTOR_REPORTS_SQL = "WITH " + REPORT_ELEMENTS_SQL + """,
+years AS (SELECT entrega_id, min(year) AS lo, max(year) AS hi FROM els GROUP BY entrega_id)
+SELECT d.entrega_id, d.sector, y.lo AS anho_desde, y.hi AS anho_hasta, d.metadata_ver, d.data_version,
+       d.contenido, d.archivo_origen, d.recibido_en AS cargado_en
+FROM docs d LEFT JOIN years y ON y.entrega_id = d.entrega_id
+"""
+
+CHECK_ROW_CONSTRAINTS_SQL = "WITH " + REPORT_ELEMENTS_SQL + """
+SELECT entrega_id, posicion, 'variable_uid_not_null' AS regla FROM els WHERE variable_uid IS NULL
+UNION ALL SELECT entrega_id, posicion, 'valor_tipo_not_null' FROM els WHERE type IS NULL
+UNION ALL SELECT entrega_id, posicion, 'valor_tipo_check' FROM els
+  WHERE type IS NOT NULL AND type NOT IN ('numeric', 'NK', 'dropdown')
+UNION ALL SELECT entrega_id, posicion, 'anho_not_null' FROM els WHERE year IS NULL
+UNION ALL SELECT entrega_id, posicion, 'anho_check' FROM els
+  WHERE year IS NOT NULL AND year NOT BETWEEN 1990 AND 2100
+"""
