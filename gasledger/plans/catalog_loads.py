@@ -81,23 +81,24 @@ def _prepare(spark: SparkSession, raw_files: DataFrame, roles: DataFrame, sector
     return decoded, flagged
 
 
-def _write_extracts(flagged: DataFrame, decisions: DataFrame, decoded: DataFrame, folder: str, backup: bool) -> dict:
+def _write_extracts(flagged: DataFrame, decisions: DataFrame, decoded: DataFrame, folder: str, backup: bool, m: dict) -> dict:
+    """Write the failed-file, quarantine, backup and reject extracts that have rows."""
     written = {}
     failed = decoded.filter(~F.col("ok")).select("archivo", "error")
-    if export_csv(failed, f"{folder}/archivos_fallidos"):
+    if export_csv(failed, f"{folder}/archivos_fallidos", rows=m["failed_files"]):
         written["archivos_fallidos"] = f"{folder}/archivos_fallidos"
     quarantined = flagged.filter(F.col("motivo").isNotNull()).select(
         "archivo", "pos", F.col("raw_uid").alias("uid"), F.col("raw_name").alias("name"), "sector", "motivo"
     )
-    if export_csv(quarantined, f"{folder}/cuarentena"):
+    if export_csv(quarantined, f"{folder}/cuarentena", rows=m["quarantined"]):
         written["cuarentena"] = f"{folder}/cuarentena"
     if backup:
         valid = q.valid_rows(flagged).drop("raw_uid", "raw_name", "uid_invalido", "node_invalido",
                                            "ya_almacenado", "repetido", "motivo")
-        if export_csv(valid, f"{folder}/respaldo_validas"):
+        if export_csv(valid, f"{folder}/respaldo_validas", rows=m["routed"] - m["quarantined"]):
             written["respaldo_validas"] = f"{folder}/respaldo_validas"
     rejects = decisions.filter(~F.col("cargada")).select("variable_uid", "nombre_completo", "error")
-    if export_csv(rejects, f"{folder}/errores_insercion"):
+    if export_csv(rejects, f"{folder}/errores_insercion", rows=m["rejected"]):
         written["errores_insercion"] = f"{folder}/errores_insercion"
     return written
 
@@ -107,7 +108,8 @@ def _decide(flagged: DataFrame, stored: DataFrame | None, order=q.SOURCE_ORDER)
     return accept_rows(valid, stored, order).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _metrics(flagged: DataFrame, decisions: DataFrame) -> dict:
+def _metrics(flagged: DataFrame, decisions: DataFrame, decoded: DataFrame) -> dict:
+    failed = decoded.agg(F.count_if(~F.col("ok")).alias("failed_files")).first()
     f = flagged.agg(
         F.count(F.lit(1)).alias("routed"),
         F.count_if(F.col("motivo").isNotNull()).alias("quarantined"),
@@ -120,7 +122,7 @@ def _metrics(flagged: DataFrame, decisions: DataFrame) -> dict:
         F.count_if(F.col("node_uid").isNull()).alias("node_null_after"),
         F.count_if(F.col("cargada") & F.col("codigo_ipcc").isNotNull()).alias("coded"),
     ).first()
-    return {**f.asDict(), **d.asDict()}
+    return {**failed.asDict(), **f.asDict(), **d.asDict()}
 
 
 def load_catalog_full(
@@ -150,16 +152,18 @@ def load_catalog_full(
     decisions = _decide(flagged, None)
     accepted = q.require_not_null(decisions.filter(F.col("cargada")), "variable_uid")
     numbered = number_in_order(accepted, ["archivo", "pos"], "variable_etf_id", 0).select(*VARIABLE_COLUMNS)
-    extracts = _write_extracts(flagged, decisions, decoded, f"{wh.root}/extracts/{run_at:%Y%m%dT%H%M%S}-full-{uuid.uuid4().hex[:8]}", True)
+    m = _metrics(flagged, decisions, decoded)
+    extracts = _write_extracts(
+        flagged, decisions, decoded, f"{wh.root}/extracts/{run_at:%Y%m%dT%H%M%S}-full-{uuid.uuid4().hex[:8]}", True, m
+    )
     wh.replace("dim_variables_etf", numbered)
     if cascade:
         wh.replace("fact_valores_etf", spark.createDataFrame([], SCHEMAS["fact_valores_etf"]))
     stored = wh.read("dim_variables_etf")
-    m = _metrics(flagged, decisions)
     per_sector = {r["sector"]: r["total"] for r in q.sector_summary(stored).select("sector", "total").collect()}
     detalle = {
         "metadata_ver": METADATA_VER,
-        "total_insertadas": int(stored.count()),
+        "total_insertadas": int(sum(per_sector.values())),
         **{s: int(per_sector.get(s, 0)) for s in sectors},
         "con_codigo_ipcc": int(m["coded"]),
         "filas_en_cuarentena": int(m["quarantined"]),
@@ -211,11 +215,13 @@ def extend_catalog(
     accepted = q.require_not_null(decisions.filter(F.col("cargada")), "variable_uid")
     start = max_id(stored, "variable_etf_id")
     numbered = number_in_order(accepted, list(order), "variable_etf_id", start).select(*VARIABLE_COLUMNS)
-    extracts = _write_extracts(flagged, decisions, decoded, f"{wh.root}/extracts/{run_at:%Y%m%dT%H%M%S}-{etapa}-{uuid.uuid4().hex[:8]}", False)
+    m = _metrics(flagged, decisions, decoded)
+    extracts = _write_extracts(
+        flagged, decisions, decoded, f"{wh.root}/extracts/{run_at:%Y%m%dT%H%M%S}-{etapa}-{uuid.uuid4().hex[:8]}", False, m
+    )
     wh.append("dim_variables_etf", numbered)
     after = wh.read("dim_variables_etf")
     appended = after.filter(F.col("variable_etf_id") > start)
-    m = _metrics(flagged, decisions)
     per_sector = {r["sector"]: r["total"] for r in q.sector_summary(after).select("sector", "total").collect()}
     detalle = {
         "metadata_ver": METADATA_VER,

@@ -11,14 +11,16 @@ from gasledger.tables import empty_table, table_exists
 
 
 def warehouse_from(spark: SparkSession, folder: str, tables: list[str], label: str = "warehouse") -> Warehouse:
-    """A new warehouse whose listed tables start as copies of ``folder``'s tables.
+    """A new warehouse whose listed tables start as ``folder``'s tables.
 
-    Tables absent from the folder start empty. The source folder is only read.
+    Existing tables are attached without copying (they are only read; writes
+    add generations in the new warehouse). Tables absent from the folder start
+    empty.
     """
     wh = Warehouse(spark, new_work_dir(spark, label))
     for name in tables:
         if table_exists(spark, folder, name):
-            wh.import_parquet(name, f"{folder.rstrip('/')}/{name}.parquet")
+            wh.attach_parquet(name, f"{folder.rstrip('/')}/{name}.parquet")
         else:
             wh.replace(name, empty_table(spark, name))
     return wh

@@ -11,6 +11,10 @@ live ones. A write adds a generation and then commits the next manifest, so:
 
 Partitioned tables keep ``<column>=<value>/<generation>/`` folders so Spark
 discovers the partition column and prunes partitions from filters on it.
+
+A table can also start from an existing Parquet table elsewhere, attached
+without copying: the manifest names it as an external entry, later partition
+rewrites exclude the rewritten partitions from it, and it is only ever read.
 """
 
 from __future__ import annotations
@@ -72,14 +76,28 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         schema = SCHEMAS[name]
+        cols = [f.name for f in schema.fields]
         _, entries = self._manifest(name)
-        if not entries:
+        own = [e for e in entries if not e.get("external")]
+        parts = []
+        if own:
+            reader = self.spark.read.schema(schema)
+            if name in PARTITION_COLUMNS:
+                reader = reader.option("basePath", self._dir(name))
+            parts.append(reader.parquet(*[f"{self._dir(name)}/{e['path']}" for e in own]).select(*cols))
+        for e in entries:
+            if e.get("external"):
+                ext = self.spark.read.schema(schema).parquet(e["path"]).select(*cols)
+                if e.get("exclude"):
+                    part = PARTITION_COLUMNS[name]
+                    ext = ext.filter(~F.col(part).cast("string").isin(e["exclude"]))
+                parts.append(ext)
+        if not parts:
             return self.spark.createDataFrame([], schema)
-        paths = [f"{self._dir(name)}/{e['path']}" for e in entries]
-        reader = self.spark.read.schema(schema)
-        if name in PARTITION_COLUMNS:
-            reader = reader.option("basePath", self._dir(name))
-        return reader.parquet(*paths).select(*[f.name for f in schema.fields])
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
 
     # -- writes ------------------------------------------------------------
     def _write_generation(self, name: str, df: DataFrame) -> list[dict]:
@@ -106,6 +124,14 @@ class Warehouse:
         """Start a table as a copy of an existing Parquet table (first generation)."""
         self.replace(name, self.spark.read.schema(SCHEMAS[name]).parquet(path))
 
+    def attach_parquet(self, name: str, path: str) -> None:
+        """Start a table from an existing Parquet table without copying it.
+
+        The attached files are only read; writes to the table add generations.
+        """
+        seq, _ = self._manifest(name)
+        self._commit(name, seq, [{"path": path, "partition": None, "external": True, "exclude": []}])
+
     def append(self, name: str, df: DataFrame) -> None:
         """Add rows, leaving every stored row untouched."""
         seq, entries = self._manifest(name)
@@ -124,19 +150,25 @@ class Warehouse:
         """
         wanted = {str(v) for v in values}
         seq, entries = self._manifest(name)
-        kept = [e for e in entries if e["partition"] not in wanted]
+        kept = []
+        for e in entries:
+            if e.get("external"):
+                kept.append({**e, "exclude": sorted(set(e.get("exclude", [])) | wanted)})
+            elif e["partition"] not in wanted:
+                kept.append(e)
         self._commit(name, seq, kept + self._write_generation(name, df))
 
 
-def export_csv(df: DataFrame, path: str, bom: bool = True) -> bool:
+def export_csv(df: DataFrame, path: str, bom: bool = True, rows: int | None = None) -> bool:
     """Write a spreadsheet-friendly CSV extract; nothing is written for no rows.
 
     UTF-8 with a byte-order mark before the header, comma separated, fields
     with commas, quotes or line breaks quoted with inner quotes doubled, NULL
     and empty strings as empty fields, white space kept. Returns whether a file
-    was written.
+    was written. ``rows``, when the caller already knows the count, saves the
+    emptiness check.
     """
-    if df.isEmpty():
+    if (rows == 0) if rows is not None else df.isEmpty():
         return False
     out = df.select(*[F.col(c).cast("string") for c in df.columns])
     if bom:
