@@ -180,24 +180,15 @@ def _element_json(uid, year, t, number, nk, option, description) -> F.Column:
     )
 
 
-def generate_report_json(
-    facts: DataFrame, variables: DataFrame, versions: DataFrame, version_id: int, sectors: list[str], sector_label: str, metadata_ver: str
-) -> DataFrame:
-    """One report document for a version and sector(s), with checksum and state.
+def assemble_document(values: DataFrame, version_name: str | None, metadata_ver: str) -> DataFrame:
+    """One report document from (variable_uid, year, j) value texts.
 
-    The document is assembled in two distributed steps, each group bounded:
-    one JSON fragment per variable (its years in order), then fragments are
-    concatenated in variable order within 256 UID-prefix buckets, and only the
-    256 bucket texts meet in the final row.
+    Assembled in two distributed steps, each group bounded: one fragment per
+    variable (its years in order), then fragments concatenated in variable
+    order within 256 UID-prefix buckets; only the 256 bucket texts meet in the
+    final row. Returns no row for no values.
     """
-    var = variables.filter(F.col("sector").isin(sectors)).select("variable_etf_id", "variable_uid")
-    mine = facts.filter(F.col("version_id") == F.lit(version_id)).join(var, "variable_etf_id")
-    year = (F.col("anho_id") + (FIRST_YEAR - 1)).cast("int")
-    elem = _element_json(
-        F.col("variable_uid"), year, F.col("valor_tipo"), F.col("valor_numerico"),
-        F.col("valor_nk"), F.col("valor_dropdown"), F.col("descripcion"),
-    )
-    per_var = mine.select("variable_uid", year.alias("year"), elem.alias("j")).groupBy("variable_uid").agg(
+    per_var = values.groupBy("variable_uid").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("year", "j"))), lambda s: s["j"]), ",").alias("frag"),
         F.min("year").alias("lo"),
         F.max("year").alias("hi"),
@@ -213,26 +204,55 @@ def generate_report_json(
         F.max("hi").alias("anho_hasta"),
         F.count(F.lit(1)).alias("_n"),
     ).filter(F.col("_n") > 0)
-    # The version table is a handful of reference rows; its name is a literal here.
-    found = versions.filter(F.col("version_id") == F.lit(version_id)).select("nombre_version").first()
-    version_name = found["nombre_version"] if found else None
     header = F.to_json(
         F.struct(F.lit(metadata_ver).alias("metadata_ver"), F.lit(version_name).cast("string").alias("data_version")),
         {"ignoreNullFields": "false"},
     )
     doc = F.concat(F.lit('{"version": '), header, F.lit(', "data": {"values": ['), F.col("values"), F.lit("]}}"))
     return whole.select(
-        F.lit(version_id).cast("int").alias("version_id"),
-        F.lit(sector_label).alias("sector"),
         F.col("anho_desde").cast("int"),
         F.col("anho_hasta").cast("int"),
-        F.lit(metadata_ver).alias("metadata_ver_etf"),
         doc.alias("contenido"),
         F.sha2(doc, 256).alias("checksum_sha256"),
+    )
+
+
+def generate_report_json(
+    facts: DataFrame, variables: DataFrame, versions: DataFrame, version_id: int, sectors: list[str], sector_label: str, metadata_ver: str
+) -> DataFrame:
+    """One report document for a version and sector(s), with checksum and state."""
+    var = variables.filter(F.col("sector").isin(sectors)).select("variable_etf_id", "variable_uid")
+    mine = facts.filter(F.col("version_id") == F.lit(version_id)).join(var, "variable_etf_id")
+    year = (F.col("anho_id") + (FIRST_YEAR - 1)).cast("int")
+    elem = _element_json(
+        F.col("variable_uid"), year, F.col("valor_tipo"), F.col("valor_numerico"),
+        F.col("valor_nk"), F.col("valor_dropdown"), F.col("descripcion"),
+    )
+    # The version table is a handful of reference rows; its name is a literal here.
+    found = versions.filter(F.col("version_id") == F.lit(version_id)).select("nombre_version").first()
+    version_name = found["nombre_version"] if found else None
+    doc = assemble_document(mine.select("variable_uid", year.alias("year"), elem.alias("j")), version_name, metadata_ver)
+    return doc.select(
+        F.lit(version_id).cast("int").alias("version_id"),
+        F.lit(sector_label).alias("sector"),
+        "anho_desde",
+        "anho_hasta",
+        F.lit(metadata_ver).alias("metadata_ver_etf"),
+        "contenido",
+        "checksum_sha256",
         F.lit("borrador").alias("estado"),
     )
 
 
+def unified_document(merged: DataFrame, version_name: str, metadata_ver: str) -> DataFrame:
+    """The merged, conflict-free values as one report document."""
+    ok = merged.filter(~F.col("conflicto"))
+    elem = _element_json(
+        F.col("variable_uid"), F.col("year"), F.col("valor_tipo"), F.col("valor_numerico"),
+        F.col("valor_nk"), F.col("valor_dropdown"), F.lit(None).cast("string"),
+    )
+    return assemble_document(ok.select("variable_uid", "year", elem.alias("j")), version_name, metadata_ver)
+
 # Reference SQL, stated independently of the plans above and used to check
 # them, for the active version.
 

@@ -145,8 +145,18 @@ def integrity_report(spark: SparkSession, folder: str) -> DataFrame:
     return q.integrity_report(parsed_rows(spark, folder), read_table(spark, folder, "dim_variables_etf"))
 
 
-def split_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return q.split_quarantine(parsed_rows(spark, folder))
+def split_quarantine(spark: SparkSession, folder: str, with_stored: bool = True) -> DataFrame:
+    """Quarantine reasons of all parsed rows, optionally against the stored UIDs.
+
+    The quarantined rows are also written as a CSV extract when there are any.
+    """
+    from gasledger.session import new_work_dir
+    from gasledger.sources.warehouse import export_csv
+
+    stored = read_table(spark, folder, "dim_variables_etf") if with_stored else None
+    result = q.split_quarantine(parsed_rows(spark, folder), stored).persist()
+    export_csv(result.filter(F.col("motivo").isNotNull()), f"{new_work_dir(spark, 'extracts')}/cuarentena")
+    return result
 
 
 def _valid(spark: SparkSession, folder: str, sectors, keywords="K21", stored=None) -> DataFrame:

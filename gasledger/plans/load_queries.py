@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gasledger.operators import catalog as cat
 from gasledger.operators import quality as q
 from gasledger.plans import catalog_loads as loads
-from gasledger.operators.keys import number_in_order
+from gasledger.operators.keys import max_id, number_in_order
 from gasledger.plans.catalog_queries import catalog_rows, parsed_rows
 from gasledger.plans.workspace import warehouse_from
 from gasledger.session import new_work_dir
@@ -52,17 +52,24 @@ def append_audit_log(spark: SparkSession, folder: str) -> DataFrame:
     return report.audit.select("log_id", "etapa", "resultado", "mensaje", "detalle", "ejecutado_en")
 
 
-def load_with_rejects(spark: SparkSession, folder: str, sectors=cat.AFOLU_SECTORS) -> DataFrame:
-    """Load valid rows of the given sectors into an empty variable table, with rejects."""
-    wh = warehouse_from(spark, folder, ["log_pipeline"])
-    wh.replace("dim_variables_etf", spark.createDataFrame([], read_table(spark, folder, "dim_variables_etf").schema))
-    flagged = q.flag_quarantine(parsed_rows(spark, folder, sectors, "K25"))
-    decisions = loads.accept_rows(cat.normalize_uuids(q.valid_rows(flagged)), wh.read("dim_variables_etf"))
-    decisions = decisions.persist()
+def load_with_rejects(spark: SparkSession, folder: str, sectors=cat.OTHER_SECTORS, full_refresh: bool = False) -> DataFrame:
+    """Load valid rows of the given sectors against the stored table, with rejects.
+
+    Accepted rows are appended in one write with ids after the stored ones;
+    rejects carry the violated rule and go to an extract. With ``full_refresh``
+    the stored table starts empty, as in a full load.
+    """
+    wh = warehouse_from(spark, folder, ["dim_variables_etf", "log_pipeline"])
+    if full_refresh:
+        wh.replace("dim_variables_etf", spark.createDataFrame([], read_table(spark, folder, "dim_variables_etf").schema))
+    stored = wh.read("dim_variables_etf")
+    flagged = q.flag_quarantine(parsed_rows(spark, folder, sectors, "K25" if full_refresh else "K21"), stored)
+    decisions = loads.accept_rows(cat.normalize_uuids(q.valid_rows(flagged)), stored).persist()
     accepted = decisions.filter(F.col("cargada"))
+    start = max_id(stored, "variable_etf_id")
     wh.append(
         "dim_variables_etf",
-        number_in_order(accepted, ["archivo", "pos"], "variable_etf_id", 0).select(*loads.VARIABLE_COLUMNS),
+        number_in_order(accepted, ["archivo", "pos"], "variable_etf_id", start).select(*loads.VARIABLE_COLUMNS),
     )
     export_csv(
         decisions.filter(~F.col("cargada")).select("variable_uid", "nombre_completo", "error"),

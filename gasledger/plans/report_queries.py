@@ -143,7 +143,15 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def land_sector_reports(spark: SparkSession, folder: str) -> DataFrame:
-    return rp.land_sector_reports(_t(spark, folder, "raw_reportes_sector"))
+    """Stage every parseable delivery; unparseable ones are listed in an extract."""
+    from gasledger.plans.workspace import warehouse_from
+    from gasledger.sources.warehouse import export_csv
+
+    raw = _t(spark, folder, "raw_reportes_sector")
+    wh = warehouse_from(spark, folder, ["raw_sector_json"])
+    wh.replace("raw_sector_json", rp.land_sector_reports(raw))
+    export_csv(rp.unparseable_deliveries(raw), f"{wh.root}/extracts/entregas_invalidas")
+    return wh.read("raw_sector_json")
 
 
 def check_row_constraints(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,16 +160,42 @@ def check_row_constraints(spark: SparkSession, folder: str) -> DataFrame:
 
 def flatten_sector_values(spark: SparkSession, folder: str, version_id: int | None = None) -> DataFrame:
     vid, name = active_version(spark, folder) if version_id is None else (version_id, version_name(spark, folder, version_id))
-    facts, _ = ex.flatten_sector_values(
+    facts, rejects = ex.flatten_sector_values(
         rp.report_elements(_t(spark, folder, "raw_reportes_sector")), _t(spark, folder, "dim_variables_etf"), vid, name
     )
+    _write_rejects(spark, rejects, "rechazos_valores")
     return facts
 
 
+def _write_rejects(spark: SparkSession, rejects: DataFrame, label: str) -> None:
+    from gasledger.session import new_work_dir
+    from gasledger.sources.warehouse import export_csv
+
+    export_csv(rejects, f"{new_work_dir(spark, 'extracts')}/{label}")
+
+
 def merge_sector_reports(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
+    """Unified values of the version's latest sector reports, with conflicts marked.
+
+    Also stores the conflict-free values as one 'unified' report document and
+    writes the conflict list as an extract.
+    """
+    from gasledger.plans.fact_loads import store_generated_report
+    from gasledger.plans.workspace import warehouse_from
+    from gasledger.sources.warehouse import export_csv
+
     raw = _t(spark, folder, "raw_reportes_sector")
-    name = name or active_version(spark, folder)[1]
-    return ex.merge_sector_reports(rp.report_elements(raw), rp.land_sector_reports(raw), name)
+    vid, active_name = active_version(spark, folder)
+    name = name or active_name
+    merged = ex.merge_sector_reports(rp.report_elements(raw), rp.land_sector_reports(raw), name).persist()
+    wh = warehouse_from(spark, folder, ["json_generados"])
+    doc = ex.unified_document(merged, name, METADATA_VER).select(
+        F.lit(vid).cast("int").alias("version_id"), F.lit("unified").alias("sector"), "anho_desde", "anho_hasta",
+        F.lit(METADATA_VER).alias("metadata_ver_etf"), "contenido", "checksum_sha256", F.lit("borrador").alias("estado"),
+    )
+    store_generated_report(wh, doc)
+    export_csv(merged.filter(F.col("conflicto")), f"{wh.root}/extracts/conflictos")
+    return merged
 
 
 def resubmission_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,10 +209,11 @@ def latest_staged_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 def normalize_activity(spark: SparkSession, folder: str, version_id: int | None = None) -> DataFrame:
     vid = active_version(spark, folder)[0] if version_id is None else version_id
-    facts, _ = act.normalize_activity(
+    facts, rejects = act.normalize_activity(
         _t(spark, folder, "raw_datos_actividad"), _t(spark, folder, "dim_departamentos"),
         _t(spark, folder, "dim_categorias_ipcc"), vid,
     )
+    _write_rejects(spark, rejects, "rechazos_actividad")
     return facts
 
 

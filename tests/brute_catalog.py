@@ -47,6 +47,12 @@ def roles(folder: str) -> dict:
     ).fetchall())
 
 
+def stored_uids(folder: str) -> set:
+    return {r[0] for r in duckdb.connect().execute(
+        f"SELECT variable_uid FROM read_parquet('{folder}/dim_variables_etf.parquet') WHERE variable_uid IS NOT NULL"
+    ).fetchall()}
+
+
 def tokens(name):
     return re.findall(r"\[([^\]]+)\]", name or "")
 

@@ -39,9 +39,11 @@ def test_parse_catalog_matches_rules(spark, folder):
     assert got == want
 
 
-def test_quarantine_reasons_match_rules(spark, folder):
-    got = canonical(spark_rows(cq.split_quarantine(spark, folder).select("archivo", "pos", "motivo")))
-    want = canonical([(p["archivo"], p["pos"], p["motivo"]) for p in brute.quarantine(brute.parsed(folder, ALL))])
+@pytest.mark.parametrize("with_stored", [True, False])
+def test_quarantine_reasons_match_rules(spark, folder, with_stored):
+    got = canonical(spark_rows(cq.split_quarantine(spark, folder, with_stored).select("archivo", "pos", "motivo")))
+    stored = brute.stored_uids(folder) if with_stored else None
+    want = canonical([(p["archivo"], p["pos"], p["motivo"]) for p in brute.quarantine(brute.parsed(folder, ALL), stored)])
     assert got == want
 
 
