@@ -201,6 +201,11 @@ def first_broken_rule(rules) -> "F.Column":
     return expr
 
 
+def missing_keys(expected: DataFrame, actual: DataFrame, keys: list[str]) -> DataFrame:
+    """Expected keys that are absent from ``actual``; extra actual keys are ignored."""
+    return expected.select(*keys).subtract(actual.select(*keys))
+
+
 def check_single_active(versions: DataFrame) -> DataFrame:
     """Active-version count, with the stored rule (<= 1) and the start-up rule (= 1)."""
     n = versions.agg(F.count_if(F.col("activa")).alias("activas"))

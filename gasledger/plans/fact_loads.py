@@ -199,9 +199,15 @@ WAREHOUSE_TABLES = [
 
 def verify_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Start-up check: tables present, seed counts, one active version; logs a row."""
+    from gasledger.operators.quality import missing_keys
+
     present = {name: table_exists(spark, folder, name) for name in WAREHOUSE_TABLES}
+    expected = spark.createDataFrame([(n,) for n in WAREHOUSE_TABLES], "tabla string")
+    found = spark.createDataFrame([(n,) for n, ok in present.items() if ok], "tabla string")
     parts = [
-        spark.createDataFrame([("tablas_faltantes", sum(not p for p in present.values()), 0)], "check string, found bigint, expected bigint")
+        missing_keys(expected, found, ["tabla"]).agg(F.count(F.lit(1)).alias("found")).select(
+            F.lit("tablas_faltantes").alias("check"), F.col("found").cast("bigint"), F.lit(0).cast("bigint").alias("expected")
+        )
     ]
     labels = {"dim_versiones": "versiones", "dim_departamentos": "departamentos", "ref_nk_codigos": "nk_codigos"}
     for name, label in labels.items():

@@ -32,6 +32,40 @@ def version_name(spark: SparkSession, folder: str, version_id: int) -> str | Non
     return row["nombre_version"] if row else None
 
 
+def register_views(spark: SparkSession, folder: str) -> list[str]:
+    """Register the stored tables and the three reporting views as temp views."""
+    from gasledger.tables import table_exists
+
+    names = []
+    for name in ("dim_versiones", "dim_departamentos", "ref_nk_codigos", "dim_categorias_ipcc",
+                 "dim_variables_etf", "fact_valores_etf", "fact_datos_actividad"):
+        if table_exists(spark, folder, name):
+            _t(spark, folder, name).createOrReplaceTempView(name)
+            names.append(name)
+    views_by_name = {
+        "v_emisiones_afolu": activity_view,
+        "v_valores_etf_decodificados": decoded_values_view,
+        "v_cobertura_inventario": coverage_view,
+    }
+    for name, fn in views_by_name.items():
+        fn(spark, folder).createOrReplaceTempView(name)
+        names.append(name)
+    return names
+
+
+def list_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Report versions with their series range, active flag and description, by id."""
+    return _t(spark, folder, "dim_versiones").select(
+        "version_id", "nombre_version", "anho_base_desde", "anho_base_hasta", "activa", "descripcion"
+    ).orderBy("version_id")
+
+
+LIST_VERSIONS_SQL = """
+SELECT version_id, nombre_version, anho_base_desde, anho_base_hasta, activa, descripcion
+FROM dim_versiones ORDER BY version_id
+"""
+
+
 def activity_view(spark: SparkSession, folder: str) -> DataFrame:
     return views.activity_view(
         _t(spark, folder, "fact_datos_actividad"), _t(spark, folder, "dim_versiones"),
