@@ -194,9 +194,9 @@ def check_row_constraints(spark: SparkSession, folder: str) -> DataFrame:
 
 def flatten_sector_values(spark: SparkSession, folder: str, version_id: int | None = None) -> DataFrame:
     vid, name = active_version(spark, folder) if version_id is None else (version_id, version_name(spark, folder, version_id))
-    facts, rejects = ex.flatten_sector_values(
-        rp.report_elements(_t(spark, folder, "raw_reportes_sector")), _t(spark, folder, "dim_variables_etf"), vid, name
-    )
+    # Parsed elements feed both the facts and the rejects; keep them once.
+    elements = rp.report_elements(_t(spark, folder, "raw_reportes_sector")).persist()
+    facts, rejects = ex.flatten_sector_values(elements, _t(spark, folder, "dim_variables_etf"), vid, name)
     _write_rejects(spark, rejects, "rechazos_valores")
     return facts
 
@@ -205,7 +205,8 @@ def _write_rejects(spark: SparkSession, rejects: DataFrame, label: str) -> None:
     from gasledger.session import new_work_dir
     from gasledger.sources.warehouse import export_csv
 
-    export_csv(rejects, f"{new_work_dir(spark, 'extracts')}/{label}")
+    # Written even when empty (header-less), so no separate emptiness pass runs.
+    export_csv(rejects, f"{new_work_dir(spark, 'extracts')}/{label}", rows=-1)
 
 
 def merge_sector_reports(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
@@ -243,10 +244,11 @@ def latest_staged_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 def normalize_activity(spark: SparkSession, folder: str, version_id: int | None = None) -> DataFrame:
     vid = active_version(spark, folder)[0] if version_id is None else version_id
-    facts, rejects = act.normalize_activity(
-        _t(spark, folder, "raw_datos_actividad"), _t(spark, folder, "dim_departamentos"),
-        _t(spark, folder, "dim_categorias_ipcc"), vid,
-    )
+    # The resolved rows feed both the facts and the rejects; keep them once.
+    resolved = act.resolve_rows(
+        _t(spark, folder, "raw_datos_actividad"), _t(spark, folder, "dim_departamentos"), _t(spark, folder, "dim_categorias_ipcc")
+    ).persist()
+    facts, rejects = act.normalize_resolved(resolved, vid)
     _write_rejects(spark, rejects, "rechazos_actividad")
     return facts
 
