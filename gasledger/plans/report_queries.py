@@ -248,7 +248,7 @@ def normalize_activity(spark: SparkSession, folder: str, version_id: int | None
     resolved = act.resolve_rows(
         _t(spark, folder, "raw_datos_actividad"), _t(spark, folder, "dim_departamentos"), _t(spark, folder, "dim_categorias_ipcc")
     ).persist()
-    facts, rejects = act.normalize_resolved(resolved, vid)
+    facts, rejects = act.normalize_resolved(resolved, vid, keep_verdicts=True)
     _write_rejects(spark, rejects, "rechazos_actividad")
     return facts
 
