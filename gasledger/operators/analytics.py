@@ -225,7 +225,8 @@ def value_quantiles(facts: DataFrame, variables: DataFrame, accuracy: int = 1000
     )
 
 
-# Reference SQL stated independently of the plans above, used to check them.
+# The same queries stated in SQL, independently of the plans above; the tests
+# run them in DuckDB and compare.
 COMPARED_VERSIONS = (2, 3)
 QUALITY_THRESHOLD = 5.0
 

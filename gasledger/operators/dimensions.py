@@ -63,7 +63,7 @@ def resolve_variable_uids(activity_facts: DataFrame, categories: DataFrame, vari
     )
 
 
-# Parameters of the registered queries and reference SQL for them.
+# Parameters of the registered queries, and the same queries stated in SQL.
 ACTIVATED_VERSION = 4
 LOOKUP_GAS = "CO2"
 

@@ -253,8 +253,8 @@ def unified_document(merged: DataFrame, version_name: str, metadata_ver: str) ->
     )
     return assemble_document(ok.select("variable_uid", "year", elem.alias("j")), version_name, metadata_ver)
 
-# Reference SQL, stated independently of the plans above and used to check
-# them, for the active version.
+# The same queries stated in SQL, independently of the plans above, for the
+# active version; the tests run them in DuckDB and compare.
 
 _CANONICAL_UID_SQL = """
 CASE WHEN regexp_full_match(replace(trim(replace(replace({u}, 'urn:', ''), 'uuid:', ''), '{{}}'), '-', ''),

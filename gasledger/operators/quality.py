@@ -280,7 +280,8 @@ def check_row_constraints(elements: DataFrame, rules=None, keys=("entrega_id", "
     return elements.select(*keys, F.explode(broken).alias("regla"))
 
 
-# Reference SQL stated independently of the plans above, used to check them.
+# The same queries stated in SQL, independently of the plans above; the tests
+# run them in DuckDB and compare.
 SECTOR_SUMMARY_SQL = """
 SELECT sector, count(*) AS total,
        count(*) FILTER (WHERE codigo_ipcc IS NOT NULL) AS con_codigo,

@@ -112,8 +112,8 @@ def approx_coverage_view(facts: DataFrame, versions: DataFrame, variables: DataF
     )
 
 
-# Reference SQL for the views over stored tables, stated independently of the
-# DataFrame plans above and used to check them.
+# The same views stated in SQL, independently of the DataFrame plans above;
+# the tests run them in DuckDB and compare.
 ACTIVITY_VIEW_SQL = """
 SELECT v.nombre_version, f.anho_id, f.anho_id + 1989 AS anho, d.nombre AS departamento,
        c.codigo_ipcc, c.nombre_es AS categoria, c.sector, f.tipo_dato, f.valor, f.unidad,

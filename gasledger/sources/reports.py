@@ -86,8 +86,8 @@ def report_elements(raw_reports: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL for the same reading of report documents, used to check the
-# plans above: parseable deliveries and their elements with typed fields.
+# The same reading of report documents stated in SQL, used by the tests to
+# check the plans above: parseable deliveries and their elements with typed fields.
 # Numbers go through json_transform to DECIMAL, which reads their exact text.
 REPORT_ELEMENTS_SQL = """
 docs AS (

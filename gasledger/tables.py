@@ -121,7 +121,7 @@ PARTITION_COLUMNS: dict[str, str] = {
     "fact_datos_actividad": "version_id",
 }
 
-# Reference values the warehouse is seeded with, checked at start-up.
+# Seed row counts of the reference dimensions, checked at start-up.
 EXPECTED_SEED_ROWS = {"dim_versiones": 4, "dim_departamentos": 17, "ref_nk_codigos": 7}
 
 # Catalog metadata version recorded on every loaded variable.

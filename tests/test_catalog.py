@@ -101,6 +101,7 @@ def test_harvest_keyword_only_in_full_load_set(spark):
     assert tuple(row) == ("Annual domestic harvest", "Stock")
 
 
+# A made-up UUID and its spellings, invented for the test.
 U = "0a1b2c3d-0000-4000-8000-00000000abcd"
 UUID_CASES = [
     (U, U), (U.upper(), U), ("{" + U + "}", U), (U.replace("-", ""), U), ("urn:uuid:" + U, U),
