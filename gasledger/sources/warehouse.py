@@ -25,7 +25,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gasledger.tables import PARTITION_COLUMNS, SCHEMAS
+from gasledger.tables import PARTITION_COLUMNS, SCHEMAS, SORT_COLUMNS
 
 
 class Warehouse:
@@ -103,6 +103,8 @@ class Warehouse:
     def _write_generation(self, name: str, df: DataFrame) -> list[dict]:
         schema = SCHEMAS[name]
         conformed = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        if name in SORT_COLUMNS:
+            conformed = conformed.sortWithinPartitions(*SORT_COLUMNS[name])
         gen = f"gen-{uuid.uuid4().hex}"
         part = PARTITION_COLUMNS.get(name)
         if part is None:

@@ -121,6 +121,15 @@ PARTITION_COLUMNS: dict[str, str] = {
     "fact_datos_actividad": "version_id",
 }
 
+# Columns each table's files are sorted by within a write, so Parquet min/max
+# statistics let scans skip row groups on the usual lookups (the tables have
+# no secondary indexes).
+SORT_COLUMNS: dict[str, list[str]] = {
+    "fact_valores_etf": ["variable_etf_id", "anho_id"],
+    "fact_datos_actividad": ["anho_id", "categoria_id"],
+    "dim_variables_etf": ["variable_etf_id"],
+}
+
 # Seed row counts of the reference dimensions, checked at start-up.
 EXPECTED_SEED_ROWS = {"dim_versiones": 4, "dim_departamentos": 17, "ref_nk_codigos": 7}
 
