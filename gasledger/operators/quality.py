@@ -232,27 +232,27 @@ def orphans(child: DataFrame, table: str, id_col: str, column: str, parent: Data
     )
 
 
-def check_foreign_keys(
-    value_facts: DataFrame,
-    activity_facts: DataFrame,
-    categories: DataFrame,
-    versions: DataFrame,
-    variables: DataFrame,
-    departments: DataFrame,
-    years: DataFrame,
-) -> DataFrame:
-    """Every non-NULL reference without a parent row, one row per orphan reference."""
-    small = F.broadcast
-    checks = [
-        orphans(value_facts, "fact_valores_etf", "valor_etf_id", "version_id", small(versions), "version_id"),
-        orphans(value_facts, "fact_valores_etf", "valor_etf_id", "variable_etf_id", variables, "variable_etf_id"),
-        orphans(value_facts, "fact_valores_etf", "valor_etf_id", "anho_id", small(years), "anho_id"),
-        orphans(activity_facts, "fact_datos_actividad", "dato_actividad_id", "version_id", small(versions), "version_id"),
-        orphans(activity_facts, "fact_datos_actividad", "dato_actividad_id", "anho_id", small(years), "anho_id"),
-        orphans(activity_facts, "fact_datos_actividad", "dato_actividad_id", "departamento_id", small(departments), "departamento_id"),
-        orphans(activity_facts, "fact_datos_actividad", "dato_actividad_id", "categoria_id", small(categories), "categoria_id"),
-        orphans(categories, "dim_categorias_ipcc", "categoria_id", "codigo_padre", small(categories), "codigo_ipcc"),
-    ]
+def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
+    """Every non-NULL reference without a parent row, one row per orphan reference.
+
+    The references checked are the declared foreign keys among the given
+    tables; a child's id is its first column. Parents that are small fixed
+    reference tables are broadcast; the variable dimension is left to the planner.
+    """
+    from gasledger.tables import FOREIGN_KEYS
+
+    small = {"dim_versiones", "dim_anhos", "dim_departamentos", "dim_categorias_ipcc"}
+    checks = []
+    for child, refs in FOREIGN_KEYS.items():
+        if child not in tables:
+            continue
+        df = tables[child]
+        id_col = df.columns[0]
+        for column, parent, parent_col in refs:
+            if parent not in tables:
+                continue
+            p = F.broadcast(tables[parent]) if parent in small else tables[parent]
+            checks.append(orphans(df, child, id_col, column, p, parent_col))
     out = checks[0]
     for c in checks[1:]:
         out = out.unionByName(c)

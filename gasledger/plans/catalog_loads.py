@@ -24,7 +24,7 @@ from gasledger.operators.keys import max_id, number_in_order
 from gasledger.plans.audit import append_audit_log, outcome
 from gasledger.sources import catalog_files as cf
 from gasledger.sources.warehouse import Warehouse, export_csv
-from gasledger.tables import METADATA_VER, SCHEMAS
+from gasledger.tables import METADATA_VER, SCHEMAS, dependants
 
 VARIABLE_COLUMNS = [f.name for f in SCHEMAS["dim_variables_etf"].fields]
 ERROR_LIMIT = 200
@@ -142,10 +142,11 @@ def load_catalog_full(
     """
     started = time.monotonic()
     run_at = run_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    facts = wh.read("fact_valores_etf")
-    if not cascade and not facts.isEmpty():
+    blocking = [d for d in dependants("dim_variables_etf") if wh.exists(d) and not wh.read(d).isEmpty()]
+    if blocking and not cascade:
+        # Refuse before any work, so nothing is written.
         raise RuntimeError(
-            "fact_valores_etf holds rows that depend on dim_variables_etf; "
+            f"{', '.join(blocking)} hold rows that depend on dim_variables_etf; "
             "reload with cascade=True to empty them as well"
         )
     decoded, flagged = _prepare(spark, raw_files, roles, sectors, "K25", None)
@@ -156,9 +157,7 @@ def load_catalog_full(
     extracts = _write_extracts(
         flagged, decisions, decoded, f"{wh.root}/extracts/{run_at:%Y%m%dT%H%M%S}-full-{uuid.uuid4().hex[:8]}", True, m
     )
-    wh.replace("dim_variables_etf", numbered)
-    if cascade:
-        wh.replace("fact_valores_etf", spark.createDataFrame([], SCHEMAS["fact_valores_etf"]))
+    wh.reload_table("dim_variables_etf", numbered, cascade=cascade)
     stored = wh.read("dim_variables_etf")
     per_sector = {r["sector"]: r["total"] for r in q.sector_summary(stored).select("sector", "total").collect()}
     detalle = {

@@ -168,12 +168,11 @@ def check_single_active(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
-    return q.check_foreign_keys(
-        _t(spark, folder, "fact_valores_etf"), _t(spark, folder, "fact_datos_actividad"),
-        _t(spark, folder, "dim_categorias_ipcc"), _t(spark, folder, "dim_versiones"),
-        _t(spark, folder, "dim_variables_etf"), _t(spark, folder, "dim_departamentos"),
-        dims.seed_year_dimension(spark),
-    )
+    names = ["fact_valores_etf", "fact_datos_actividad", "dim_categorias_ipcc", "dim_versiones",
+             "dim_variables_etf", "dim_departamentos"]
+    tables = {n: _t(spark, folder, n) for n in names}
+    tables["dim_anhos"] = dims.seed_year_dimension(spark)
+    return q.check_foreign_keys(tables)
 
 
 def land_sector_reports(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,7 +25,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gasledger.tables import PARTITION_COLUMNS, SCHEMAS, SORT_COLUMNS
+from gasledger.tables import PARTITION_COLUMNS, SCHEMAS, SORT_COLUMNS, dependants
 
 
 class Warehouse:
@@ -144,6 +144,24 @@ class Warehouse:
         seq, _ = self._manifest(name)
         self._commit(name, seq, self._write_generation(name, df))
 
+    def reload_table(self, name: str, df: DataFrame, cascade: bool = False) -> list[str]:
+        """Replace a table's contents; its dependants must be empty unless ``cascade``.
+
+        Dependants come from the foreign-key declarations. Without ``cascade``
+        the reload refuses, leaving every table as it was, while any dependant
+        holds rows; with it, the dependants are emptied after the new table is
+        in place. Returns the emptied dependants.
+        """
+        found = [d for d in dependants(name) if self.exists(d) and not self.read(d).isEmpty()]
+        if found and not cascade:
+            raise RuntimeError(
+                f"{', '.join(found)} hold rows that depend on {name}; reload with cascade=True to empty them as well"
+            )
+        self.replace(name, df)
+        for d in found:
+            self.replace(d, self.spark.createDataFrame([], SCHEMAS[d]))
+        return found
+
     def replace_partitions(self, name: str, df: DataFrame, values) -> None:
         """Rewrite only the given partitions (e.g. one report version).
 

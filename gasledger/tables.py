@@ -121,6 +121,31 @@ PARTITION_COLUMNS: dict[str, str] = {
     "fact_datos_actividad": "version_id",
 }
 
+# Foreign keys: child table -> (column, parent table, parent column). A
+# dimension's dependants are the tables that reference it here.
+FOREIGN_KEYS: dict[str, list[tuple[str, str, str]]] = {
+    "fact_valores_etf": [
+        ("version_id", "dim_versiones", "version_id"),
+        ("variable_etf_id", "dim_variables_etf", "variable_etf_id"),
+        ("anho_id", "dim_anhos", "anho_id"),
+    ],
+    "fact_datos_actividad": [
+        ("version_id", "dim_versiones", "version_id"),
+        ("anho_id", "dim_anhos", "anho_id"),
+        ("departamento_id", "dim_departamentos", "departamento_id"),
+        ("categoria_id", "dim_categorias_ipcc", "categoria_id"),
+    ],
+    "dim_categorias_ipcc": [("codigo_padre", "dim_categorias_ipcc", "codigo_ipcc")],
+    "json_generados": [("version_id", "dim_versiones", "version_id")],
+    "control_calidad": [("version_id", "dim_versiones", "version_id"), ("anho_id", "dim_anhos", "anho_id")],
+}
+
+
+def dependants(name: str) -> list[str]:
+    """Tables holding a foreign key to ``name`` (other than itself)."""
+    return sorted({child for child, refs in FOREIGN_KEYS.items() for _, parent, _ in refs if parent == name and child != name})
+
+
 # Columns each table's files are sorted by within a write, so Parquet min/max
 # statistics let scans skip row groups on the usual lookups (the tables have
 # no secondary indexes).
