@@ -184,12 +184,42 @@ VARIABLE_SECTORS = ("agriculture", "lulucf", "energy", "ippu", "waste")
 
 
 def variable_rules():
-    return (
-        ("variable_uid_not_null", F.col("variable_uid").isNull()),
-        ("nombre_completo_not_null", F.col("nombre_completo").isNull()),
-        ("medida_not_null", F.col("medida").isNull()),
-        ("sector_check", F.col("sector").isNotNull() & ~F.col("sector").isin(list(VARIABLE_SECTORS))),
-    )
+    """Rules a new variable row must meet before it is numbered (its id comes later)."""
+    return table_rules("dim_variables_etf", skip=("variable_etf_id",))
+
+
+def table_rules(name: str, skip: tuple[str, ...] = ()):
+    """(rule name, violation) pairs of a stored table's NOT NULL and CHECK rules."""
+    from gasledger.tables import CHECKS, NOT_NULL
+
+    rules = [(f"{c}_not_null", F.col(c).isNull()) for c in NOT_NULL.get(name, []) if c not in skip]
+    for column, allowed in CHECKS.get(name, []):
+        if column in skip:
+            continue
+        if isinstance(allowed, tuple) and len(allowed) == 2 and all(isinstance(v, int) for v in allowed):
+            broken = F.col(column).isNotNull() & ~F.col(column).between(*allowed)
+        else:
+            broken = F.col(column).isNotNull() & ~F.col(column).isin(list(allowed))
+        rules.append((f"{column}_check", broken))
+    return tuple(rules)
+
+
+def stored_constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows of stored tables that break a NOT NULL or CHECK rule: table, id, rule."""
+    parts = []
+    for name, df in tables.items():
+        rules = table_rules(name)
+        if not rules:
+            continue
+        id_col = df.columns[0]
+        parts.append(
+            check_row_constraints(df.withColumn("_id", F.col(id_col).cast("bigint")), rules, keys=("_id",))
+            .select(F.lit(name).alias("tabla"), F.col("_id").alias("id"), "regla")
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def first_broken_rule(rules) -> "F.Column":

@@ -175,6 +175,14 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     return q.check_foreign_keys(tables)
 
 
+def check_stored_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored rows that break a NOT NULL or CHECK rule of their table."""
+    from gasledger.tables import NOT_NULL, table_exists
+
+    tables = {n: _t(spark, folder, n) for n in NOT_NULL if table_exists(spark, folder, n)}
+    return q.stored_constraint_violations(tables)
+
+
 def land_sector_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Stage every parseable delivery; unparseable ones are listed in an extract."""
     from gasledger.plans.workspace import warehouse_from

@@ -146,6 +146,28 @@ def dependants(name: str) -> list[str]:
     return sorted({child for child, refs in FOREIGN_KEYS.items() for _, parent, _ in refs if parent == name and child != name})
 
 
+# Row rules of the stored tables: NOT NULL columns, and CHECK rules as
+# (column, allowed values) or (column, (low, high)). A CHECK on a NULL passes.
+NOT_NULL: dict[str, list[str]] = {
+    "dim_versiones": ["version_id", "nombre_version", "anho_base_desde", "anho_base_hasta", "activa"],
+    "dim_departamentos": ["departamento_id", "nombre"],
+    "dim_categorias_ipcc": ["categoria_id", "codigo_ipcc", "sector", "nivel", "nombre_es"],
+    "dim_variables_etf": ["variable_etf_id", "variable_uid", "nombre_completo", "medida"],
+    "ref_nk_codigos": ["codigo_nk", "significado", "descripcion"],
+    "fact_valores_etf": ["valor_etf_id", "version_id", "variable_etf_id", "anho_id", "valor_tipo", "origen"],
+    "fact_datos_actividad": ["dato_actividad_id", "version_id", "anho_id", "categoria_id", "tipo_dato", "unidad"],
+    "json_generados": ["json_id", "version_id", "sector", "anho_desde", "anho_hasta", "metadata_ver_etf", "contenido", "estado"],
+    "log_pipeline": ["log_id", "etapa", "resultado"],
+    "control_calidad": ["control_id", "dimension_calidad", "indicador"],
+}
+CHECKS: dict[str, list[tuple[str, object]]] = {
+    "dim_categorias_ipcc": [("nivel", (1, 4))],
+    "dim_variables_etf": [("sector", ("agriculture", "lulucf", "energy", "ippu", "waste"))],
+    "fact_valores_etf": [("valor_tipo", ("numeric", "NK", "dropdown"))],
+    "json_generados": [("estado", ("borrador", "validado_cli", "importado_etf", "con_errores"))],
+    "log_pipeline": [("resultado", ("ok", "warning", "error"))],
+}
+
 # Columns each table's files are sorted by within a write, so Parquet min/max
 # statistics let scans skip row groups on the usual lookups (the tables have
 # no secondary indexes).

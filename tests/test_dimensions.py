@@ -52,3 +52,30 @@ def test_missing_keys_ignores_extra_keys(spark):
     expected = spark.createDataFrame([("a",), ("b",)], "k string")
     actual = spark.createDataFrame([("b",), ("c",)], "k string")
     assert [r["k"] for r in q.missing_keys(expected, actual, ["k"]).collect()] == ["a"]
+
+
+def test_stored_constraints_catch_planted_violations(spark):
+    from gasledger.tables import SCHEMAS
+
+    # Made-up rows: one valid category, one with level 7, one without a name.
+    cats = spark.createDataFrame(
+        [(1, "3", "Agricultura", 1, "x", None, None, True), (2, "3.A", "Agricultura", 7, "y", None, "3", True),
+         (3, "3.B", "Agricultura", 2, None, None, "3", None)],
+        SCHEMAS["dim_categorias_ipcc"],
+    )
+    got = sorted((r["tabla"], r["id"], r["regla"]) for r in q.stored_constraint_violations({"dim_categorias_ipcc": cats}).collect())
+    assert got == [("dim_categorias_ipcc", 2, "nivel_check"), ("dim_categorias_ipcc", 3, "nombre_es_not_null")]
+
+
+def test_reload_refuses_with_dependants_and_cascades(spark, sf001):
+    import pytest
+    from gasledger.plans.workspace import warehouse_from
+
+    wh = warehouse_from(spark, sf001, ["dim_variables_etf", "fact_valores_etf"])
+    before = wh.read("dim_variables_etf").count()
+    new = wh.read("dim_variables_etf").limit(3)
+    with pytest.raises(RuntimeError):
+        wh.reload_table("dim_variables_etf", new)
+    assert wh.read("dim_variables_etf").count() == before
+    assert wh.reload_table("dim_variables_etf", new, cascade=True) == ["fact_valores_etf"]
+    assert wh.read("dim_variables_etf").count() == 3 and wh.read("fact_valores_etf").count() == 0
