@@ -77,7 +77,9 @@ def _prepare(spark: SparkSession, raw_files: DataFrame, roles: DataFrame, sector
     parsed = cat.parse_catalog(routed, keywords, keep=("uid", "name", *extra))
     parsed = parsed.select(*[F.col(c) for c in parsed.columns if not c.startswith("raw_") or c in ("raw_uid", "raw_name")],
                            *[F.col(f"raw_{c}").alias(c) for c in extra])
-    flagged = q.flag_quarantine(parsed, stored, order).persist(StorageLevel.MEMORY_AND_DISK)
+    # Written to the shared checkpoint folder: the metrics, extracts and the
+    # load all read it, and a lost executor does not send them back to decoding.
+    flagged = q.flag_quarantine(parsed, stored, order).checkpoint(eager=True)
     return decoded, flagged
 
 
@@ -105,7 +107,9 @@ def _write_extracts(flagged: DataFrame, decisions: DataFrame, decoded: DataFrame
 
 def _decide(flagged: DataFrame, stored: DataFrame | None, order=q.SOURCE_ORDER) -> DataFrame:
     valid = cat.normalize_uuids(q.valid_rows(flagged))
-    return accept_rows(valid, stored, order).persist(StorageLevel.MEMORY_AND_DISK)
+    # Ids are numbered from these decisions; a checkpoint fixes them in the
+    # shared folder so every consumer (load, rejects, metrics) sees the same rows.
+    return accept_rows(valid, stored, order).checkpoint(eager=True)
 
 
 def _metrics(flagged: DataFrame, decisions: DataFrame, decoded: DataFrame) -> dict:

@@ -51,7 +51,9 @@ def load_sector_values(spark: SparkSession, raw_reports: DataFrame, wh: Warehous
     name = _version_name(wh.read("dim_versiones"), version_id)
     staged_raw = staged.select("entrega_id", "archivo_origen", "sector", "contenido", F.col("cargado_en").alias("recibido_en"))
     facts_in, rejects = ex.flatten_sector_values(rp.report_elements(staged_raw), wh.read("dim_variables_etf"), version_id, name)
-    facts_in = facts_in.persist(StorageLevel.MEMORY_AND_DISK)
+    # The incoming facts feed the upsert, the counts and the audit; keep them in
+    # the shared checkpoint folder so a lost executor cannot change them midway.
+    facts_in = facts_in.checkpoint(eager=True)
     rejects = rejects.persist(StorageLevel.MEMORY_AND_DISK)
     stored = wh.read("fact_valores_etf")
     start = max_id(stored, "valor_etf_id")
@@ -73,7 +75,7 @@ def load_activity_facts(spark: SparkSession, raw: DataFrame, wh: Warehouse, vers
     started = time.monotonic()
     run_at = run_at or _now()
     facts_in, rejects = act.normalize_activity(raw, wh.read("dim_departamentos"), wh.read("dim_categorias_ipcc"), version_id)
-    facts_in = facts_in.persist(StorageLevel.MEMORY_AND_DISK)
+    facts_in = facts_in.checkpoint(eager=True)
     rejects = rejects.persist(StorageLevel.MEMORY_AND_DISK)
     stored = wh.read("fact_datos_actividad")
     start = max_id(stored, "dato_actividad_id")

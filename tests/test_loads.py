@@ -24,9 +24,11 @@ def _inputs(spark, folder):
     return read_table(spark, folder, "raw_catalogo_etf"), read_table(spark, folder, "ref_roles_sector")
 
 
-def test_full_load_balances_and_numbers_in_order(spark, sf001):
-    wh = warehouse_from(spark, sf001, ["dim_variables_etf", "fact_valores_etf", "log_pipeline"])
-    raw, roles = _inputs(spark, sf001)
+@pytest.mark.parametrize("folder_name", ["sf001", "odd"])
+def test_full_load_balances_and_numbers_in_order(spark, request, folder_name):
+    folder = request.getfixturevalue(folder_name)
+    wh = warehouse_from(spark, folder, ["dim_variables_etf", "fact_valores_etf", "log_pipeline"])
+    raw, roles = _inputs(spark, folder)
     report = loads.load_catalog_full(spark, raw, roles, wh, cascade=True, run_at=RUN)
     m = report.metrics
     assert m["routed"] == m["loaded"] + m["quarantined"] + m["rejected"]
@@ -50,9 +52,11 @@ def test_full_load_refuses_without_cascade_and_keeps_tables(spark, sf001):
     assert wh.read("fact_valores_etf").count() > 0
 
 
-def test_extend_catalog_rerun_appends_nothing(spark, sf001):
-    wh = warehouse_from(spark, sf001, ["dim_variables_etf", "log_pipeline"])
-    raw, roles = _inputs(spark, sf001)
+@pytest.mark.parametrize("folder_name", ["sf001", "odd"])
+def test_extend_catalog_rerun_appends_nothing(spark, request, folder_name):
+    folder = request.getfixturevalue(folder_name)
+    wh = warehouse_from(spark, folder, ["dim_variables_etf", "log_pipeline"])
+    raw, roles = _inputs(spark, folder)
     start = max_id(wh.read("dim_variables_etf"), "variable_etf_id")
     first = loads.extend_catalog(spark, raw, roles, wh, run_at=RUN).loaded.collect()
     assert first and min(r["variable_etf_id"] for r in first) == start + 1
