@@ -46,14 +46,18 @@ def stream_sector_reports(
 
     def land(batch: DataFrame, batch_id: int) -> None:
         # Staging and rejects are keyed (delivery, position): a replayed batch adds nothing.
+        # Only this batch's deliveries (a bounded list) are looked up in the stored tables.
+        ids = [r["entrega_id"] for r in batch.select("entrega_id").distinct().collect()]
+        if not ids:
+            return
         landed = rp.land_sector_reports(batch)
-        staged = wh.read("raw_sector_json").select("entrega_id")
+        staged = wh.read("raw_sector_json").filter(F.col("entrega_id").isin(ids)).select("entrega_id")
         wh.append("raw_sector_json", landed.join(staged, "entrega_id", "left_anti"))
         elements = rp.report_elements(batch).filter(F.col("data_version") == F.lit(name))
         rejects = ex.classify_elements(elements, variables).filter(F.col("motivo").isNotNull()).select(
             "entrega_id", "archivo_origen", "posicion", "variable_uid", "year", "type", "motivo"
         )
-        known = wh.read("rechazos_valores").select("entrega_id", "posicion")
+        known = wh.read("rechazos_valores").filter(F.col("entrega_id").isin(ids)).select("entrega_id", "posicion")
         wh.append("rechazos_valores", rejects.join(known, ["entrega_id", "posicion"], "left_anti"))
 
     elements = rp.report_elements(raw).filter(F.col("data_version") == F.lit(name))
