@@ -110,7 +110,7 @@ SCHEMAS: dict[str, T.StructType] = {
         "archivo_origen string, id_lote_carga string, motivo string, anho int, departamento_id int, "
         "categoria_id int, tipo_dato_actividad string, unit_lo string, unit_hi string, "
         "null_units bigint, value_lo decimal(38,18), value_hi decimal(38,18), "
-        "value_sum decimal(38,18), filas bigint, last_loaded timestamp, last_id bigint"
+        "value_sum decimal(38,18), filas bigint, last_loaded timestamp, last_id bigint, lote_stream bigint"
     ),
 }
 
