@@ -50,12 +50,17 @@ def route_sectors(
 
 
 def parse_catalog(
-    routed: DataFrame, keywords: str | Iterable[str] = "K21", keep: tuple[str, ...] = ()
+    routed: DataFrame,
+    keywords: str | Iterable[str] = "K21",
+    keep: tuple[str, ...] = (),
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Turn routed rows into the variable-dimension columns plus the fallback flag.
 
     Tokens are computed once from the untruncated name; the UIDs stay raw.
-    ``keep`` names routed columns to carry along after the parsed ones.
+    ``keep`` names routed columns to carry along as ``raw_<name>`` (such as the
+    raw name for extracts); ``carry`` names columns carried under their own name
+    (such as an arrival order).
     """
     kw = names.KEYWORD_SETS[keywords] if isinstance(keywords, str) else tuple(keywords)
     with_tokens = routed.withColumn("_tokens", names.tokens(F.col("name")))
@@ -80,6 +85,7 @@ def parse_catalog(
         "node_uid",
         F.lit(METADATA_VER).alias("metadata_ver"),
         *[F.col(c).alias(f"raw_{c}") for c in keep],
+        *[F.col(c) for c in carry],
     )
 
 

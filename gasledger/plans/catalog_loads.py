@@ -66,6 +66,7 @@ class CatalogLoadReport:
 
 
 def _prepare(spark: SparkSession, raw_files: DataFrame, roles: DataFrame, sectors, keywords, stored, order=q.SOURCE_ORDER):
+    """Decode, route, parse and quarantine the catalog files of one load."""
     decoded = cf.read_compressed_json(raw_files).persist(StorageLevel.MEMORY_AND_DISK)
     rows = cf.explode_catalog(decoded)
     extra = [c for c in order if c not in ("archivo", "pos")]
@@ -74,9 +75,7 @@ def _prepare(spark: SparkSession, raw_files: DataFrame, roles: DataFrame, sector
         files = raw_files.select("archivo", *extra)
         rows = rows.join(F.broadcast(files), "archivo")
     routed = cat.route_sectors(rows, roles, sectors, extra=tuple(extra))
-    parsed = cat.parse_catalog(routed, keywords, keep=("uid", "name", *extra))
-    parsed = parsed.select(*[F.col(c) for c in parsed.columns if not c.startswith("raw_") or c in ("raw_uid", "raw_name")],
-                           *[F.col(f"raw_{c}").alias(c) for c in extra])
+    parsed = cat.parse_catalog(routed, keywords, keep=("uid", "name"), carry=tuple(extra))
     # Written to the shared checkpoint folder: the metrics, extracts and the
     # load all read it, and a lost executor does not send them back to decoding.
     flagged = q.flag_quarantine(parsed, stored, order).checkpoint(eager=True)

@@ -44,4 +44,5 @@ def sf001() -> str:
 
 @pytest.fixture(scope="session")
 def odd() -> str:
-    return str(data_root().parent / "odd") if (data_root().parent / "odd").exists() else str(data_root() / "odd")
+    """The small copy of the tables with NULLs, repeated rows and repeated keys."""
+    return str(data_root() / "odd")

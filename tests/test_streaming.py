@@ -70,3 +70,28 @@ def test_report_stream_with_restart_equals_batch(spark, sf001):
     untouched = stored.join(incoming.select("version_id", "variable_etf_id", "anho_id"), ["version_id", "variable_etf_id", "anho_id"], "left_anti")
     streamed_rows = set(canonical(spark_rows(streamed.select(*untouched.columns))))
     assert set(canonical(spark_rows(untouched))) <= streamed_rows
+
+
+def test_catalog_stream_with_restart_equals_incremental_load(spark, sf001):
+    from gasledger.plans import catalog_loads as loads
+    from gasledger.streaming import catalog as sc
+
+    raw = read_table(spark, sf001, "raw_catalogo_etf")
+    landing = new_work_dir(spark, "landing-catalog")
+    first_arrival = raw.agg(F.min("recibido_en")).first()[0]
+    raw.filter(F.col("recibido_en") == first_arrival).coalesce(1).write.parquet(f"{landing}/part-000")
+    raw.filter(F.col("recibido_en") > first_arrival).coalesce(1).write.parquet(f"{landing}/part-001")
+    roles = read_table(spark, sf001, "ref_roles_sector")
+
+    wh = warehouse_from(spark, sf001, ["dim_variables_etf", "log_pipeline"])
+    sc.stream_catalog_files(spark, f"{landing}/part-000/*.parquet", roles, wh).count()
+    sc.stream_catalog_files(spark, f"{landing}/part-00[01]/*.parquet", roles, wh).count()
+
+    batch_wh = warehouse_from(spark, sf001, ["dim_variables_etf", "log_pipeline"])
+    loads.extend_catalog(spark, raw, roles, batch_wh)
+    cols = [c for c in wh.read("dim_variables_etf").columns if c != "variable_etf_id"]
+    assert canonical(spark_rows(wh.read("dim_variables_etf").select(*cols))) == canonical(
+        spark_rows(batch_wh.read("dim_variables_etf").select(*cols))
+    )
+    ids = [r["variable_etf_id"] for r in wh.read("dim_variables_etf").collect()]
+    assert len(ids) == len(set(ids))
