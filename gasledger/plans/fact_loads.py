@@ -23,7 +23,7 @@ from gasledger.plans.audit import append_audit_log, outcome
 from gasledger.plans.workspace import warehouse_from
 from gasledger.sources import reports as rp
 from gasledger.sources.warehouse import Warehouse, export_csv
-from gasledger.tables import EXPECTED_SEED_ROWS, SCHEMAS, read_table, table_exists
+from gasledger.tables import BUCKETS, EXPECTED_SEED_ROWS, SCHEMAS, read_table, table_exists
 
 
 def _now() -> dt.datetime:
@@ -35,6 +35,25 @@ def _version_name(versions: DataFrame, version_id: int) -> str | None:
     return row["nombre_version"] if row else None
 
 
+def upsert_values_into(wh: Warehouse, incoming: DataFrame, version_id: int, loaded_at: dt.datetime) -> list[int]:
+    """Upsert one version's incoming value facts, rewriting only touched buckets.
+
+    The buckets are hash buckets of the variable id (a bounded list of ints);
+    only those buckets of the version partition are read, merged and swapped.
+    Returns the buckets rewritten.
+    """
+    name = "fact_valores_etf"
+    column, count = BUCKETS[name]
+    touched = sorted(r[0] for r in incoming.select(F.pmod(F.col(column), F.lit(count))).distinct().collect())
+    if not touched:
+        return []
+    start = max_id(wh.read(name), "valor_etf_id")
+    mine = wh.read(name, partitions=[version_id], buckets=touched)
+    part = fx.upsert_value_facts(mine, incoming, start, loaded_at)
+    wh.replace_partitions(name, part, [version_id], buckets=touched)
+    return touched
+
+
 def stage_reports(wh: Warehouse, raw_reports: DataFrame) -> DataFrame:
     """Append deliveries not yet staged; a repeated run stages nothing new."""
     landed = rp.land_sector_reports(raw_reports)
@@ -55,10 +74,7 @@ def load_sector_values(spark: SparkSession, raw_reports: DataFrame, wh: Warehous
     # the shared checkpoint folder so a lost executor cannot change them midway.
     facts_in = facts_in.checkpoint(eager=True)
     rejects = rejects.persist(StorageLevel.MEMORY_AND_DISK)
-    stored = wh.read("fact_valores_etf")
-    start = max_id(stored, "valor_etf_id")
-    part = fx.upsert_value_facts(stored.filter(F.col("version_id") == version_id), facts_in, start, run_at)
-    wh.replace_partitions("fact_valores_etf", part, [version_id])
+    upsert_values_into(wh, facts_in, version_id, run_at)
     n_rejects = rejects.count()
     export_csv(rejects, f"{wh.root}/extracts/{run_at:%Y%m%dT%H%M%S}-valores-{uuid.uuid4().hex[:8]}/rechazos")
     n_in = facts_in.count()
@@ -153,9 +169,7 @@ def upsert_value_facts_job(spark: SparkSession, folder: str, version_id: int | N
     incoming, _ = ex.flatten_sector_values(
         rp.report_elements(read_table(spark, folder, "raw_reportes_sector")), read_table(spark, folder, "dim_variables_etf"), vid, name
     )
-    stored = wh.read("fact_valores_etf")
-    part = fx.upsert_value_facts(stored.filter(F.col("version_id") == vid), incoming, max_id(stored, "valor_etf_id"), _now())
-    wh.replace_partitions("fact_valores_etf", part, [vid])
+    upsert_values_into(wh, incoming, vid, _now())
     return wh.read("fact_valores_etf")
 
 

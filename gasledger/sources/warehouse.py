@@ -11,6 +11,8 @@ live ones. A write adds a generation and then commits the next manifest, so:
 
 Partitioned tables keep ``<column>=<value>/<generation>/`` folders so Spark
 discovers the partition column and prunes partitions from filters on it.
+Bucketed tables add a hash bucket level, ``<column>=<value>/vbucket=<b>/``,
+so a rewrite can replace single buckets of a partition.
 
 A table can also start from an existing Parquet table elsewhere, attached
 without copying: the manifest names it as an external entry, later partition
@@ -24,8 +26,15 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from gasledger.tables import PARTITION_COLUMNS, SCHEMAS, SORT_COLUMNS, dependants
+from gasledger.tables import BUCKET_COLUMN, BUCKETS, PARTITION_COLUMNS, SCHEMAS, SORT_COLUMNS, dependants
+
+
+def bucket_of(name: str):
+    """The bucket expression of a bucketed table (non-negative hash modulo)."""
+    column, count = BUCKETS[name]
+    return F.pmod(F.col(column), F.lit(count)).cast("int")
 
 
 class Warehouse:
@@ -74,29 +83,45 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         return bool(self._fs(self._dir(name)).exists(self._Path(self._dir(name))))
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, partitions=None, buckets=None) -> DataFrame:
+        """The live rows of a table, optionally only some partitions and buckets.
+
+        Partition and bucket selections become partition filters, so Spark
+        lists and scans only the matching folders.
+        """
         schema = SCHEMAS[name]
         cols = [f.name for f in schema.fields]
+        part = PARTITION_COLUMNS.get(name)
+        bucketed = name in BUCKETS
         _, entries = self._manifest(name)
         own = [e for e in entries if not e.get("external")]
         parts = []
         if own:
-            reader = self.spark.read.schema(schema)
-            if name in PARTITION_COLUMNS:
+            read_schema = T.StructType(schema.fields + ([T.StructField(BUCKET_COLUMN, T.IntegerType())] if bucketed else []))
+            reader = self.spark.read.schema(read_schema)
+            if part is not None:
                 reader = reader.option("basePath", self._dir(name))
-            parts.append(reader.parquet(*[f"{self._dir(name)}/{e['path']}" for e in own]).select(*cols))
+            df = reader.parquet(*[f"{self._dir(name)}/{e['path']}" for e in own])
+            if buckets is not None and bucketed:
+                df = df.filter(F.col(BUCKET_COLUMN).isin(list(buckets)))
+            parts.append(df.select(*cols))
         for e in entries:
             if e.get("external"):
                 ext = self.spark.read.schema(schema).parquet(e["path"]).select(*cols)
                 if e.get("exclude"):
-                    part = PARTITION_COLUMNS[name]
                     ext = ext.filter(~F.col(part).cast("string").isin(e["exclude"]))
+                for v, b in e.get("exclude_buckets", []):
+                    ext = ext.filter(~((F.col(part).cast("string") == v) & (bucket_of(name) == b)))
+                if buckets is not None and bucketed:
+                    ext = ext.filter(bucket_of(name).isin(list(buckets)))
                 parts.append(ext)
         if not parts:
             return self.spark.createDataFrame([], schema)
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
+        if partitions is not None and part is not None:
+            out = out.filter(F.col(part).isin(list(partitions)))
         return out
 
     # -- writes ------------------------------------------------------------
@@ -110,16 +135,28 @@ class Warehouse:
         if part is None:
             conformed.write.parquet(f"{self._dir(name)}/{gen}")
             return [{"path": gen, "partition": None}]
+        levels = [part]
+        if name in BUCKETS:
+            conformed = conformed.withColumn(BUCKET_COLUMN, bucket_of(name))
+            levels.append(BUCKET_COLUMN)
         staging = f"{self._dir(name)}/_staging/{gen}"
-        conformed.write.partitionBy(part).parquet(staging)
+        conformed.write.partitionBy(*levels).parquet(staging)
         fs = self._fs(staging)
         entries = []
-        for status in fs.globStatus(self._Path(f"{staging}/{part}=*")):
-            folder = str(status.getPath().getName())
-            target = f"{self._dir(name)}/{folder}"
+        pattern = "/".join(f"{c}=*" for c in levels)
+        for status in fs.globStatus(self._Path(f"{staging}/{pattern}")):
+            leaf = status.getPath()
+            folders = [str(leaf.getName())]
+            if len(levels) == 2:
+                folders.insert(0, str(leaf.getParent().getName()))
+            rel = "/".join(folders)
+            target = f"{self._dir(name)}/{rel}"
             fs.mkdirs(self._Path(target))
-            fs.rename(status.getPath(), self._Path(f"{target}/{gen}"))
-            entries.append({"path": f"{folder}/{gen}", "partition": folder.split("=", 1)[1]})
+            fs.rename(leaf, self._Path(f"{target}/{gen}"))
+            entry = {"path": f"{rel}/{gen}", "partition": folders[0].split("=", 1)[1]}
+            if len(levels) == 2:
+                entry["bucket"] = int(folders[1].split("=", 1)[1])
+            entries.append(entry)
         return entries
 
     def import_parquet(self, name: str, path: str) -> None:
@@ -162,20 +199,29 @@ class Warehouse:
             self.replace(d, self.spark.createDataFrame([], SCHEMAS[d]))
         return found
 
-    def replace_partitions(self, name: str, df: DataFrame, values) -> None:
-        """Rewrite only the given partitions (e.g. one report version).
+    def replace_partitions(self, name: str, df: DataFrame, values, buckets=None) -> None:
+        """Rewrite only the given partitions (e.g. one report version), or only
+        the given buckets of them.
 
-        ``df`` must hold the complete new contents of those partitions; other
-        partitions keep their files.
+        ``df`` must hold the complete new contents of what is replaced; other
+        partitions and buckets keep their files.
         """
         wanted = {str(v) for v in values}
+        wanted_buckets = None if buckets is None else {int(b) for b in buckets}
         seq, entries = self._manifest(name)
         kept = []
         for e in entries:
             if e.get("external"):
-                kept.append({**e, "exclude": sorted(set(e.get("exclude", [])) | wanted)})
+                if wanted_buckets is None:
+                    kept.append({**e, "exclude": sorted(set(e.get("exclude", [])) | wanted)})
+                else:
+                    pairs = {tuple(x) for x in e.get("exclude_buckets", [])}
+                    pairs |= {(v, b) for v in wanted for b in wanted_buckets}
+                    kept.append({**e, "exclude_buckets": sorted([list(x) for x in pairs])})
             elif e["partition"] not in wanted:
                 kept.append(e)
+            elif wanted_buckets is not None and e.get("bucket") not in wanted_buckets:
+                kept.append(e)
         self._commit(name, seq, kept + self._write_generation(name, df))
 
 

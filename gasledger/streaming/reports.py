@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gasledger.operators import exchange as ex
-from gasledger.operators import facts as fx
-from gasledger.operators.keys import max_id
+from gasledger.plans.fact_loads import upsert_values_into
 from gasledger.sources import reports as rp
 from gasledger.sources.warehouse import Warehouse
 from gasledger.tables import SCHEMAS
@@ -91,12 +90,9 @@ def stream_sector_reports(
             w["description"].alias("descripcion"),
             F.lit(ex.ORIGIN).alias("origen"),
         ).persist()
-        stored = wh.read("fact_valores_etf")
-        mine = stored.filter(F.col("version_id") == version_id)
-        part = fx.upsert_value_facts(mine, incoming, max_id(stored, "valor_etf_id"), _now())
-        # The new partition is written as a new generation before the swap, so
-        # reading the old one while writing is safe.
-        wh.replace_partitions("fact_valores_etf", part, [version_id])
+        # Only the hash buckets this batch touches are read, merged and swapped;
+        # the new buckets are written as a new generation before the swap.
+        upsert_values_into(wh, incoming, version_id, _now())
         incoming.unpersist()
 
     q1 = (

@@ -168,6 +168,13 @@ CHECKS: dict[str, list[tuple[str, object]]] = {
     "log_pipeline": [("resultado", ("ok", "warning", "error"))],
 }
 
+# Hash buckets inside each partition: (column, bucket count). A load that
+# touches a few variables rewrites only their buckets of the version partition.
+BUCKETS: dict[str, tuple[str, int]] = {
+    "fact_valores_etf": ("variable_etf_id", 64),
+}
+BUCKET_COLUMN = "vbucket"
+
 # Columns each table's files are sorted by within a write, so Parquet min/max
 # statistics let scans skip row groups on the usual lookups (the tables have
 # no secondary indexes).

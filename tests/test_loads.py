@@ -145,3 +145,31 @@ def test_export_extract_round_trip(spark, sf001):
          for p in rows if p["motivo"] is not None]
     )
     assert got == want
+
+
+def test_bucketed_upsert_rewrites_only_touched_buckets(spark, sf001):
+    from gasledger.plans.fact_loads import upsert_values_into
+
+    elements = rp.report_elements(read_table(spark, sf001, "raw_reportes_sector"))
+    incoming, _ = ex.flatten_sector_values(elements, read_table(spark, sf001, "dim_variables_etf"), 3, "R-2022")
+    few = incoming.filter(F.col("variable_etf_id").isin(7, 8))
+
+    wh = warehouse_from(spark, sf001, ["fact_valores_etf"])
+    upsert_values_into(wh, incoming, 3, RUN)
+    _, before = wh._manifest("fact_valores_etf")
+    touched = upsert_values_into(wh, few, 3, RUN)
+    _, after = wh._manifest("fact_valores_etf")
+    assert touched == [7, 8]
+    untouched_before = {e["path"] for e in before if e.get("bucket") not in (7, 8)}
+    untouched_after = {e["path"] for e in after if e.get("bucket") not in (7, 8)}
+    assert untouched_before == untouched_after
+
+    full = warehouse_from(spark, sf001, ["fact_valores_etf"])
+    for rows in (incoming, few):
+        stored = full.read("fact_valores_etf")
+        part = fx.upsert_value_facts(stored.filter("version_id = 3"), rows, max_id(stored, "valor_etf_id"), RUN)
+        full.replace_partitions("fact_valores_etf", part, [3])
+    cols = ["version_id", "variable_etf_id", "anho_id", "valor_tipo", "valor_numerico", "valor_nk", "valor_dropdown", "descripcion", "origen"]
+    assert canonical(spark_rows(wh.read("fact_valores_etf").select(*cols))) == canonical(
+        spark_rows(full.read("fact_valores_etf").select(*cols))
+    )
