@@ -128,17 +128,23 @@ class Warehouse:
     def _write_generation(self, name: str, df: DataFrame) -> list[dict]:
         schema = SCHEMAS[name]
         conformed = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        if name in SORT_COLUMNS:
-            conformed = conformed.sortWithinPartitions(*SORT_COLUMNS[name])
         gen = f"gen-{uuid.uuid4().hex}"
         part = PARTITION_COLUMNS.get(name)
         if part is None:
+            if name in SORT_COLUMNS:
+                conformed = conformed.sortWithinPartitions(*SORT_COLUMNS[name])
             conformed.write.parquet(f"{self._dir(name)}/{gen}")
             return [{"path": gen, "partition": None}]
         levels = [part]
         if name in BUCKETS:
             conformed = conformed.withColumn(BUCKET_COLUMN, bucket_of(name))
             levels.append(BUCKET_COLUMN)
+        # Rebalance by the folder columns: adaptive execution gathers each
+        # folder's rows into few tasks (few files per folder) and splits a
+        # folder that is too large for one task.
+        conformed = conformed.hint("rebalance", *levels)
+        if name in SORT_COLUMNS:
+            conformed = conformed.sortWithinPartitions(*SORT_COLUMNS[name])
         staging = f"{self._dir(name)}/_staging/{gen}"
         conformed.write.partitionBy(*levels).parquet(staging)
         fs = self._fs(staging)
