@@ -205,6 +205,36 @@ class Warehouse:
             self.replace(d, self.spark.createDataFrame([], SCHEMAS[d]))
         return found
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table's live rows as one new generation (fewer, larger files).
+
+        Useful after many small appends, such as a stream's per-batch writes.
+        """
+        self.replace(name, self.read(name))
+
+    def superseded_generations(self, name: str) -> list[str]:
+        """Generation folders of a table that the latest manifest no longer names.
+
+        Readers of earlier manifests may still use them; an operator removes
+        them once no such reader remains. The library itself never deletes.
+        """
+        _, entries = self._manifest(name)
+        live = {f"{self._dir(name)}/{e['path']}".rstrip("/") for e in entries if not e.get("external")}
+        fs = self._fs(self._dir(name))
+        patterns = [f"{self._dir(name)}/gen-*"]
+        part = PARTITION_COLUMNS.get(name)
+        if part is not None:
+            patterns.append(f"{self._dir(name)}/{part}=*/gen-*")
+            if name in BUCKETS:
+                patterns.append(f"{self._dir(name)}/{part}=*/{BUCKET_COLUMN}=*/gen-*")
+        found = []
+        for pattern in patterns:
+            for status in fs.globStatus(self._Path(pattern)) or []:
+                path = str(status.getPath())
+                if not any(path.endswith(l.split(":", 1)[-1]) for l in live):
+                    found.append(path)
+        return sorted(found)
+
     def replace_partitions(self, name: str, df: DataFrame, values, buckets=None) -> None:
         """Rewrite only the given partitions (e.g. one report version), or only
         the given buckets of them.

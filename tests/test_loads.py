@@ -173,3 +173,16 @@ def test_bucketed_upsert_rewrites_only_touched_buckets(spark, sf001):
     assert canonical(spark_rows(wh.read("fact_valores_etf").select(*cols))) == canonical(
         spark_rows(full.read("fact_valores_etf").select(*cols))
     )
+
+
+def test_compaction_keeps_rows_and_lists_superseded_generations(spark, sf001):
+    wh = warehouse_from(spark, sf001, ["log_pipeline"])
+    for i in range(3):
+        # Made-up audit rows, one append each.
+        wh.append("log_pipeline", spark.createDataFrame(
+            [(i + 1, "prueba", None, None, "ok", "m", "{}", 1, RUN, "u")], wh.read("log_pipeline").schema))
+    before = canonical(spark_rows(wh.read("log_pipeline")))
+    assert wh.superseded_generations("log_pipeline") == []
+    wh.compact("log_pipeline")
+    assert canonical(spark_rows(wh.read("log_pipeline"))) == before
+    assert len(wh.superseded_generations("log_pipeline")) >= 3
