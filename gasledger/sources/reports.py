@@ -24,7 +24,12 @@ def is_json_object(text) -> F.Column:
 
 
 def _parsed(raw_reports: DataFrame) -> DataFrame:
-    return raw_reports.filter(is_json_object(F.col("contenido"))).withColumn(
+    # One delivery is parsed by one task; spreading deliveries over all tasks
+    # keeps a few large reports from sharing one. An explicit partition count
+    # is kept by adaptive execution.
+    parallelism = max(1, raw_reports.sparkSession.sparkContext.defaultParallelism)
+    spread = raw_reports.repartition(parallelism, "entrega_id")
+    return spread.filter(is_json_object(F.col("contenido"))).withColumn(
         "_doc", F.from_json("contenido", REPORT_SCHEMA)
     )
 
