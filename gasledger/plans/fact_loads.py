@@ -54,9 +54,9 @@ def upsert_values_into(wh: Warehouse, incoming: DataFrame, version_id: int, load
     return touched
 
 
-def stage_reports(wh: Warehouse, raw_reports: DataFrame) -> DataFrame:
+def stage_reports(wh: Warehouse, raw_reports: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Append deliveries not yet staged; a repeated run stages nothing new."""
-    landed = rp.land_sector_reports(raw_reports)
+    landed = rp.land_sector_reports(raw_reports, parsed)
     staged = wh.read("raw_sector_json").select("entrega_id")
     wh.append("raw_sector_json", landed.join(staged, "entrega_id", "left_anti"))
     return wh.read("raw_sector_json")
@@ -66,10 +66,12 @@ def load_sector_values(spark: SparkSession, raw_reports: DataFrame, wh: Warehous
     """Land reports, flatten them for one version and upsert its value facts."""
     started = time.monotonic()
     run_at = run_at or _now()
-    staged = stage_reports(wh, raw_reports)
+    # Documents are parsed once and feed both the staging and the flattening.
+    parsed = rp.parse_reports(raw_reports).persist(StorageLevel.MEMORY_AND_DISK)
+    stage_reports(wh, raw_reports, parsed)
     name = _version_name(wh.read("dim_versiones"), version_id)
-    staged_raw = staged.select("entrega_id", "archivo_origen", "sector", "contenido", F.col("cargado_en").alias("recibido_en"))
-    facts_in, rejects = ex.flatten_sector_values(rp.report_elements(staged_raw), wh.read("dim_variables_etf"), version_id, name)
+    elements = rp.report_elements(raw_reports, parsed)
+    facts_in, rejects = ex.flatten_sector_values(elements, wh.read("dim_variables_etf"), version_id, name)
     # The incoming facts feed the upsert, the counts and the audit; keep them in
     # the shared checkpoint folder so a lost executor cannot change them midway.
     facts_in = facts_in.checkpoint(eager=True)

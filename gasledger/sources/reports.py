@@ -23,6 +23,15 @@ def is_json_object(text) -> F.Column:
     return F.json_object_keys(text).isNotNull()
 
 
+def parse_reports(raw_reports: DataFrame) -> DataFrame:
+    """Parseable deliveries with their parsed document in ``_doc``.
+
+    A job that both lands and flattens reports parses once with this and
+    passes the result to both.
+    """
+    return _parsed(raw_reports)
+
+
 def _parsed(raw_reports: DataFrame) -> DataFrame:
     # One delivery is parsed by one task; spreading deliveries over all tasks
     # keeps a few large reports from sharing one. An explicit partition count
@@ -34,11 +43,11 @@ def _parsed(raw_reports: DataFrame) -> DataFrame:
     )
 
 
-def land_sector_reports(raw_reports: DataFrame) -> DataFrame:
+def land_sector_reports(raw_reports: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """One staged row per parseable delivery, with its year range and version fields."""
     doc = F.col("_doc")
     years = F.transform(doc["data"]["values"], lambda v: v["year"])
-    return _parsed(raw_reports).select(
+    return (parsed if parsed is not None else _parsed(raw_reports)).select(
         "entrega_id",
         "sector",
         F.array_min(years).alias("anho_desde"),
@@ -58,14 +67,14 @@ def unparseable_deliveries(raw_reports: DataFrame) -> DataFrame:
     )
 
 
-def report_elements(raw_reports: DataFrame) -> DataFrame:
+def report_elements(raw_reports: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """One row per data.values element of every parseable delivery.
 
     Carries the delivery's id, file, sector, arrival time and version name,
     and the element's 0-based position.
     """
     doc = F.col("_doc")
-    exploded = _parsed(raw_reports).select(
+    exploded = (parsed if parsed is not None else _parsed(raw_reports)).select(
         "entrega_id",
         "archivo_origen",
         "sector",
