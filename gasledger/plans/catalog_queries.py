@@ -181,7 +181,13 @@ def valid_variables_by_sector(spark: SparkSession, folder: str) -> DataFrame:
     return q.sector_summary(_valid(spark, folder, cat.ALL_SECTORS))
 
 
+DISTRIBUTION_COLUMNS = ("sector", "gas_codigo", "medida", "unidad")
+
+
 def value_distribution(spark: SparkSession, folder: str, column: str = "medida") -> DataFrame:
+    """Frequency of one parsed column's values, NULL as its own group."""
+    if column not in DISTRIBUTION_COLUMNS:
+        raise ValueError(f"column must be one of {DISTRIBUTION_COLUMNS}")
     return q.value_distribution(parsed_rows(spark, folder), column)
 
 

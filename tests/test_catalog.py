@@ -120,3 +120,13 @@ def test_long_name_is_cut_but_unit_comes_from_whole_name(spark):
     df = spark.createDataFrame([(long, "u")], "name string, uid string")
     r = df.select(names.display_name(F.col("name"), F.col("uid")).alias("n"), names.unit(names.tokens(F.col("name"))).alias("u")).first()
     assert len(r["n"]) == 500 and r["u"] == "kt"
+
+
+@pytest.mark.parametrize("column", ["sector", "gas_codigo", "medida", "unidad"])
+def test_value_distribution_matches_rules(spark, sf001, column):
+    rows = brute.parsed(sf001, ALL)
+    counts = {}
+    for p in rows:
+        counts[p[column]] = counts.get(p[column], 0) + 1
+    want = canonical([(k, n, n / len(rows)) for k, n in counts.items()])
+    assert canonical(spark_rows(cq.value_distribution(spark, sf001, column))) == want
