@@ -9,7 +9,6 @@ import json
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gasledger.operators.keys import max_id
 from gasledger.sources.warehouse import Warehouse
 from gasledger.tables import SCHEMAS
 
@@ -35,7 +34,7 @@ def append_audit_log(
     """Append one log row with an id above every earlier one; return that row."""
     if resultado not in RESULTS:
         raise ValueError(f"resultado must be one of {RESULTS}")
-    log_id = max_id(wh.read("log_pipeline"), "log_id") + 1
+    log_id = wh.max_id("log_pipeline") + 1
     try:
         user = getpass.getuser()
     except OSError:

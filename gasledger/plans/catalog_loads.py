@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from gasledger.operators import catalog as cat
 from gasledger.operators import quality as q
-from gasledger.operators.keys import max_id, number_in_order
+from gasledger.operators.keys import number_in_order
 from gasledger.plans.audit import append_audit_log, outcome
 from gasledger.sources import catalog_files as cf
 from gasledger.sources.warehouse import Warehouse, export_csv
@@ -215,7 +215,7 @@ def extend_catalog(
     decoded, flagged = _prepare(spark, raw_files, roles, sectors, "K21", stored, order)
     decisions = _decide(flagged, stored, order)
     accepted = q.require_not_null(decisions.filter(F.col("cargada")), "variable_uid")
-    start = max_id(stored, "variable_etf_id")
+    start = wh.max_id("dim_variables_etf")
     numbered = number_in_order(accepted, list(order), "variable_etf_id", start).select(*VARIABLE_COLUMNS)
     m = _metrics(flagged, decisions, decoded)
     extracts = _write_extracts(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from gasledger.operators import activity as act
 from gasledger.operators import exchange as ex
 from gasledger.operators import facts as fx
-from gasledger.operators.keys import max_id, number_in_order
+from gasledger.operators.keys import number_in_order
 from gasledger.plans.audit import append_audit_log, outcome
 from gasledger.plans.workspace import warehouse_from
 from gasledger.sources import reports as rp
@@ -47,7 +47,7 @@ def upsert_values_into(wh: Warehouse, incoming: DataFrame, version_id: int, load
     touched = sorted(r[0] for r in incoming.select(F.pmod(F.col(column), F.lit(count))).distinct().collect())
     if not touched:
         return []
-    start = max_id(wh.read(name), "valor_etf_id")
+    start = wh.max_id(name)
     mine = wh.read(name, partitions=[version_id], buckets=touched)
     part = fx.upsert_value_facts(mine, incoming, start, loaded_at)
     wh.replace_partitions(name, part, [version_id], buckets=touched)
@@ -96,7 +96,7 @@ def load_activity_facts(spark: SparkSession, raw: DataFrame, wh: Warehouse, vers
     facts_in = facts_in.checkpoint(eager=True)
     rejects = rejects.persist(StorageLevel.MEMORY_AND_DISK)
     stored = wh.read("fact_datos_actividad")
-    start = max_id(stored, "dato_actividad_id")
+    start = wh.max_id("fact_datos_actividad")
     batch = str(uuid.uuid5(uuid.NAMESPACE_URL, f"activity/{version_id}/{run_at.isoformat()}"))
     part = fx.upsert_activity_facts(stored.filter(F.col("version_id") == version_id), facts_in, start, batch, run_at)
     wh.replace_partitions("fact_datos_actividad", part, [version_id])
@@ -113,7 +113,7 @@ def load_activity_facts(spark: SparkSession, raw: DataFrame, wh: Warehouse, vers
 
 def append_quality_rows(wh: Warehouse, rows: DataFrame, run_at: dt.datetime | None = None) -> None:
     """Append indicator rows to the quality-control table with new ids."""
-    start = max_id(wh.read("control_calidad"), "control_id")
+    start = wh.max_id("control_calidad")
     numbered = number_in_order(rows, ["version_id", "anho_id"], "control_id", start, bucket=[F.col("version_id"), F.col("anho_id")])
     wh.append(
         "control_calidad",
@@ -123,7 +123,7 @@ def append_quality_rows(wh: Warehouse, rows: DataFrame, run_at: dt.datetime | No
 
 def store_generated_report(wh: Warehouse, doc: DataFrame, generated_by: str = "gasledger") -> DataFrame:
     """Append a generated report with a new id; return the report columns."""
-    start = max_id(wh.read("json_generados"), "json_id")
+    start = wh.max_id("json_generados")
     row = doc.withColumn("json_id", F.lit(start + 1).cast("bigint")).withColumn(
         "errores_cli", F.lit(None).cast("string")
     ).withColumn("generado_en", F.lit(_now())).withColumn("generado_por", F.lit(generated_by))
@@ -183,7 +183,7 @@ def append_value_facts_job(spark: SparkSession, folder: str, version_id: int | N
         rp.report_elements(read_table(spark, folder, "raw_reportes_sector")), read_table(spark, folder, "dim_variables_etf"), vid, name
     )
     stored = wh.read("fact_valores_etf")
-    new = fx.new_value_facts(stored.filter(F.col("version_id") == vid), incoming, max_id(stored, "valor_etf_id"), _now())
+    new = fx.new_value_facts(stored.filter(F.col("version_id") == vid), incoming, wh.max_id("fact_valores_etf"), _now())
     wh.append("fact_valores_etf", new)
     return wh.read("fact_valores_etf")
 
@@ -203,7 +203,7 @@ def upsert_activity_facts_job(spark: SparkSession, folder: str, version_id: int
     )
     stored = wh.read("fact_datos_actividad")
     part = fx.upsert_activity_facts(
-        stored.filter(F.col("version_id") == vid), incoming, max_id(stored, "dato_actividad_id"), "upsert", _now()
+        stored.filter(F.col("version_id") == vid), incoming, wh.max_id("fact_datos_actividad"), "upsert", _now()
     )
     wh.replace_partitions("fact_datos_actividad", part, [vid])
     return wh.read("fact_datos_actividad")

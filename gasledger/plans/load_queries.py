@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gasledger.operators import catalog as cat
 from gasledger.operators import quality as q
 from gasledger.plans import catalog_loads as loads
-from gasledger.operators.keys import max_id, number_in_order
+from gasledger.operators.keys import number_in_order
 from gasledger.plans.catalog_queries import catalog_rows, parsed_rows
 from gasledger.plans.workspace import warehouse_from
 from gasledger.session import new_work_dir
@@ -66,7 +66,7 @@ def load_with_rejects(spark: SparkSession, folder: str, sectors=cat.OTHER_SECTOR
     flagged = q.flag_quarantine(parsed_rows(spark, folder, sectors, "K25" if full_refresh else "K21"), stored)
     decisions = loads.accept_rows(cat.normalize_uuids(q.valid_rows(flagged)), stored).persist()
     accepted = decisions.filter(F.col("cargada"))
-    start = max_id(stored, "variable_etf_id")
+    start = wh.max_id("dim_variables_etf")
     wh.append(
         "dim_variables_etf",
         number_in_order(accepted, ["archivo", "pos"], "variable_etf_id", start).select(*loads.VARIABLE_COLUMNS),

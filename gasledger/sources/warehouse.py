@@ -28,7 +28,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gasledger.tables import BUCKET_COLUMN, BUCKETS, PARTITION_COLUMNS, SCHEMAS, SORT_COLUMNS, dependants
+from gasledger.tables import (
+    BUCKET_COLUMN,
+    BUCKETS,
+    PARTITION_COLUMNS,
+    SCHEMAS,
+    SORT_COLUMNS,
+    SURROGATE_IDS,
+    dependants,
+)
 
 
 def bucket_of(name: str):
@@ -56,10 +64,14 @@ class Warehouse:
         return self._Path(path).getFileSystem(self._conf)
 
     def _manifest(self, name: str) -> tuple[int, list[dict]]:
+        seq, body = self._manifest_body(name)
+        return seq, body.get("entries", [])
+
+    def _manifest_body(self, name: str) -> tuple[int, dict]:
         folder = self._dir(name)
         statuses = self._fs(folder).globStatus(self._Path(f"{folder}/_manifest-*.json"))
         if not statuses:
-            return 0, []
+            return 0, {}
         latest = max(str(s.getPath().getName()) for s in statuses)
         seq = int(latest[len("_manifest-") : -len(".json")])
         stream = self._fs(folder).open(self._Path(f"{folder}/{latest}"))
@@ -67,11 +79,14 @@ class Warehouse:
             text = self._io.toString(stream, "UTF-8")
         finally:
             stream.close()
-        return seq, json.loads(text)["entries"]
+        return seq, json.loads(text)
 
-    def _commit(self, name: str, seq: int, entries: list[dict]) -> None:
+    def _commit(self, name: str, seq: int, entries: list[dict], max_id: int | None = None) -> None:
         path = f"{self._dir(name)}/_manifest-{seq + 1:010d}.json"
-        body = json.dumps({"table": name, "entries": entries}, sort_keys=True).encode("utf-8")
+        doc = {"table": name, "entries": entries}
+        if max_id is not None:
+            doc["max_id"] = max_id
+        body = json.dumps(doc, sort_keys=True).encode("utf-8")
         # Create-if-absent: a concurrent writer that committed first makes this fail.
         out = self._fs(path).create(self._Path(path), False)
         try:
@@ -79,6 +94,45 @@ class Warehouse:
         finally:
             out.close()
 
+    # -- ids ---------------------------------------------------------------
+    @staticmethod
+    def _id_column(name: str) -> str | None:
+        return SURROGATE_IDS.get(name)
+
+    def max_id(self, name: str) -> int:
+        """Largest id of a table, 0 when empty.
+
+        Each commit records it in the manifest (from the rows it writes), so
+        only a table attached from elsewhere is ever scanned for it, once.
+        """
+        _, body = self._manifest_body(name)
+        if "max_id" in body:
+            return int(body["max_id"])
+        column = self._id_column(name)
+        value = self.read(name).agg(F.max(column)).first()[0] if column else None
+        return int(value) if value is not None else 0
+
+    def _max_of(self, name: str, entries: list[dict]) -> int | None:
+        """Largest id among freshly written generation entries."""
+        column = self._id_column(name)
+        if column is None or not entries:
+            return None
+        schema = SCHEMAS[name]
+        reader = self.spark.read.schema(T.StructType([schema[column]]))
+        if PARTITION_COLUMNS.get(name) is not None:
+            reader = reader.option("basePath", self._dir(name))
+        value = reader.parquet(*[f"{self._dir(name)}/{e['path']}" for e in entries]).agg(F.max(column)).first()[0]
+        return int(value) if value is not None else None
+
+    def _next_max(self, name: str, keep_previous: bool, written: list[dict]) -> int | None:
+        if self._id_column(name) is None:
+            return None
+        new = self._max_of(name, written)
+        if not keep_previous:
+            return new if new is not None else 0
+        previous = self.max_id(name)
+        return max(previous, new) if new is not None else previous
+
     # -- reads -------------------------------------------------------------
     def exists(self, name: str) -> bool:
         return bool(self._fs(self._dir(name)).exists(self._Path(self._dir(name))))
@@ -180,12 +234,14 @@ class Warehouse:
     def append(self, name: str, df: DataFrame) -> None:
         """Add rows, leaving every stored row untouched."""
         seq, entries = self._manifest(name)
-        self._commit(name, seq, entries + self._write_generation(name, df))
+        written = self._write_generation(name, df)
+        self._commit(name, seq, entries + written, self._next_max(name, True, written))
 
     def replace(self, name: str, df: DataFrame) -> None:
         """Swap in a new copy of the whole table once it is completely written."""
         seq, _ = self._manifest(name)
-        self._commit(name, seq, self._write_generation(name, df))
+        written = self._write_generation(name, df)
+        self._commit(name, seq, written, self._next_max(name, False, written))
 
     def reload_table(self, name: str, df: DataFrame, cascade: bool = False) -> list[str]:
         """Replace a table's contents; its dependants must be empty unless ``cascade``.
@@ -258,7 +314,10 @@ class Warehouse:
                 kept.append(e)
             elif wanted_buckets is not None and e.get("bucket") not in wanted_buckets:
                 kept.append(e)
-        self._commit(name, seq, kept + self._write_generation(name, df))
+        # The recorded largest id never decreases here: ids of replaced rows are
+        # not handed out again, which keeps every id unique.
+        written = self._write_generation(name, df)
+        self._commit(name, seq, kept + written, self._next_max(name, True, written))
 
 
 def export_csv(df: DataFrame, path: str, bom: bool = True, rows: int | None = None) -> bool:

@@ -168,6 +168,16 @@ CHECKS: dict[str, list[tuple[str, object]]] = {
     "log_pipeline": [("resultado", ("ok", "warning", "error"))],
 }
 
+# Surrogate id column of each table whose ids the warehouse hands out.
+SURROGATE_IDS: dict[str, str] = {
+    "dim_variables_etf": "variable_etf_id",
+    "fact_valores_etf": "valor_etf_id",
+    "fact_datos_actividad": "dato_actividad_id",
+    "json_generados": "json_id",
+    "log_pipeline": "log_id",
+    "control_calidad": "control_id",
+}
+
 # Hash buckets inside each partition: (column, bucket count). A load that
 # touches a few variables rewrites only their buckets of the version partition.
 BUCKETS: dict[str, tuple[str, int]] = {
