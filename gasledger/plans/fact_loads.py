@@ -23,7 +23,7 @@ from gasledger.plans.audit import append_audit_log, outcome
 from gasledger.plans.workspace import warehouse_from
 from gasledger.sources import reports as rp
 from gasledger.sources.warehouse import Warehouse, export_csv
-from gasledger.tables import BUCKETS, EXPECTED_SEED_ROWS, SCHEMAS, read_table, table_exists
+from gasledger.tables import BUCKETS, EXPECTED_SEED_ROWS, read_table, table_exists
 
 
 def _now() -> dt.datetime:
