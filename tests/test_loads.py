@@ -186,3 +186,21 @@ def test_compaction_keeps_rows_and_lists_superseded_generations(spark, sf001):
     wh.compact("log_pipeline")
     assert canonical(spark_rows(wh.read("log_pipeline"))) == before
     assert len(wh.superseded_generations("log_pipeline")) >= 3
+
+
+def test_failed_write_leaves_table_intact(spark, sf001):
+    wh = warehouse_from(spark, sf001, ["dim_variables_etf", "fact_valores_etf"])
+    before_vars = canonical(spark_rows(wh.read("dim_variables_etf")))
+    before_facts = canonical(spark_rows(wh.read("fact_valores_etf")))
+    failing = wh.read("dim_variables_etf").withColumn(
+        "medida", F.when(F.col("variable_etf_id") > 10, F.raise_error(F.lit("made-up failure"))).otherwise(F.col("medida"))
+    )
+    with pytest.raises(Exception):
+        wh.replace("dim_variables_etf", failing)
+    failing_facts = wh.read("fact_valores_etf").withColumn(
+        "origen", F.when(F.col("valor_etf_id") > 10, F.raise_error(F.lit("made-up failure"))).otherwise(F.col("origen"))
+    )
+    with pytest.raises(Exception):
+        wh.replace_partitions("fact_valores_etf", failing_facts.filter("version_id = 3"), [3])
+    assert canonical(spark_rows(wh.read("dim_variables_etf"))) == before_vars
+    assert canonical(spark_rows(wh.read("fact_valores_etf"))) == before_facts
