@@ -349,3 +349,25 @@ FROM fact_valores_etf f LEFT JOIN dim_variables_etf var ON var.variable_etf_id =
 WHERE f.valor_tipo = 'numeric'
 GROUP BY f.version_id, f.anho_id, var.sector
 """
+
+AREA_TOLERANCE_PCT = 5.0
+
+SUM_AREA_VS_TOTAL_SQL = f"""
+WITH ha AS (
+  SELECT f.version_id, f.anho_id, c.sector, c.nivel, f.valor
+  FROM fact_datos_actividad f JOIN dim_categorias_ipcc c ON c.categoria_id = f.categoria_id
+  WHERE f.tipo_dato = 'dato_actividad' AND f.unidad = 'ha' AND f.valor IS NOT NULL),
+area AS (SELECT version_id, anho_id, sector, CAST(sum(valor) AS DECIMAL(38,18)) AS hectareas
+         FROM ha WHERE nivel > 1 GROUP BY version_id, anho_id, sector),
+ref AS (SELECT version_id, anho_id, sector, sum(valor) AS total_referencia
+        FROM ha WHERE nivel = 1 GROUP BY version_id, anho_id, sector)
+SELECT a.version_id, a.anho_id, a.sector, 'consistencia' AS dimension_calidad,
+       'suma_hectareas_vs_total' AS indicador, a.hectareas, r.total_referencia,
+       CAST(CASE WHEN r.total_referencia <> 0
+                 THEN abs(a.hectareas - r.total_referencia) * 100 / r.total_referencia END AS DOUBLE) AS valor_obtenido,
+       {AREA_TOLERANCE_PCT} AS umbral_aceptable,
+       CAST(CASE WHEN r.total_referencia <> 0
+                 THEN abs(a.hectareas - r.total_referencia) * 100 / r.total_referencia END AS DOUBLE)
+         <= {AREA_TOLERANCE_PCT} AS aprobado
+FROM area a LEFT JOIN ref r ON r.version_id = a.version_id AND r.anho_id = a.anho_id AND r.sector = a.sector
+"""

@@ -139,7 +139,7 @@ def quality_indicators(spark: SparkSession, folder: str, threshold: float = an.Q
     return rows
 
 
-def sum_area_vs_total(spark: SparkSession, folder: str, tolerance_pct: float = 5.0) -> DataFrame:
+def sum_area_vs_total(spark: SparkSession, folder: str, tolerance_pct: float = an.AREA_TOLERANCE_PCT) -> DataFrame:
     """Summed hectares of sub-categories against the sector total (level-1 facts)."""
     from gasledger.plans.fact_loads import reference_area_totals
 
@@ -175,6 +175,67 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     return q.check_foreign_keys(tables)
 
 
+CHECK_STORED_CONSTRAINTS_SQL = """
+SELECT 'dim_versiones' AS tabla, CAST(version_id AS BIGINT) AS id, r AS regla FROM dim_versiones,
+  unnest([CASE WHEN version_id IS NULL THEN 'version_id_not_null' END,
+          CASE WHEN nombre_version IS NULL THEN 'nombre_version_not_null' END,
+          CASE WHEN anho_base_desde IS NULL THEN 'anho_base_desde_not_null' END,
+          CASE WHEN anho_base_hasta IS NULL THEN 'anho_base_hasta_not_null' END,
+          CASE WHEN activa IS NULL THEN 'activa_not_null' END]) AS t(r) WHERE r IS NOT NULL
+UNION ALL
+SELECT 'dim_departamentos', departamento_id, r FROM dim_departamentos,
+  unnest([CASE WHEN departamento_id IS NULL THEN 'departamento_id_not_null' END,
+          CASE WHEN nombre IS NULL THEN 'nombre_not_null' END]) AS t(r) WHERE r IS NOT NULL
+UNION ALL
+SELECT 'dim_categorias_ipcc', categoria_id, r FROM dim_categorias_ipcc,
+  unnest([CASE WHEN categoria_id IS NULL THEN 'categoria_id_not_null' END,
+          CASE WHEN codigo_ipcc IS NULL THEN 'codigo_ipcc_not_null' END,
+          CASE WHEN sector IS NULL THEN 'sector_not_null' END,
+          CASE WHEN nivel IS NULL THEN 'nivel_not_null' END,
+          CASE WHEN nombre_es IS NULL THEN 'nombre_es_not_null' END,
+          CASE WHEN nivel IS NOT NULL AND nivel NOT BETWEEN 1 AND 4 THEN 'nivel_check' END]) AS t(r) WHERE r IS NOT NULL
+UNION ALL
+SELECT 'dim_variables_etf', variable_etf_id, r FROM dim_variables_etf,
+  unnest([CASE WHEN variable_etf_id IS NULL THEN 'variable_etf_id_not_null' END,
+          CASE WHEN variable_uid IS NULL THEN 'variable_uid_not_null' END,
+          CASE WHEN nombre_completo IS NULL THEN 'nombre_completo_not_null' END,
+          CASE WHEN medida IS NULL THEN 'medida_not_null' END,
+          CASE WHEN sector IS NOT NULL AND sector NOT IN ('agriculture', 'lulucf', 'energy', 'ippu', 'waste')
+               THEN 'sector_check' END]) AS t(r) WHERE r IS NOT NULL
+UNION ALL
+SELECT 'ref_nk_codigos', codigo_nk, r FROM ref_nk_codigos,
+  unnest([CASE WHEN codigo_nk IS NULL THEN 'codigo_nk_not_null' END,
+          CASE WHEN significado IS NULL THEN 'significado_not_null' END,
+          CASE WHEN descripcion IS NULL THEN 'descripcion_not_null' END]) AS t(r) WHERE r IS NOT NULL
+UNION ALL
+SELECT 'fact_valores_etf', valor_etf_id, r FROM fact_valores_etf,
+  unnest([CASE WHEN valor_etf_id IS NULL THEN 'valor_etf_id_not_null' END,
+          CASE WHEN version_id IS NULL THEN 'version_id_not_null' END,
+          CASE WHEN variable_etf_id IS NULL THEN 'variable_etf_id_not_null' END,
+          CASE WHEN anho_id IS NULL THEN 'anho_id_not_null' END,
+          CASE WHEN valor_tipo IS NULL THEN 'valor_tipo_not_null' END,
+          CASE WHEN origen IS NULL THEN 'origen_not_null' END,
+          CASE WHEN valor_tipo IS NOT NULL AND valor_tipo NOT IN ('numeric', 'NK', 'dropdown')
+               THEN 'valor_tipo_check' END]) AS t(r) WHERE r IS NOT NULL
+UNION ALL
+SELECT 'fact_datos_actividad', dato_actividad_id, r FROM fact_datos_actividad,
+  unnest([CASE WHEN dato_actividad_id IS NULL THEN 'dato_actividad_id_not_null' END,
+          CASE WHEN version_id IS NULL THEN 'version_id_not_null' END,
+          CASE WHEN anho_id IS NULL THEN 'anho_id_not_null' END,
+          CASE WHEN categoria_id IS NULL THEN 'categoria_id_not_null' END,
+          CASE WHEN tipo_dato IS NULL THEN 'tipo_dato_not_null' END,
+          CASE WHEN unidad IS NULL THEN 'unidad_not_null' END]) AS t(r) WHERE r IS NOT NULL
+"""
+
+VERIFY_WAREHOUSE_SQL = """
+SELECT 'tablas_faltantes' AS "check", CAST(0 AS BIGINT) AS found, CAST(0 AS BIGINT) AS expected, TRUE AS ok
+UNION ALL SELECT 'versiones', count(*), 4, count(*) = 4 FROM dim_versiones
+UNION ALL SELECT 'departamentos', count(*), 17, count(*) = 17 FROM dim_departamentos
+UNION ALL SELECT 'nk_codigos', count(*), 7, count(*) = 7 FROM ref_nk_codigos
+UNION ALL SELECT 'version_activa', count(*) FILTER (WHERE activa), 1, count(*) FILTER (WHERE activa) = 1 FROM dim_versiones
+"""
+
+
 def check_stored_constraints(spark: SparkSession, folder: str) -> DataFrame:
     """Stored rows that break a NOT NULL or CHECK rule of their table."""
     from gasledger.tables import NOT_NULL, table_exists
