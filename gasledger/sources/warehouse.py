@@ -164,8 +164,11 @@ class Warehouse:
                 ext = self.spark.read.schema(schema).parquet(e["path"]).select(*cols)
                 if e.get("exclude"):
                     ext = ext.filter(~F.col(part).cast("string").isin(e["exclude"]))
-                for v, b in e.get("exclude_buckets", []):
-                    ext = ext.filter(~((F.col(part).cast("string") == v) & (bucket_of(name) == b)))
+                pairs = e.get("exclude_buckets", [])
+                if pairs:
+                    # One predicate for all replaced (partition, bucket) pairs.
+                    key = F.concat_ws("/", F.col(part).cast("string"), bucket_of(name).cast("string"))
+                    ext = ext.filter(~key.isin([f"{v}/{b}" for v, b in pairs]))
                 if buckets is not None and bucketed:
                     ext = ext.filter(bucket_of(name).isin(list(buckets)))
                 parts.append(ext)
