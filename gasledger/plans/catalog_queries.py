@@ -17,7 +17,15 @@ from gasledger.tables import read_table
 
 
 def decoded_files(spark: SparkSession, folder: str) -> DataFrame:
-    return cf.read_compressed_json(read_table(spark, folder, "raw_catalogo_etf"))
+    """Decoded catalog documents, one row per file, kept once per session.
+
+    Several branches of a catalog query (the duplicate check joins rows back to
+    their per-key minimum) read the same documents; keeping this small frame
+    runs the Python decompression once instead of once per branch.
+    """
+    from pyspark import StorageLevel
+
+    return cf.read_compressed_json(read_table(spark, folder, "raw_catalogo_etf")).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def catalog_rows(spark: SparkSession, folder: str) -> DataFrame:
