@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from gasledger.llm.components import connected_components
 from gasledger.llm.storage import materialize
-from gasledger.llm.words import LOWER, Words, find_words, mix, powers, runs, slices, text_bytes
+from gasledger.llm.words import LOWER, Words, find_words, mix, runs, sequence_hashes, slices, text_bytes
 
 SIGNATURE = (
     "id bigint, n_shingles bigint, same_a bigint, same_b bigint, left array<bigint>, right array<bigint>, "
@@ -79,12 +79,7 @@ def _signatures(bands: int, rows: int, width: int):
                 )
                 for at in (7, 23)
             ]
-            places = np.arange(len(words.hashes)) - np.repeat(words.first[:-1], words.counts)
-            same = [
-                np.bincount(words.text, minlength=batch.num_rows).astype(np.uint64)
-                + _sums(mix(words.hashes + powers(base, int(places.max(initial=0)) + 1)[places]), words.first)
-                for base in (0xD1342543DE82EF95, 0xAF251AF3B0F025B5)
-            ]
+            same = [sequence_hashes(words.hashes, words.first, b) for b in (0xD1342543DE82EF95, 0xAF251AF3B0F025B5)]
             lists = [_lists(keys[:, :bands]), _lists(keys[:, bands:])]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(size.astype(np.int64)), *map(_longs, same), *lists, *map(_longs, bits)],
@@ -94,12 +89,6 @@ def _signatures(bands: int, rows: int, width: int):
     return run
 
 
-def _sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
-    total = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values, out=total[1:])
-    return total[first[1:]] - total[first[:-1]]
-
-
 def _longs(values: np.ndarray) -> pa.Array:
     return pa.array(np.ascontiguousarray(values).view(np.int64))
 

@@ -123,3 +123,24 @@ def runs(hashes: np.ndarray, first: np.ndarray, n: int) -> tuple[np.ndarray, np.
 def per_text(flags: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
     """How many of the flagged items each of ``n`` texts holds."""
     return np.bincount(text[flags], minlength=n).astype(np.int64)
+
+
+def find_lines(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every line, split at line feeds and at the ends of texts; empty last lines may be missing."""
+    feeds = np.flatnonzero(raw == 10)
+    starts = np.union1d(offsets[:-1], feeds + 1)
+    starts = starts[starts < len(raw)]
+    stops = np.append(np.union1d(offsets[1:], feeds), len(raw))
+    ends = stops[np.searchsorted(stops, starts)]
+    touching = (ends == starts) & (raw[starts] != 10)  # the text before ends where this one begins
+    ends[touching] = stops[np.searchsorted(stops, starts[touching], "right")]
+    return starts, ends
+
+
+def sequence_hashes(hashes: np.ndarray, first: np.ndarray, base: int) -> np.ndarray:
+    """One hash for each run of words ``first[i]`` to ``first[i + 1]``, which depends on their order."""
+    counts = np.diff(first)
+    places = np.arange(len(hashes)) - np.repeat(first[:-1], counts)
+    total = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(mix(hashes + powers(base, int(places.max(initial=0)) + 1)[places]), out=total[1:])
+    return counts.astype(np.uint64) + total[first[1:]] - total[first[:-1]]
