@@ -22,8 +22,9 @@ from gasledger.llm.words import LOWER, Words, find_words, mix, runs, sequence_ha
 
 SIGNATURE = (
     "id bigint, n_shingles bigint, same_a bigint, same_b bigint, left array<bigint>, right array<bigint>, "
-    "bits_a bigint, bits_b bigint"
+    "sketch array<bigint>"
 )
+SKETCH = 16  # 64-bit words
 
 
 def shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, Words]:
@@ -72,18 +73,19 @@ def _signatures(bands: int, rows: int, width: int):
             keys = np.zeros((batch.num_rows, 2 * bands), np.uint64)
             for k in range(rows):
                 keys = mix(keys * np.uint64(31) + least[:, k :: rows])
-            spread = mix(least)
-            bits = [
-                (((spread >> np.uint64(at)) & np.uint64(1))[:, :64] << np.arange(min(n, 64), dtype=np.uint64)).sum(
-                    1, dtype=np.uint64
-                )
-                for at in (7, 23)
-            ]
+            # The sketch tells how many shingles two sets do not share: a bit is the parity of those that fall on it.
+            # Shingles of a text are in order of hash, so those of one word of the sketch are neighbours.
+            word = owner * SKETCH + (hashes >> np.uint64(60)).astype(np.int64)
+            heads = np.flatnonzero(np.diff(word, prepend=-1))
+            sketch = np.zeros(batch.num_rows * SKETCH, np.uint64)
+            if len(heads):
+                bits = np.uint64(1) << (hashes >> np.uint64(54) & np.uint64(63))
+                sketch[word[heads]] = np.bitwise_xor.reduceat(bits, heads)
             same = [sequence_hashes(words.hashes, words.first, b) for b in (0xD1342543DE82EF95, 0xAF251AF3B0F025B5)]
-            lists = [_lists(keys[:, :bands]), _lists(keys[:, bands:])]
+            lists = [_lists(keys[:, :bands]), _lists(keys[:, bands:]), _lists(sketch.reshape(-1, SKETCH))]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(size.astype(np.int64)), *map(_longs, same), *lists, *map(_longs, bits)],
-                names=["id", "n_shingles", "same_a", "same_b", "left", "right", "bits_a", "bits_b"],
+                [batch.column("id"), pa.array(size.astype(np.int64)), *map(_longs, same), *lists],
+                names=["id", "n_shingles", "same_a", "same_b", "left", "right", "sketch"],
             )
 
     return run
@@ -157,7 +159,7 @@ def near_duplicates(
     links = materialize(_confirm(stars, sets, similarity), "star_links")
     found = materialize(connected_components(links), "star_components")
 
-    rest = _apart(members, nodes, found, similarity, 2 * bands * rows)
+    rest = _apart(members, nodes, found, similarity)
     links = links.unionByName(_confirm(rest, sets, similarity))
     reached = materialize(connected_components(links), "components")
     placed = signed.join(copies, ["same_a", "same_b"], "left").join(reached, "node", "left")
@@ -165,24 +167,22 @@ def near_duplicates(
     return placed.select("id", "n_shingles", component.alias("component_id"), (F.coalesce("id", F.lit(0)) == F.coalesce(component, F.lit(0))).alias("kept"))
 
 
-def _apart(members: DataFrame, nodes: DataFrame, found: DataFrame, similarity: float, minima: int) -> DataFrame:
+def _apart(members: DataFrame, nodes: DataFrame, found: DataFrame, similarity: float) -> DataFrame:
     """Pairs that share a key but not yet a component.
 
-    Two bits of each minimum estimate the similarity inside the join; a pair is passed
-    over only if it differs in so many bits that the estimate lies four standard
-    deviations below ``similarity``.
+    Sketches estimate inside the join how many shingles the two sets do not share. A pair is
+    passed over only if that lies four standard deviations above what ``similarity`` allows.
     """
-    n = min(minima, 64)
-    away = 1 - similarity
-    most = n * away + 4 * (n * (1.5 * away - away * away)) ** 0.5
     placed = members.join(found, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     mixed = materialize(mixed.where("low < high").select("key"), "mixed_keys")
-    open_rows = materialize(
-        placed.join(mixed, "key").join(nodes.select("node", "n_shingles", "bits_a", "bits_b"), "node"), "open_members"
-    )
+    sketch = [F.col("sketch")[k].alias(f"s{k}") for k in range(SKETCH)]
+    open_rows = materialize(placed.join(mixed, "key").join(nodes.select("node", "n_shingles", *sketch), "node"), "open_members")
     a, b = open_rows.alias("a"), open_rows.alias("b")
-    differing = sum((F.bit_count(F.col(f"a.{c}").bitwiseXOR(F.col(f"b.{c}"))) for c in ("bits_a", "bits_b")), F.lit(0))
+    bits = 64 * SKETCH
+    differing = sum((F.bit_count(F.col(f"a.s{k}").bitwiseXOR(F.col(f"b.s{k}"))) for k in range(SKETCH)), F.lit(0))
+    allowed = (F.col("a.n_shingles") + F.col("b.n_shingles")) * ((1 - similarity) / (1 + similarity))
+    most = bits / 2 * (1 - F.exp(-2 * allowed / bits)) + 2 * F.sqrt(bits * (1 - F.exp(-4 * allowed / bits)))
     close = (
         (F.col("a.key") == F.col("b.key"))
         & (F.col("a.node") > F.col("b.node"))
