@@ -182,7 +182,9 @@ def _apart(members: DataFrame, nodes: DataFrame, found: DataFrame, similarity: f
     bits = 64 * SKETCH
     differing = sum((F.bit_count(F.col(f"a.s{k}").bitwiseXOR(F.col(f"b.s{k}"))) for k in range(SKETCH)), F.lit(0))
     allowed = (F.col("a.n_shingles") + F.col("b.n_shingles")) * ((1 - similarity) / (1 + similarity))
-    most = bits / 2 * (1 - F.exp(-2 * allowed / bits)) + 2 * F.sqrt(bits * (1 - F.exp(-4 * allowed / bits)))
+    fades = F.exp(-4 * allowed / bits)
+    spread = F.sqrt(F.greatest(F.lit(1.0), bits / 4 * (1 - fades) - allowed * fades))
+    most = bits / 2 * (1 - F.sqrt(fades)) + 4 * spread
     close = (
         (F.col("a.key") == F.col("b.key"))
         & (F.col("a.node") > F.col("b.node"))
