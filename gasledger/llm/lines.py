@@ -33,11 +33,11 @@ def deduplicate_lines(
     text = F.col(text_column).cast("string")
     names = [F.xxhash64(F.col(id_column), text).alias("d1"), F.hash(text).alias("d2")]
     rows = docs.select(F.col(id_column).alias("id"), *names, F.posexplode(F.split(text, "\n")).alias("pos", "raw"))
-    rows = rows.select("id", "d1", "d2", "pos", F.trim(F.regexp_replace("raw", r"^\s+|\s+$", "")).alias("line")).where("line <> ''")
+    rows = rows.select("id", "d1", "d2", "pos", F.trim("raw", F.lit(" \t\r\x0b\x0c")).alias("line")).where("line <> ''")
     hashes = [F.xxhash64("line").alias("h1"), F.hash("line").alias("h2")]
     place = F.struct("id", "d1", "pos")
 
-    lines = rows.select("id", "d1", "d2", "pos", *hashes, *_halves(F.split("line", " "), least_words))
+    lines = rows.select("id", "d1", "d2", "pos", *hashes, _halves("line", least_words).alias("halves"))
     lines = materialize(lines, "lines")
     first = lines.groupBy(*LINE).agg(F.min(place).alias("first"), F.first("halves").alias("halves"))
     first = materialize(first, "distinct_lines")
@@ -58,7 +58,8 @@ def deduplicate_lines(
 
     named = docs.withColumns({"_d1": names[0], "_d2": names[1]})
     joined = named.join(gone, (F.col("_d1") == F.col("d1")) & (F.col("_d2") == F.col("d2")), "left")
-    parts = F.split(text, "\n")
+    joined = joined.withColumn("_parts", F.split(text, "\n"))
+    parts = F.col("_parts")
     # Stretches of kept lines between removed ones; each stretch is one slice of the text's lines.
     stops = F.concat(F.array(F.lit(-1)), "gone", F.array(F.size(parts)))
     kept = F.flatten(
@@ -74,22 +75,19 @@ def deduplicate_lines(
     )
 
 
-def _halves(words: Column, least_words: int) -> list[Column]:
+def _halves(line: str, least_words: int) -> Column:
     """Hashes of a line's first and last words, just under half of them.
 
     Lengths are taken for the line and for one with a word less, so that lines whose
     numbers of words differ by one have a length in common.
     """
-    n = F.size(words)
-
-    def pair(length: Column) -> list[Column]:
-        return [
-            F.xxhash64(F.lit(0), F.slice(words, F.lit(1), length)),
-            F.xxhash64(F.lit(1), F.slice(words, n - length + 1, length)),
-        ]
-
-    keys = F.array(*pair(F.floor((n - 1) / 2).cast("int")), *pair(F.floor((n - 2) / 2).cast("int")))
-    return [F.when(n >= least_words, F.array_distinct(keys)).otherwise(F.array().cast("array<bigint>")).alias("halves")]
+    n = F.octet_length(line) - F.octet_length(F.replace(F.col(line), F.lit(" "), F.lit(""))) + 1
+    keys = [
+        F.xxhash64(F.lit(side), length, F.call_function("substring_index", F.col(line), F.lit(" "), side * length))
+        for length in (F.floor((n - 1) / 2).cast("int"), F.floor((n - 2) / 2).cast("int"))
+        for side in (1, -1)
+    ]
+    return F.when(n >= least_words, F.array_distinct(F.array(*keys))).otherwise(F.array().cast("array<bigint>"))
 
 
 def _near_earlier(texts: DataFrame) -> DataFrame:
