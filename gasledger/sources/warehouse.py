@@ -215,7 +215,8 @@ class Warehouse:
             rel = "/".join(folders)
             target = f"{self._dir(name)}/{rel}"
             fs.mkdirs(self._Path(target))
-            fs.rename(leaf, self._Path(f"{target}/{gen}"))
+            if not fs.rename(leaf, self._Path(f"{target}/{gen}")):
+                raise OSError(f"could not move {leaf} to {target}/{gen}")
             entry = {"path": f"{rel}/{gen}", "partition": folders[0].split("=", 1)[1]}
             if len(levels) == 2:
                 entry["bucket"] = int(folders[1].split("=", 1)[1])

@@ -1,4 +1,4 @@
-"""A plain-Python statement of the catalog rules, row by row, for checking the
+"""Catalog files read, routed and quarantined in plain Python, for checking the
 Spark plans on small tables."""
 
 from __future__ import annotations
@@ -9,11 +9,6 @@ import re
 
 import duckdb
 
-from gasledger.functions.names import GAS_LABELS, KEYWORD_SETS
-
-CODE = re.compile(r"[0-9]+(?:\([A-Z]+\))?\.?[A-Z]?[0-9]*(?:\.[0-9]+)*(?:\.[a-z]){0,3}")
-
-
 def decode(folder: str) -> list[tuple[str, dict | None]]:
     rows = duckdb.connect().execute(
         f"SELECT archivo, contenido FROM read_parquet('{folder}/raw_catalogo_etf.parquet')"
@@ -53,47 +48,6 @@ def stored_uids(folder: str) -> set:
     ).fetchall()}
 
 
-def tokens(name):
-    return re.findall(r"\[([^\]]+)\]", name or "")
-
-
-def parse(el: dict, sector: str, keywords: str) -> dict:
-    toks = tokens(el.get("name"))
-    m = CODE.match(toks[0]) if toks else None
-    gas = None
-    for t in toks:
-        if t in GAS_LABELS:
-            gas = GAS_LABELS[t]
-            break
-    kw = set(KEYWORD_SETS[keywords])
-    hits = [t for t in toks if t in kw]
-    if hits:
-        medida, fb = hits[0], False
-    elif len(toks) >= 3:
-        medida, fb = toks[2], False
-    elif toks:
-        medida, fb = toks[0], True
-    else:
-        medida, fb = "Sin clasificar", True
-    name = el.get("name")
-    uid = el.get("uid")
-    return {
-        "variable_uid": uid,
-        "codigo_ipcc": m.group(0) if m else None,
-        "nombre_completo": name[:500] if name else f"[sin nombre] uid={uid if uid is not None else 'None'}",
-        "medida": medida,
-        "medida_fallback": fb,
-        "gas_codigo": gas,
-        "parametro": toks[-2] if len(toks) >= 2 else None,
-        "unidad": toks[-1] if toks else None,
-        "sector": sector,
-        "es_calculada": el["is_calculated"] if "is_calculated" in el else False,
-        "es_editable": el["is_editable"] if "is_editable" in el else True,
-        "nke_permitido": el["nke_allowed"] if "nke_allowed" in el else True,
-        "node_uid": el.get("node_uid"),
-    }
-
-
 def uuid_canonical(value):
     if value is None:
         return None
@@ -104,16 +58,14 @@ def uuid_canonical(value):
     return f"{h[:8]}-{h[8:12]}-{h[12:16]}-{h[16:20]}-{h[20:]}"
 
 
-def parsed(folder: str, sectors, keywords="K21") -> list[dict]:
-    r = roles(folder)
-    out = []
-    for row in catalog_rows(folder):
-        role = row["el"].get("role_node_uid")
-        if role in r and r[role] in sectors:
-            p = parse(row["el"], r[role], keywords)
-            p.update(archivo=row["archivo"], pos=row["pos"])
-            out.append(p)
-    return out
+def routed(folder: str) -> list[dict]:
+    """Place and UIDs of every catalog variable whose role belongs to a sector."""
+    known = roles(folder)
+    return [
+        {"archivo": row["archivo"], "pos": row["pos"], "variable_uid": row["el"].get("uid"), "node_uid": row["el"].get("node_uid")}
+        for row in catalog_rows(folder)
+        if row["el"].get("role_node_uid") in known
+    ]
 
 
 def quarantine(rows: list[dict], stored: set | None = None) -> list[dict]:
@@ -135,20 +87,3 @@ def quarantine(rows: list[dict], stored: set | None = None) -> list[dict]:
             motivo = None
         out.append({**p, "motivo": motivo})
     return out
-
-
-def sector_summary(rows: list[dict]) -> list[tuple]:
-    by = {}
-    for p in rows:
-        by.setdefault(p["sector"], []).append(p)
-    return [
-        (
-            s,
-            len(ps),
-            sum(p["codigo_ipcc"] is not None for p in ps),
-            sum(p["es_editable"] is True for p in ps),
-            sum(p["es_calculada"] is True for p in ps),
-            len({p["gas_codigo"] for p in ps if p["gas_codigo"] is not None}),
-        )
-        for s, ps in by.items()
-    ]

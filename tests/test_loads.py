@@ -138,7 +138,7 @@ def test_export_extract_round_trip(spark, sf001):
     import brute_catalog as brute
 
     got = canonical(spark_rows(export_extract_csv(spark, sf001).select("archivo", "pos", "uid", "motivo")))
-    rows = brute.quarantine(brute.parsed(sf001, ("agriculture", "lulucf", "energy", "ippu", "waste")))
+    rows = brute.quarantine(brute.routed(sf001))
     by_pos = {(r["archivo"], r["pos"]): r for r in brute.catalog_rows(sf001)}
     want = canonical(
         [(p["archivo"], str(p["pos"]), by_pos[(p["archivo"], p["pos"])]["el"].get("uid") or None, p["motivo"])
