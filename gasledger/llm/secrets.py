@@ -119,9 +119,11 @@ def train_forest(
     """A random forest from labelled findings (text, path, label).
 
     Each text holds a finding with its surroundings; ``label`` is 1 for a secret and 0 for
-    a false positive. At most ``most_rows`` rows are used, those with the smallest hashes.
+    a false positive. About ``most_rows`` rows are used, drawn by a hash of the text.
     """
-    sample = findings.where("label is not null").orderBy(F.xxhash64("text", F.lit(seed)), "text").limit(most_rows)
+    findings = findings.where("label is not null")
+    share = min(1.0, most_rows / max(1, findings.count()))
+    sample = findings.where(F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1_000_000)) < round(1_000_000 * share))
     found = find_candidates(sample, dictionary, "label", "text", path_column)
     rows = found.select(F.col("id").cast("double").alias("label"), array_to_vector("features").alias("features"))
     forest = RandomForestClassifier(numTrees=trees, maxDepth=8, seed=seed, featuresCol="features", labelCol="label")
