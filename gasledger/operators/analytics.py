@@ -126,7 +126,7 @@ def category_ancestors(categories: DataFrame) -> DataFrame:
             .join(known, F.col("_up") == F.col("_code"))
             .select("codigo_ipcc", F.col("_up").alias("ancestro"), (F.col("profundidad") + 1).alias("profundidad"))
         )
-        frontier = frontier.cache()
+        frontier = frontier.checkpoint()
         result = result.unionByName(frontier)
         depth += 1
     return result.groupBy("codigo_ipcc", "ancestro").agg(F.min("profundidad").cast("int").alias("profundidad"))

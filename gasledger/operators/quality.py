@@ -6,6 +6,8 @@ explain rows in one pass; nothing is collected to the driver.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -154,28 +156,32 @@ def reconcile_load(stored_in_sectors: DataFrame, valid: DataFrame) -> DataFrame:
     )
 
 
-def check_unique(rows: DataFrame, stored: DataFrame | None, key: str = "variable_uid", order=SOURCE_ORDER) -> DataFrame:
-    """Rows whose non-NULL key is stored ('stored') or repeats an earlier row ('batch').
+def check_unique(
+    rows: DataFrame, stored: DataFrame | None, key: str | Sequence[str] = "variable_uid", order=SOURCE_ORDER
+) -> DataFrame:
+    """Rows whose key is stored ('stored') or repeats an earlier row ('batch').
 
-    The earliest row of a key in source order passes; NULL keys always pass.
+    ``key`` names one column or several. The earliest row of a key in source order
+    passes; a key with a NULL in it always passes.
     """
-    checked = mark_later_occurrences(rows, [key], list(order), "_later")
+    key = [key] if isinstance(key, str) else list(key)
+    checked = mark_later_occurrences(rows, key, list(order), "_later")
     if stored is not None:
-        keys = stored.select(F.col(key).alias("_stored_key")).where(F.col("_stored_key").isNotNull()).distinct()
-        checked = checked.join(keys, checked[key] == keys["_stored_key"], "left").withColumn(
-            "_in_store", F.col("_stored_key").isNotNull()
+        keys = stored.select(*key).dropna().distinct().withColumn("_stored_key", F.lit(True))
+        checked = checked.join(keys, key, "left").select(
+            *[checked[c] for c in checked.columns], F.col("_stored_key").isNotNull().alias("_in_store")
         )
     else:
         checked = checked.withColumn("_in_store", F.lit(False))
     donde = (
-        F.when(F.col(key).isNull(), F.lit(None))
+        F.when(F.greatest(F.lit(False), *[F.col(k).isNull() for k in key]), F.lit(None))
         .when(F.col("_in_store"), F.lit("stored"))
         .when(F.col("_later"), F.lit("batch"))
     )
     return (
         checked.withColumn("donde", donde.cast("string"))
         .filter(F.col("donde").isNotNull())
-        .drop("_later", "_in_store", "_stored_key")
+        .drop("_later", "_in_store")
     )
 
 
@@ -205,7 +211,12 @@ def table_rules(name: str, skip: tuple[str, ...] = ()):
 
 
 def stored_constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows of stored tables that break a NOT NULL or CHECK rule: table, id, rule."""
+    """Rows of stored tables that break a NOT NULL, CHECK or UNIQUE rule: table, id, rule.
+
+    Of rows that share a unique key, all but those with the smallest id break the rule.
+    """
+    from gasledger.tables import UNIQUE
+
     parts = []
     for name, df in tables.items():
         rules = table_rules(name)
@@ -216,12 +227,21 @@ def stored_constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
             check_row_constraints(df.withColumn("_id", F.col(id_col).cast("bigint")), rules, keys=("_id",))
             .select(F.lit(name).alias("tabla"), F.col("_id").alias("id"), "regla")
         )
+        for key in UNIQUE.get(name, []):
+            repeated = repeated_keys(df, key, id_col).select(F.col(id_col).cast("bigint").alias("id"))
+            parts.append(repeated.select(F.lit(name).alias("tabla"), "id", F.lit("_".join([*key, "unique"])).alias("regla")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
+def repeated_keys(rows: DataFrame, key: Sequence[str], id_column: str) -> DataFrame:
+    """Rows whose key, free of NULLs, a row with a smaller id has too."""
+    firsts = rows.groupBy(*key).agg(F.min(id_column).alias("_first"), F.max(id_column).alias("_last"))
+    return rows.join(firsts.where("_first < _last"), list(key)).where(F.col(id_column) > F.col("_first")).select(*rows.columns)
+
+
 def first_broken_rule(rules) -> "F.Column":
     """Name of the first rule whose violation holds, NULL when none does."""
     expr = None

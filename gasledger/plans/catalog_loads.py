@@ -14,7 +14,6 @@ import time
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +21,7 @@ from gasledger.operators import catalog as cat
 from gasledger.operators import quality as q
 from gasledger.operators.keys import number_in_order
 from gasledger.plans.audit import append_audit_log, outcome
+from gasledger.session import write_through
 from gasledger.sources import catalog_files as cf
 from gasledger.sources.warehouse import Warehouse, export_csv
 from gasledger.tables import METADATA_VER, SCHEMAS, dependants
@@ -67,7 +67,7 @@ class CatalogLoadReport:
 
 def _prepare(spark: SparkSession, raw_files: DataFrame, roles: DataFrame, sectors, keywords, stored, order=q.SOURCE_ORDER):
     """Decode, route, parse and quarantine the catalog files of one load."""
-    decoded = cf.read_compressed_json(raw_files).persist(StorageLevel.MEMORY_AND_DISK)
+    decoded = write_through(cf.read_compressed_json(raw_files), "decoded")
     rows = cf.explode_catalog(decoded)
     extra = [c for c in order if c not in ("archivo", "pos")]
     if extra:
@@ -163,8 +163,10 @@ def load_catalog_full(
     wh.reload_table("dim_variables_etf", numbered, cascade=cascade)
     stored = wh.read("dim_variables_etf")
     per_sector = {r["sector"]: r["total"] for r in q.sector_summary(stored).select("sector", "total").collect()}
+    reconcile = q.reconcile_load(stored.filter(F.col("sector").isin(list(sectors))), q.valid_rows(flagged))
     detalle = {
         "metadata_ver": METADATA_VER,
+        "conciliacion": reconcile.first().asDict(),
         "total_insertadas": int(sum(per_sector.values())),
         **{s: int(per_sector.get(s, 0)) for s in sectors},
         "con_codigo_ipcc": int(m["coded"]),
@@ -179,13 +181,12 @@ def load_catalog_full(
         f"{m['loaded']} variables loaded, {m['quarantined']} quarantined, {m['rejected']} rejected",
         detalle, run_at, duracion_ms=int((time.monotonic() - started) * 1000),
     )
-    valid = q.valid_rows(flagged)
     report = CatalogLoadReport(
         loaded=stored,
         decisions=decisions.select("archivo", "pos", "variable_uid", "nombre_completo", "cargada", "error"),
         failed_files=decoded.filter(~F.col("ok")).select("archivo", "error"),
         summary=q.sector_summary(stored),
-        reconcile=q.reconcile_load(stored.filter(F.col("sector").isin(list(sectors))), valid),
+        reconcile=reconcile,
         audit=audit,
         extracts=extracts,
         metrics={**m, **detalle},

@@ -12,20 +12,19 @@ from pyspark.sql import functions as F
 from gasledger.operators import catalog as cat
 from gasledger.operators import quality as q
 from gasledger.operators.keys import number_in_order
+from gasledger.session import write_through
 from gasledger.sources import catalog_files as cf
 from gasledger.tables import read_table
 
 
 def decoded_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Decoded catalog documents, one row per file, kept once per session.
+    """Decoded catalog documents, one row per file, written once for the query.
 
     Several branches of a catalog query (the duplicate check joins rows back to
-    their per-key minimum) read the same documents; keeping this small frame
-    runs the Python decompression once instead of once per branch.
+    their per-key minimum) read the same documents, so decompression runs once
+    instead of once per branch.
     """
-    from pyspark import StorageLevel
-
-    return cf.read_compressed_json(read_table(spark, folder, "raw_catalogo_etf")).persist(StorageLevel.MEMORY_AND_DISK)
+    return write_through(cf.read_compressed_json(read_table(spark, folder, "raw_catalogo_etf")), "decoded")
 
 
 def catalog_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,7 +161,7 @@ def split_quarantine(spark: SparkSession, folder: str, with_stored: bool = True)
     from gasledger.sources.warehouse import export_csv
 
     stored = read_table(spark, folder, "dim_variables_etf") if with_stored else None
-    result = q.split_quarantine(parsed_rows(spark, folder), stored).persist()
+    result = write_through(q.split_quarantine(parsed_rows(spark, folder), stored), "quarantine")
     export_csv(result.filter(F.col("motivo").isNotNull()), f"{new_work_dir(spark, 'extracts')}/cuarentena")
     return result
 

@@ -11,7 +11,6 @@ import datetime as dt
 import time
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +20,7 @@ from gasledger.operators import facts as fx
 from gasledger.operators.keys import number_in_order
 from gasledger.plans.audit import append_audit_log, outcome
 from gasledger.plans.workspace import warehouse_from
+from gasledger.session import write_through
 from gasledger.sources import reports as rp
 from gasledger.sources.warehouse import Warehouse, export_csv
 from gasledger.tables import BUCKETS, EXPECTED_SEED_ROWS, read_table, table_exists
@@ -67,7 +67,7 @@ def load_sector_values(spark: SparkSession, raw_reports: DataFrame, wh: Warehous
     started = time.monotonic()
     run_at = run_at or _now()
     # Documents are parsed once and feed both the staging and the flattening.
-    parsed = rp.parse_reports(raw_reports).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = write_through(rp.parse_reports(raw_reports), "reports")
     stage_reports(wh, raw_reports, parsed)
     name = _version_name(wh.read("dim_versiones"), version_id)
     elements = rp.report_elements(raw_reports, parsed)
@@ -75,7 +75,7 @@ def load_sector_values(spark: SparkSession, raw_reports: DataFrame, wh: Warehous
     # The incoming facts feed the upsert, the counts and the audit; keep them in
     # the shared checkpoint folder so a lost executor cannot change them midway.
     facts_in = facts_in.checkpoint(eager=True)
-    rejects = rejects.persist(StorageLevel.MEMORY_AND_DISK)
+    rejects = write_through(rejects, "rejects")
     upsert_values_into(wh, facts_in, version_id, run_at)
     n_rejects = rejects.count()
     export_csv(rejects, f"{wh.root}/extracts/{run_at:%Y%m%dT%H%M%S}-valores-{uuid.uuid4().hex[:8]}/rechazos")
@@ -92,9 +92,10 @@ def load_activity_facts(spark: SparkSession, raw: DataFrame, wh: Warehouse, vers
     """Normalize staged spreadsheets for one version and upsert its activity facts."""
     started = time.monotonic()
     run_at = run_at or _now()
-    facts_in, rejects = act.normalize_activity(raw, wh.read("dim_departamentos"), wh.read("dim_categorias_ipcc"), version_id)
+    resolved = write_through(act.resolve_rows(raw, wh.read("dim_departamentos"), wh.read("dim_categorias_ipcc")), "resolved")
+    facts_in, rejects = act.normalize_resolved(resolved, version_id)
     facts_in = facts_in.checkpoint(eager=True)
-    rejects = rejects.persist(StorageLevel.MEMORY_AND_DISK)
+    rejects = write_through(rejects, "rejects")
     stored = wh.read("fact_datos_actividad")
     start = wh.max_id("fact_datos_actividad")
     batch = str(uuid.uuid5(uuid.NAMESPACE_URL, f"activity/{version_id}/{run_at.isoformat()}"))

@@ -16,7 +16,7 @@ from gasledger.plans import catalog_loads as loads
 from gasledger.operators.keys import number_in_order
 from gasledger.plans.catalog_queries import catalog_rows, parsed_rows
 from gasledger.plans.workspace import warehouse_from
-from gasledger.session import new_work_dir
+from gasledger.session import new_work_dir, write_through
 from gasledger.sources.warehouse import export_csv, read_csv_extract
 from gasledger.tables import read_table
 
@@ -64,7 +64,7 @@ def load_with_rejects(spark: SparkSession, folder: str, sectors=cat.OTHER_SECTOR
         wh.replace("dim_variables_etf", spark.createDataFrame([], read_table(spark, folder, "dim_variables_etf").schema))
     stored = wh.read("dim_variables_etf")
     flagged = q.flag_quarantine(parsed_rows(spark, folder, sectors, "K25" if full_refresh else "K21"), stored)
-    decisions = loads.accept_rows(cat.normalize_uuids(q.valid_rows(flagged)), stored).persist()
+    decisions = write_through(loads.accept_rows(cat.normalize_uuids(q.valid_rows(flagged)), stored), "decisions")
     accepted = decisions.filter(F.col("cargada"))
     start = wh.max_id("dim_variables_etf")
     wh.append(

@@ -11,6 +11,7 @@ from gasledger.operators import dimensions as dims
 from gasledger.operators import exchange as ex
 from gasledger.operators import quality as q
 from gasledger.operators import views
+from gasledger.session import write_through
 from gasledger.sources import reports as rp
 from gasledger.tables import METADATA_VER, read_table
 
@@ -32,6 +33,13 @@ def version_name(spark: SparkSession, folder: str, version_id: int) -> str | Non
     return row["nombre_version"] if row else None
 
 
+def version_id_of(spark: SparkSession, folder: str, name: str) -> int:
+    row = _t(spark, folder, "dim_versiones").filter(F.col("nombre_version") == name).orderBy("version_id").first()
+    if row is None:
+        raise ValueError(f"no report version is named {name!r}")
+    return int(row["version_id"])
+
+
 def register_views(spark: SparkSession, folder: str) -> list[str]:
     """Register the stored tables and the three reporting views as temp views."""
     from gasledger.tables import table_exists
@@ -225,6 +233,31 @@ SELECT 'fact_datos_actividad', dato_actividad_id, r FROM fact_datos_actividad,
           CASE WHEN categoria_id IS NULL THEN 'categoria_id_not_null' END,
           CASE WHEN tipo_dato IS NULL THEN 'tipo_dato_not_null' END,
           CASE WHEN unidad IS NULL THEN 'unidad_not_null' END]) AS t(r) WHERE r IS NOT NULL
+UNION ALL
+SELECT 'dim_versiones', b.version_id, 'nombre_version_unique' FROM dim_versiones b
+WHERE version_id > (SELECT min(version_id) FROM dim_versiones a WHERE a.nombre_version = b.nombre_version)
+UNION ALL
+SELECT 'dim_departamentos', b.departamento_id, 'codigo_dep_unique' FROM dim_departamentos b
+WHERE departamento_id > (SELECT min(departamento_id) FROM dim_departamentos a WHERE a.codigo_dep = b.codigo_dep)
+UNION ALL
+SELECT 'dim_departamentos', b.departamento_id, 'nombre_unique' FROM dim_departamentos b
+WHERE departamento_id > (SELECT min(departamento_id) FROM dim_departamentos a WHERE a.nombre = b.nombre)
+UNION ALL
+SELECT 'dim_categorias_ipcc', b.categoria_id, 'codigo_ipcc_unique' FROM dim_categorias_ipcc b
+WHERE categoria_id > (SELECT min(categoria_id) FROM dim_categorias_ipcc a WHERE a.codigo_ipcc = b.codigo_ipcc)
+UNION ALL
+SELECT 'dim_variables_etf', b.variable_etf_id, 'variable_uid_unique' FROM dim_variables_etf b
+WHERE variable_etf_id > (SELECT min(variable_etf_id) FROM dim_variables_etf a WHERE a.variable_uid = b.variable_uid)
+UNION ALL
+SELECT 'fact_valores_etf', b.valor_etf_id, 'version_id_variable_etf_id_anho_id_unique' FROM fact_valores_etf b
+WHERE valor_etf_id > (SELECT min(valor_etf_id) FROM fact_valores_etf a WHERE a.version_id = b.version_id
+  AND a.variable_etf_id = b.variable_etf_id AND a.anho_id = b.anho_id)
+UNION ALL
+SELECT 'fact_datos_actividad', b.dato_actividad_id, 'version_id_anho_id_departamento_id_categoria_id_tipo_dato_unique'
+FROM fact_datos_actividad b
+WHERE dato_actividad_id > (SELECT min(dato_actividad_id) FROM fact_datos_actividad a WHERE a.version_id = b.version_id
+  AND a.anho_id = b.anho_id AND a.departamento_id = b.departamento_id AND a.categoria_id = b.categoria_id
+  AND a.tipo_dato = b.tipo_dato)
 """
 
 VERIFY_WAREHOUSE_SQL = """
@@ -237,7 +270,7 @@ UNION ALL SELECT 'version_activa', count(*) FILTER (WHERE activa), 1, count(*) F
 
 
 def check_stored_constraints(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored rows that break a NOT NULL or CHECK rule of their table."""
+    """Stored rows that break a NOT NULL, CHECK or UNIQUE rule of their table."""
     from gasledger.tables import NOT_NULL, table_exists
 
     tables = {n: _t(spark, folder, n) for n in NOT_NULL if table_exists(spark, folder, n)}
@@ -263,7 +296,7 @@ def check_row_constraints(spark: SparkSession, folder: str) -> DataFrame:
 def flatten_sector_values(spark: SparkSession, folder: str, version_id: int | None = None) -> DataFrame:
     vid, name = active_version(spark, folder) if version_id is None else (version_id, version_name(spark, folder, version_id))
     # Parsed elements feed both the facts and the rejects; keep them once.
-    elements = rp.report_elements(_t(spark, folder, "raw_reportes_sector")).persist()
+    elements = write_through(rp.report_elements(_t(spark, folder, "raw_reportes_sector")), "elements")
     facts, rejects = ex.flatten_sector_values(elements, _t(spark, folder, "dim_variables_etf"), vid, name)
     _write_rejects(spark, rejects, "rechazos_valores")
     return facts
@@ -288,9 +321,9 @@ def merge_sector_reports(spark: SparkSession, folder: str, name: str | None = No
     from gasledger.sources.warehouse import export_csv
 
     raw = _t(spark, folder, "raw_reportes_sector")
-    vid, active_name = active_version(spark, folder)
-    name = name or active_name
-    merged = ex.merge_sector_reports(rp.report_elements(raw), rp.land_sector_reports(raw), name).persist()
+    vid, name = active_version(spark, folder) if name is None else (version_id_of(spark, folder, name), name)
+    merged = ex.merge_sector_reports(rp.report_elements(raw), rp.land_sector_reports(raw), name)
+    merged = write_through(merged, "merged")
     wh = warehouse_from(spark, folder, ["json_generados"])
     doc = ex.unified_document(merged, name, METADATA_VER).select(
         F.lit(vid).cast("int").alias("version_id"), F.lit("unified").alias("sector"), "anho_desde", "anho_hasta",
@@ -315,8 +348,8 @@ def normalize_activity(spark: SparkSession, folder: str, version_id: int | None
     # The resolved rows feed both the facts and the rejects; keep them once.
     resolved = act.resolve_rows(
         _t(spark, folder, "raw_datos_actividad"), _t(spark, folder, "dim_departamentos"), _t(spark, folder, "dim_categorias_ipcc")
-    ).persist()
-    facts, rejects = act.normalize_resolved(resolved, vid, keep_verdicts=True)
+    )
+    facts, rejects = act.normalize_resolved(write_through(resolved, "resolved"), vid)
     _write_rejects(spark, rejects, "rechazos_actividad")
     return facts
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps and adaptive execution, which
 # coalesces small shuffles, splits skewed join partitions at run time and turns
@@ -41,3 +41,14 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder below the shared folder."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def write_through(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet below the shared folder and read it back.
+
+    For rows that several steps of a job read: they are computed once, survive a lost
+    executor, and take no memory after the job.
+    """
+    path = f"{new_work_dir(df.sparkSession, 'staged')}/{label}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

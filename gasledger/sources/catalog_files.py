@@ -63,21 +63,18 @@ def _make_decoder():
 
     def decode_batches(batches):
         for batch in batches:
-            names = batch.column("archivo").to_pylist()
-            docs, errors = [], []
-            for data in batch.column("contenido").to_pylist():
-                doc, err = decode_one(data)
-                docs.append(doc)
-                errors.append(err)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(names, pa.string()),
-                    pa.array([e is None for e in errors], pa.bool_()),
-                    pa.array(docs, pa.string()),
-                    pa.array(errors, pa.string()),
-                ],
-                names=["archivo", "ok", "documento", "error"],
-            )
+            # One document at a time, so that only one is held in memory.
+            for name, data in zip(batch.column("archivo"), batch.column("contenido")):
+                doc, error = decode_one(data.as_py())
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array([name.as_py()], pa.string()),
+                        pa.array([error is None], pa.bool_()),
+                        pa.array([doc], pa.string()),
+                        pa.array([error], pa.string()),
+                    ],
+                    names=["archivo", "ok", "documento", "error"],
+                )
 
     return decode_batches
 
@@ -89,16 +86,11 @@ def read_compressed_json(raw_files: DataFrame) -> DataFrame:
     a JSON object are flagged, never skipped.
     """
     files = raw_files.select("archivo", "contenido")
-    # One file per task where possible: decompression is CPU-bound and files
-    # are independent. An explicit partition count is kept by adaptive execution.
-    spread = files.repartition(_parallelism(raw_files), "archivo")
+    # About one compressed file for each task: decompression is CPU-bound and files are independent.
+    spread = files.repartition(max(1, files.count()), "archivo")
     return spread.mapInArrow(_make_decoder(), DECODED_SCHEMA)
 
 
-def _parallelism(df: DataFrame) -> int:
-    return max(1, df.sparkSession.sparkContext.defaultParallelism)
-
-
 def _parsed_documents(decoded: DataFrame) -> DataFrame:
     meta = F.get(F.from_json("documento", DOCUMENT_SCHEMA).getField("Metadata"), 0)
     return decoded.filter(F.col("ok")).select("archivo", meta.alias("meta"))
@@ -110,13 +102,13 @@ def explode_catalog(decoded: DataFrame) -> DataFrame:
     ``claves`` lists the element's keys, sorted, which tells an absent flag
     from one that is present with a JSON null. Each document is parsed once
     (an outer explode, so no filter re-evaluates the parse); its elements are
-    then spread over all tasks and each is parsed once.
+    then spread over tasks by their size and each is parsed once.
     """
     elements = (
         _parsed_documents(decoded)
         .select("archivo", F.posexplode_outer(F.col("meta").getField("variable")).alias("pos", "elemento"))
         .filter(F.col("pos").isNotNull())
-        .repartition(_parallelism(decoded), "archivo", "pos")
+        .hint("rebalance", F.col("archivo"), F.col("pos"))
     )
     parsed = elements.select(
         "archivo",

@@ -7,7 +7,7 @@ decimal(38,18), so they never pass through a double.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 REPORT_SCHEMA = (
@@ -18,9 +18,21 @@ REPORT_SCHEMA = (
 )
 
 
-def is_json_object(text) -> F.Column:
-    """True when the text is a valid JSON object (json_object_keys is NULL otherwise)."""
-    return F.json_object_keys(text).isNotNull()
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _read_whole(text: str, schema: str) -> tuple[Column, Column]:
+    """(document, whether the whole text is one JSON object).
+
+    Spark's reader stops after the first value. The text is therefore read as the first of
+    two array elements; the second, a hash of the text, is only reached when the text is
+    exactly one value.
+    """
+    mark = F.xxhash64(text).cast("string")
+    pair = F.concat(F.lit("["), F.col(text), F.lit(',{"_mark":"'), mark, F.lit('"}]'))
+    both = F.from_json(pair, f"array<struct<{schema}, _mark: string>>", STRICT_JSON)
+    whole = (F.size(both) == 2) & (F.get(both, F.lit(1))["_mark"] == mark) & F.col(text).rlike(r"^\s*\{")
+    return F.get(both, F.lit(0)), F.coalesce(whole, F.lit(False))
 
 
 def parse_reports(raw_reports: DataFrame) -> DataFrame:
@@ -33,14 +45,9 @@ def parse_reports(raw_reports: DataFrame) -> DataFrame:
 
 
 def _parsed(raw_reports: DataFrame) -> DataFrame:
-    # One delivery is parsed by one task; spreading deliveries over all tasks
-    # keeps a few large reports from sharing one. An explicit partition count
-    # is kept by adaptive execution.
-    parallelism = max(1, raw_reports.sparkSession.sparkContext.defaultParallelism)
-    spread = raw_reports.repartition(parallelism, "entrega_id")
-    return spread.filter(is_json_object(F.col("contenido"))).withColumn(
-        "_doc", F.from_json("contenido", REPORT_SCHEMA)
-    )
+    # Documents are parsed where the file is read, so their text is never shuffled.
+    doc, whole = _read_whole("contenido", REPORT_SCHEMA)
+    return raw_reports.withColumns({"_doc": doc, "_whole": whole}).filter("_whole").drop("_whole")
 
 
 def land_sector_reports(raw_reports: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
@@ -62,7 +69,7 @@ def land_sector_reports(raw_reports: DataFrame, parsed: DataFrame | None = None)
 
 def unparseable_deliveries(raw_reports: DataFrame) -> DataFrame:
     """Deliveries whose content is not a JSON object; they land nowhere."""
-    return raw_reports.filter(~F.coalesce(is_json_object(F.col("contenido")), F.lit(False))).select(
+    return raw_reports.filter(~_read_whole("contenido", "_other: string")[1]).select(
         "entrega_id", "archivo_origen", "sector", "recibido_en"
     )
 

@@ -168,6 +168,16 @@ CHECKS: dict[str, list[tuple[str, object]]] = {
     "log_pipeline": [("resultado", ("ok", "warning", "error"))],
 }
 
+# Keys that no two rows of a table may share; a key with a NULL in it is never shared.
+UNIQUE: dict[str, list[tuple[str, ...]]] = {
+    "dim_versiones": [("nombre_version",)],
+    "dim_departamentos": [("codigo_dep",), ("nombre",)],
+    "dim_categorias_ipcc": [("codigo_ipcc",)],
+    "dim_variables_etf": [("variable_uid",)],
+    "fact_valores_etf": [("version_id", "variable_etf_id", "anho_id")],
+    "fact_datos_actividad": [("version_id", "anho_id", "departamento_id", "categoria_id", "tipo_dato")],
+}
+
 # Surrogate id column of each table whose ids the warehouse hands out.
 SURROGATE_IDS: dict[str, str] = {
     "dim_variables_etf": "variable_etf_id",
