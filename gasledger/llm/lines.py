@@ -39,22 +39,23 @@ def deduplicate_lines(
 
     lines = rows.select("id", "d1", "d2", "pos", *hashes, _halves("line", least_words).alias("halves"))
     lines = materialize(lines, "lines")
-    first = lines.groupBy(*LINE).agg(F.min(place).alias("first"), F.first("halves").alias("halves"))
+    first = lines.groupBy(*LINE).agg(F.min(place).alias("first"), F.first("halves").alias("halves"), F.count("*").alias("n"))
     first = materialize(first, "distinct_lines")
 
     halves = first.select(*LINE, F.explode("halves").alias("half"))
     shared = materialize(halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half"), "shared_halves")
     alike = halves.join(shared, "half").select(*LINE).distinct()
     alike = materialize(alike.join(first.select(*LINE, "first"), LINE), "open_lines")
-    texts = rows.select(*hashes, place.alias("first"), F.split("line", " ").alias("words")).join(alike, [*LINE, "first"])
-    texts = materialize(texts.dropDuplicates(LINE), "open_texts")
+    # Only the few open lines are split into words, after the join has found them.
+    texts = rows.select(*hashes, place.alias("first"), "line").join(alike, [*LINE, "first"]).dropDuplicates(LINE)
+    texts = materialize(texts.select(*LINE, "first", F.split("line", " ").alias("words")), "open_texts")
     near = _near_earlier(texts)
 
-    removed = first.select(*LINE, "first").join(near.withColumn("near", F.lit(True)), LINE, "left")
-    removed = materialize(removed, "verdicts")
-    judged = lines.join(removed, LINE).select("d1", "d2", "pos", (F.col("near").isNotNull() | (place != F.col("first"))).alias("gone"))
-    gone = judged.groupBy("d1", "d2").agg(F.sort_array(F.collect_set(F.when(F.col("gone"), F.col("pos")))).alias("gone"))
-    gone = materialize(gone.where(F.size("gone") > 0), "removed_lines")
+    suspects = first.select(*LINE, "first", "n").join(near.withColumn("near", F.lit(True)), LINE, "left")
+    suspects = materialize(suspects.where("near or n > 1").drop("n"), "suspects")
+    judged = lines.drop("halves").join(suspects, LINE).where(F.col("near").isNotNull() | (place != F.col("first")))
+    gone = judged.groupBy("d1", "d2").agg(F.sort_array(F.collect_set("pos")).alias("gone"))
+    gone = materialize(gone, "removed_lines")
 
     named = docs.withColumns({"_d1": names[0], "_d2": names[1]})
     joined = named.join(gone, (F.col("_d1") == F.col("d1")) & (F.col("_d2") == F.col("d2")), "left")
