@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gasledger.llm import pieces
 from gasledger.llm.components import connected_components
 from gasledger.llm.embeddings import near_duplicate_vectors
-from gasledger.llm.licenses import scan_licenses
+from gasledger.llm.licenses import license_texts, scan_licenses
 from gasledger.llm.lines import deduplicate_lines
 from gasledger.llm.minhash import near_duplicates
 from gasledger.llm.mixing import mix_sources, mixed_documents
@@ -140,6 +140,23 @@ def test_licences_from_notices_and_nearest_folder(spark):
     assert found["p/q/c.txt"] == ("Apache-2.0", "notice") and found["z/d.txt"] == found[None] == (None, None)
 
 
+def test_whole_licence_texts_and_headers_decide(spark):
+    texts = dict(license_texts())
+    gnu = "/*\n * This program is free software; you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as published by\n"
+    gnu += " * the Free Software Foundation; either version {} of the License, or\n * (at your option) any later version.\n */\nint main;\n"
+    rows = [
+        ("b/LICENSE", "Copyright (c) 2020, Some Body\nAll rights reserved.\n\n" + texts["BSD-3-Clause"]), ("b/x.c", "int x;"),
+        ("m/COPYING", "Copyright 2021 Some Body\n\n" + texts["MIT"].split("\n", 2)[2]), ("two.c", gnu.format(2)), ("three.c", gnu.format(3)),
+        ("g/LICENSE", texts["GPL-3.0"]), ("l/LICENSE", texts["LGPL-3.0"]), ("own.py", "# Copyright 2020 Some Body\n# All rights reserved.\nx = 1"),
+        ("prose.py", "# Copyright 2020 Some Body\n# " + "the use of this and of the other is in the hands of the reader " * 30),
+    ]
+    found = {r["path"]: r["license"] for r in scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert found == {
+        "b/LICENSE": "BSD-3-Clause", "b/x.c": "BSD-3-Clause", "m/COPYING": "MIT", "two.c": "GPL-2.0", "three.c": "GPL-3.0",
+        "g/LICENSE": "GPL-3.0", "l/LICENSE": "LGPL-3.0", "own.py": "proprietary", "prose.py": None,
+    }
+
+
 def test_pieces_decode_losslessly_and_match_the_library_without_dropout(spark):
     from sentencepiece import SentencePieceProcessor
 
