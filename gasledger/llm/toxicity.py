@@ -8,6 +8,8 @@ character language model of the corpus. A logistic regression then scores the re
 
 from __future__ import annotations
 
+import functools
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -30,64 +32,95 @@ LOOKALIKES = {
 SUBSTITUTED, DIGIT_SUBSTITUTED, REPEATED = -2.5, -1.5, -1.0
 DROPPED, DIGIT_DROPPED = -1.5, -6.0
 PARTING, DIGIT_PARTING = 0.0, -3.0  # the sign stands for itself and parts two words
-LETTERS = 61
-LONGEST = 24
 PREFIXES = (5, 7, 9)
 DECORATION = re.compile(r"^(\W|_)\1{2,}|(\W|_)\2{2,}$")
 EDGES = ".,;:?!\"'()[]{}<>…«»„“”‘’/\\-_&%#*^~=`"
-TRIPLE = re.compile(r"(.)\1\1")
-CACHED = 200_000
+REPEAT = re.compile(r"(.)\1")
+CACHED, CACHED_LENGTH = 200_000, 100
+BITS, MOST_CELLS = 21, 1 << 22
 
 
+@functools.lru_cache(maxsize=1)
 def letter_codes() -> np.ndarray:
-    """A number below LETTERS for every code point; 0 for all that is not a letter."""
-    codes = np.zeros(0x110000, np.uint8)
-    for point in range(0x3000):
-        char = chr(point).lower()
-        if len(char) == 1 and char.isalpha():
-            lower = ord(char)
-            codes[point] = lower - 96 if 97 <= lower <= 122 else lower - 0xDF + 27 if 0xDF <= lower <= 0xFF else 60
-    codes[0x3000:] = 60
+    """The code point of the small letter for every code point; 0 for all that is not a letter."""
+    codes = np.zeros(0x110000, np.int32)
+    for point in range(0x110000):
+        char = chr(point)
+        if char.isalpha() and len(lower := char.lower()) == 1:
+            codes[point] = ord(lower)
     return codes
 
 
 def _trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    codes, total = letter_codes(), np.zeros(LETTERS**3, np.int64)
+    codes = letter_codes()
     for batch in slices(batches, "text"):
         raw, offsets = text_bytes(batch.column("text"))
         spaced = np.insert(raw, offsets[1:-1], 32)
-        code = codes[np.frombuffer(spaced.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)].astype(np.int32)
-        code = np.concatenate([[0, 0], code, [0]]).astype(np.int32)
+        code = codes[np.frombuffer(spaced.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)]
+        present = np.zeros(0x110000, bool)
+        present[code] = present[0] = True
+        letters = np.flatnonzero(present)  # numbered anew, so that most batches need no sorting
+        code = np.concatenate([[0, 0], (np.cumsum(present) - 1)[code], [0]])
         before = np.where(code[1:-1] == 0, 0, code[:-2])
-        named = (before * LETTERS + code[1:-1]) * LETTERS + code[2:]
-        total += np.bincount(named[(code[1:-1] > 0) | (code[2:] > 0)], minlength=len(total))
-    seen = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["trigram", "n"])
+        n = len(letters)
+        named = ((before * n + code[1:-1]) * n + code[2:])[(code[1:-1] > 0) | (code[2:] > 0)]
+        if n**3 <= MOST_CELLS:
+            counts = np.bincount(named)
+            seen = np.flatnonzero(counts)
+            counts = counts[seen]
+        else:
+            seen, counts = np.unique(named, return_counts=True)
+        keys = (letters[seen // n**2] << 2 * BITS) | (letters[seen // n % n] << BITS) | letters[seen % n]
+        yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(counts, pa.int64())], names=["trigram", "n"])
 
 
-def language_model(docs: DataFrame, text_column: str = "text") -> np.ndarray:
-    """log P(letter | two letters before), counted over every text; words begin and end with 0.
+class Counts:
+    """How often each of many numbers occurs, in two sorted arrays."""
 
-    The table has one entry for each of 61 ** 3 trigrams, whatever the size of the corpus.
-    """
+    def __init__(self, keys: np.ndarray, counts: np.ndarray):
+        self.keys, at = np.unique(keys, return_inverse=True)
+        self.counts = np.bincount(at, counts, len(self.keys))
+
+    def __getitem__(self, key: int) -> float:
+        at = int(np.searchsorted(self.keys, key))
+        return float(self.counts[at]) if at < len(self.keys) and self.keys[at] == key else 0.0
+
+
+class LanguageModel:
+    """P(letter | two letters before) from the trigrams of a corpus, smoothed by shorter contexts."""
+
+    def __init__(self, trigrams: np.ndarray, counts: np.ndarray):
+        last, pair = (1 << BITS) - 1, (1 << 2 * BITS) - 1
+        self.three, self.three_before = Counts(trigrams, counts), Counts(trigrams >> BITS, counts)
+        self.two, self.two_before = Counts(trigrams & pair, counts), Counts(trigrams >> BITS & last, counts)
+        self.one, self.total = Counts(trigrams & last, counts), float(counts.sum())
+
+    def cost(self, trigram: int) -> float:
+        """The log-probability of the last letter of a trigram."""
+        before, letter = trigram >> BITS, trigram & (1 << BITS) - 1
+        single = (self.one[letter] + 1) / (self.total + len(self.one.keys) + 1)
+        double = (self.two[trigram & (1 << 2 * BITS) - 1] + 5 * single) / (self.two_before[before & (1 << BITS) - 1] + 5)
+        return math.log((self.three[trigram] + 5 * double) / (self.three_before[before] + 5))
+
+
+def language_model(docs: DataFrame, text_column: str = "text") -> LanguageModel:
+    """Counted over every text and every letter of any script; words begin and end with 0."""
     rows = docs.select(F.col(text_column).cast("string").alias("text"))
-    counted = rows.mapInArrow(_trigrams, "trigram bigint, n bigint").groupBy("trigram").agg(F.sum("n").alias("n")).collect()
-    three = np.zeros(LETTERS**3)
-    for row in counted:
-        three[row["trigram"]] = row["n"]
-    three = three.reshape(LETTERS, LETTERS, LETTERS)
-    two, one = three.sum(0), three.sum((0, 1))
-    single = (one + 1) / (one.sum() + LETTERS)
-    double = (two + 5 * single) / (two.sum(1, keepdims=True) + 5)
-    return np.log((three + 5 * double) / (three.sum(2, keepdims=True) + 5)).astype(np.float32)
+    counted = rows.mapInArrow(_trigrams, "trigram bigint, n bigint").groupBy("trigram").agg(F.sum("n").alias("n")).toArrow()
+    return LanguageModel(counted["trigram"].to_numpy(), counted["n"].to_numpy())
 
 
 class Restorer:
     """Finds the plain spelling of disguised words."""
 
-    def __init__(self, model: np.ndarray):
-        self.model = model.tolist()
-        self.codes = letter_codes()
+    def __init__(self, model: LanguageModel):
+        self.model, self.costs = model, {}
+
+    def _cost(self, trigram: int) -> float:
+        cost = self.costs.get(trigram)
+        if cost is None:
+            cost = self.costs[trigram] = self.model.cost(trigram)
+        return cost
 
     def _options(self, char: str, times: int) -> list[tuple[str, float]]:
         """What a run of one character may stand for, and the log-probability of writing it so."""
@@ -104,33 +137,37 @@ class Restorer:
 
     def decode(self, written: str) -> str:
         """The likeliest plain spelling of a word in lower case; parts are parted by spaces."""
-        best = {(0, 0): (0.0, "")}
+        # The spelling so far is a chain of parts, so that long words take no copies.
+        best: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
         for char, run in groupby(written):
-            reached: dict[tuple[int, int], tuple[float, str]] = {}
+            reached: dict[tuple[int, int], tuple[float, tuple | None]] = {}
             options = self._options(char, sum(1 for _ in run))
-            for (a, b), (score, text) in best.items():
+            for (a, b), (score, chain) in best.items():
                 for plain, cost in options:
                     x, y, total = a, b, score + cost
                     for letter in plain:
-                        code = int(self.codes[ord(letter)])
+                        code = ord(letter) if letter.isalpha() else 0
                         if code or y:
-                            total += self.model[x][y][code]
+                            total += self._cost((x << BITS | y) << BITS | code)
                         x, y = (y, code) if code else (0, 0)
-                    if total > reached.get((x, y), (-1e30, ""))[0]:
-                        reached[x, y] = (total, text + plain)
+                    if (x, y) not in reached or total > reached[x, y][0]:
+                        reached[x, y] = (total, (chain, plain))
             best = reached
-        ends = [(score + (self.model[a][b][0] if b else 0.0), text) for (a, b), (score, text) in best.items()]
-        return " ".join(max(ends)[1].split())
+        ends = [(score + (self._cost((a << BITS | b) << BITS) if b else 0.0), chain) for (a, b), (score, chain) in best.items()]
+        chain, parts = max(ends, key=lambda end: end[0])[1], []
+        while chain:
+            chain, plain = chain
+            parts.append(plain)
+        return " ".join("".join(reversed(parts)).split())
 
     def restore(self, word: str) -> list[str]:
         """Plain words behind one written word in lower case.
 
-        Decoration at its ends goes first. Words of letters alone, without a letter three
-        times in a row, have one path through the lattice and stay as they are; so do those
-        longer than a disguised word would be.
+        Decoration at its ends goes first. Words of letters alone, none of them twice in a
+        row, have one path through the lattice and stay as they are.
         """
         word = DECORATION.sub("", word).strip(EDGES)
-        if word.isalpha() and not TRIPLE.search(word) or not word or len(word) > LONGEST:
+        if word.isalpha() and not REPEAT.search(word) or not word:
             return [word]
         return self.decode(word).split()
 
@@ -160,7 +197,7 @@ def spelled_out(texts: pa.Array) -> dict[int, list[str]]:
 class Reader:
     """Counts the features of whole texts; remembers those of recent words."""
 
-    def __init__(self, model: np.ndarray, known: dict[str, int] | None):
+    def __init__(self, model: LanguageModel, known: dict[str, int] | None):
         self.restorer, self.known, self.memory = Restorer(model), known, {}
         self.heads = None if known is None else {k[:4] for k in known}
 
@@ -181,7 +218,9 @@ class Reader:
                 if found is None:
                     if len(memory) >= CACHED:
                         memory.clear()
-                    found = memory[word] = self._features(word)
+                    found = self._features(word)
+                    if len(word) <= CACHED_LENGTH:
+                        memory[word] = found
                 if found:
                     counts.update(found)
             for run in apart.get(t, ()):
@@ -194,12 +233,12 @@ class Reader:
 class ToxicityModel:
     """The language model, the features and their weights; the intercept comes last."""
 
-    language: np.ndarray
+    language: LanguageModel
     features: dict[str, int]
     weights: np.ndarray
 
 
-def _association(language: np.ndarray):
+def _association(language: LanguageModel):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader, counts = Reader(language, None), (Counter(), Counter())
         for batch in slices(batches, "text"):
@@ -214,7 +253,7 @@ def _association(language: np.ndarray):
     return run
 
 
-def _vectors(language: np.ndarray, features: dict[str, int]):
+def _vectors(language: LanguageModel, features: dict[str, int]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = Reader(language, features)
         for batch in slices(batches, "text"):

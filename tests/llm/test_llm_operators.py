@@ -19,7 +19,7 @@ from gasledger.llm.mixing import mix_sources, mixed_documents
 from gasledger.llm.pages import extract_pages, main_text, parse
 from gasledger.llm.quality import quality_rules
 from gasledger.llm.secrets import coverage, scan_secrets, train_forest
-from gasledger.llm.toxicity import score_toxicity, train_toxicity
+from gasledger.llm.toxicity import Restorer, language_model, score_toxicity, train_toxicity
 
 # Column names that the operators use inside, to show that they do not clash.
 CLASHING = "id string, component string, node string, row string, key string"
@@ -194,6 +194,16 @@ def test_disguised_insults_are_found_and_clean_texts_are_not(spark):
     assert min(score[1], score[2], score[3]) > 0.5 > max(score[4], score[5], score[6])
 
 
+def test_words_of_any_length_and_script_are_restored(spark):
+    # "grobnik" is an invented insult.
+    texts = ["you grobnik go away", "the letter is on the table", "привет мир"] * 20
+    model = language_model(documents(spark, [(k, t, "a") for k, t in enumerate(texts)]))
+    restore = Restorer(model).restore
+    assert restore("grobbnik") == restore("gro" + "b" * 5000 + "nik") == ["grobnik"] and restore("letter") == ["letter"]
+    assert restore("you.grobnik.go.away.you.grobnik") == "you grobnik go away you grobnik".split()
+    assert restore("приввет") == ["привет"]
+
+
 def test_secrets_are_told_from_lookalikes(spark):
     assert coverage("gardenxxgarden", frozenset(["garden"])) == pytest.approx(12 / 14)
     # Made-up tokens, not real credentials.
