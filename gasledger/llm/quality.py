@@ -1,4 +1,4 @@
-"""Quality rules: measures of each text and the frequency of its lines across documents."""
+"""Quality rules: measures of each text, and removal of lines that many documents have."""
 
 from __future__ import annotations
 
@@ -35,11 +35,40 @@ def _later(keys: np.ndarray) -> np.ndarray:
     return out
 
 
-def measure(texts: pa.Array) -> tuple[list[np.ndarray], pa.Array, pa.Array]:
-    """The five measures of every text, then the hashes of its distinct normalised lines and their words.
+def _keyed_lines(raw: np.ndarray, offsets: np.ndarray, words: Words) -> tuple[np.ndarray, ...]:
+    """Start, end, text, number of words and hash of every line with words.
 
-    A normalised line is its sequence of words with ASCII letters in lower case.
+    The hash is that of the normalised line, its sequence of words with ASCII letters in lower case.
     """
+    starts, ends = find_lines(raw, offsets)
+    first = np.searchsorted(words.starts, np.append(starts, len(raw)))
+    full = np.diff(first) > 0
+    starts, ends = starts[full], ends[full]
+    bounds = np.append(first[:-1][full], len(words.starts))
+    keys = sequence_hashes(span_hashes(LOWER[raw], words.starts, words.ends), bounds, 0xD1342543DE82EF95)
+    return starts, ends, np.searchsorted(offsets, starts, "right") - 1, np.diff(bounds), keys
+
+
+def without_lines(texts: pa.Array, common: pa.Array) -> pa.Array:
+    """Each text without the lines whose hashes are in its list."""
+    raw, offsets = text_bytes(texts)
+    starts, _, owner, _, keys = _keyed_lines(raw, offsets, find_words(raw, offsets))
+    bounds, out = np.searchsorted(owner, np.arange(len(texts) + 1)), texts.to_pylist()
+    for t, names in enumerate(common.to_pylist()):
+        if names:
+            mine = slice(bounds[t], bounds[t + 1])
+            gone = set((starts[mine] - offsets[t])[np.isin(keys[mine].view(np.int64), names)].tolist())
+            at, left = 0, []
+            for line in raw[offsets[t] : offsets[t + 1]].tobytes().split(b"\n"):
+                if at not in gone:
+                    left.append(line)
+                at += len(line) + 1
+            out[t] = b"\n".join(left).decode()
+    return pa.array(out, pa.string())
+
+
+def measure(texts: pa.Array) -> tuple[list[np.ndarray], pa.Array, pa.Array]:
+    """The five measures of every text, then the hashes of its distinct normalised lines and their words."""
     raw, offsets = text_bytes(texts)
     n = len(offsets) - 1
     words = find_words(raw, offsets)
@@ -50,11 +79,7 @@ def measure(texts: pa.Array) -> tuple[list[np.ndarray], pa.Array, pa.Array]:
     marks = np.zeros(len(raw) + 1, np.int64)
     np.cumsum(SYMBOLS[raw], out=marks[1:])
 
-    starts, ends = find_lines(raw, offsets)
-    first = np.searchsorted(words.starts, np.append(starts, len(raw)))
-    full = np.diff(first) > 0
-    starts, ends = starts[full], ends[full]
-    owner = np.searchsorted(offsets, starts, "right") - 1
+    starts, ends, owner, size, keys = _keyed_lines(raw, offsets, words)
     alike = _later(mix(span_hashes(raw, starts, ends) + owner.astype(np.uint64)))
 
     windows, at = runs(words.hashes, words.first, 3)
@@ -63,11 +88,8 @@ def measure(texts: pa.Array) -> tuple[list[np.ndarray], pa.Array, pa.Array]:
     for k in range(3):
         repeated[again + k] = True
 
-    lowered = Words(words.starts, words.ends, span_hashes(LOWER[raw], words.starts, words.ends), words.first)
-    bounds = np.append(first[:-1][full], len(text))
-    keys = sequence_hashes(lowered.hashes, bounds, 0xD1342543DE82EF95)
     order = np.lexsort((keys, owner))
-    keys, size, line_owner = keys[order], np.diff(bounds)[order], owner[order]
+    keys, size, line_owner = keys[order], size[order], owner[order]
     new = np.ones(len(keys), bool)
     new[1:] = (keys[1:] != keys[:-1]) | (line_owner[1:] != line_owner[:-1])
     sizes = np.add.reduceat(size, np.flatnonzero(new)) if len(keys) else size
@@ -85,27 +107,34 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         measures, lines, sizes = measure(batch.column("text"))
         columns = [pa.array(m.astype(np.int64)) for m in measures]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), batch.column("host"), *columns, lines, sizes], names=["id", "host", *MEASURES, "lines", "sizes"]
+            [batch.column("id"), batch.column("host"), batch.column("text"), *columns, lines, sizes],
+            names=["id", "host", "text", *MEASURES, "lines", "sizes"],
         )
 
 
+def _clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "text"):
+        text = without_lines(batch.column("text"), batch.column("common"))
+        yield pa.RecordBatch.from_arrays([batch.column("row"), text], names=["row", "text"])
+
+
 def quality_rules(
     docs: DataFrame,
     id_column: str = "doc_id",
     text_column: str = "text",
     host_column: str = "source",
     least_documents: int = 20,
-    host_share: float = 0.005,
     depleted_share: float = 0.5,
     least_words: int = 50,
 ) -> DataFrame:
-    """One row per document: (id, the five measures, n_common_words, base_failed, kept).
+    """One row per document: (id, the five measures, n_common_words, base_failed, kept, text).
 
     A document fails the base rules with fewer than ``least_words`` words, or when more
     than half of its words lie in three-word windows that it repeats. Otherwise lines decide:
-    a line is common on its host when more than ``least_documents`` documents and more than
-    ``host_share`` of the host's documents hold it, however often each does. A document is
-    depleted, and not kept, when common lines hold more than ``depleted_share`` of its words.
+    a line is common on its host when more than ``least_documents`` documents
+    hold it, however often each does and however many the host has. ``text`` is the document's
+    text without its common lines. A document is depleted, and not kept, when they held more
+    than ``depleted_share`` of its words. The measures are those of the text as given.
 
     Null and empty texts have no words and fail. Documents with a null host share one.
     Repeated rows and ids each count as documents of their own. Other columns are not used.
@@ -117,23 +146,26 @@ def quality_rules(
     )
     kind = rows.schema["id"].dataType.simpleString()
     longs = ", ".join(f"{m} bigint" for m in MEASURES)
-    measured = rows.mapInArrow(_measure, f"id {kind}, host string, {longs}, lines array<bigint>, sizes array<bigint>")
+    measured = rows.mapInArrow(_measure, f"id {kind}, host string, text string, {longs}, lines array<bigint>, sizes array<bigint>")
     measured = materialize(measured.withColumn("row", F.monotonically_increasing_id()), "measures")
 
     lines = measured.select("row", "host", F.explode(F.arrays_zip("lines", "sizes")).alias("line"))
     lines = lines.select("row", "host", "line.lines", "line.sizes")
-    hosts = measured.groupBy("host").agg(F.count("*").alias("documents"))
     common = lines.groupBy("host", "lines").agg(F.count("*").alias("n")).where(F.col("n") > least_documents)
-    common = common.join(hosts, "host").where(F.col("n") > host_share * F.col("documents"))
     common = materialize(common.select("host", "lines"), "common_lines")
-    lost = lines.join(common, ["host", "lines"]).groupBy("row").agg(F.sum("sizes").alias("lost"))
+    lost = lines.join(common, ["host", "lines"]).groupBy("row").agg(F.sum("sizes").alias("lost"), F.collect_list("lines").alias("common"))
+    lost = materialize(lost, "lost_lines")
 
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     removed = F.coalesce("lost", F.lit(0))
-    return measured.join(lost, "row", "left").select(
+    results = measured.join(lost, "row", "left").select(
         "id",
         *MEASURES,
         removed.alias("n_common_words"),
         failed.alias("base_failed"),
         (~failed & (removed <= depleted_share * F.col("n_words"))).alias("kept"),
+        "text",
+        "common",
     )
+    results = results.select("text", "common", F.struct(*results.columns[:-2]).alias("row"))
+    return results.mapInArrow(_clean, f"row {results.schema['row'].dataType.simpleString()}, text string").select("row.*", "text")

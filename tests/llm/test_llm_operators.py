@@ -119,6 +119,14 @@ def test_quality_measures_and_common_lines(spark):
     assert tuple(found[41])[1:6] == (6, 6, 0, 0, 6) and tuple(found[43])[1:6] == (8, 8, 4, 1, 8)
 
 
+def test_common_lines_go_on_hosts_of_any_size(spark):
+    rows = [(k, f"Own {k}\nShare  this page\n\nlast {k}" if k < 30 else f"other {k}", "a") for k in range(7000)]
+    rows += [(7001, "share this PAGE", "a"), (7002, "share this page\nend", "b"), (7003, None, "a")]
+    found = {r["id"]: (r["text"], r["n_common_words"]) for r in quality_rules(documents(spark, rows)).collect()}
+    assert found[3] == ("Own 3\n\nlast 3", 3) and found[7001] == ("", 3)
+    assert found[7002] == ("share this page\nend", 0) and found[7003] == (None, 0)
+
+
 def test_pages_lose_templates_but_not_quoted_paragraphs(spark):
     page = "<body><div><p>Site slogan</p></div><div>Own text {k} &amp; more<br>next <b>bold</b></div><script>var a='</p>'</script></body>"
     rows = [(k, "http://h.example/x", page.format(k=k)) for k in range(12)]
