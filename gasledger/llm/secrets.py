@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import re
 import zlib
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 
@@ -17,10 +18,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gasledger.llm.storage import materialize
-from gasledger.llm.words import find_words, slices, text_bytes
+from gasledger.llm.words import Words, find_words, slices, text_bytes
 
 LEAST_LENGTH = 16
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{%d,}={0,2}" % LEAST_LENGTH)
+CANDIDATE = re.compile(rb"[A-Za-z0-9+/_-]{%d,}={0,2}" % LEAST_LENGTH)
+# Values given to a name that speaks of credentials: quoted, or up to white space; unquoted passphrases take the rest of the line.
+QUOTED = rb"""\"((?:[^\"\\\n]|\\.)+)\"|'((?:[^'\\\n]|\\.)+)'|`([^`\n]+)`"""
+GIVEN = rb"""[\w.-]*+[\"'`\])]*\s*(?::\s*\w+\s+=\s|:=|=>|=|:)\s*"""
+ASSIGNED = re.compile(
+    rb"(?i)(?:pass[_ -]?phrase" + GIVEN + rb"(?:" + QUOTED + rb"|([^\s\"'`][^\r\n]*))"
+    rb"|(?:passw(?:or)?d|pwd|secret|token|credential|auth|(?:api|access|private|account|encryption|signing)[_ -]?key)"
+    + GIVEN + rb"(?:" + QUOTED + rb"|([^\s\"'`]\S*?)(?=[,;]?(?:\s|$))))"
+)
 PARTS = re.compile(r"[a-z]+")
 NEIGHBOURS, PATHS = 48, 16
 FOUND = "id {id}, path string, start bigint, candidate string, features array<double>"
@@ -56,35 +65,46 @@ def features(candidate: str, before: str, after: str, path: str, dictionary: fro
     return [float(x) for x in numbers] + [coverage("".join(runs).lower(), dictionary), *near, *folders]
 
 
+def _spans(raw: np.ndarray, offsets: np.ndarray, words: Words) -> list[tuple[int, int, int]]:
+    """(text, start, end) in bytes of all candidates; a value given to a credential's name is one, with all runs inside it."""
+    found = []
+    for t, (start, end) in enumerate(zip(offsets, offsets[1:])):
+        for m in ASSIGNED.finditer(raw[start:end].tobytes()):
+            a, b = m.span(m.lastindex)
+            found.append((t, int(start) + a, int(start) + b))
+    begins, ends = [a for _, a, _ in found], [b for *_, b in found]
+    # Other candidates are long and have a digit, or a capital after a small letter.
+    digit = (raw >= 48) & (raw <= 57)
+    digit[1:] |= (raw[1:] >= 65) & (raw[1:] <= 90) & (raw[:-1] >= 97) & (raw[:-1] <= 122)
+    marks = np.append(0, np.cumsum(digit))
+    long = (words.ends - words.starts >= LEAST_LENGTH) & (marks[words.ends] > marks[words.starts])
+    text = words.text
+    for w in np.flatnonzero(long):
+        start = int(words.starts[w])
+        for m in CANDIDATE.finditer(raw[start : words.ends[w]].tobytes()):
+            a, b = start + m.start(), start + m.end()
+            k = bisect_right(begins, a) - 1
+            if re.search(rb"\d|[a-z][A-Z]", m[0]) and not (k >= 0 and b <= ends[k]):
+                found.append((int(text[w]), a, b))
+    return sorted(found)
+
+
 def _find(dictionary: frozenset[str], words_before: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             raw, offsets = text_bytes(batch.column("text"))
             words = find_words(raw, offsets)
-            # A candidate has a digit, or a capital after a small letter.
-            digit = (raw >= 48) & (raw <= 57)
-            digit[1:] |= (raw[1:] >= 65) & (raw[1:] <= 90) & (raw[:-1] >= 97) & (raw[:-1] <= 122)
-            marks = np.append(0, np.cumsum(digit))
-            long = (words.ends - words.starts >= LEAST_LENGTH) & (marks[words.ends] > marks[words.starts])
-            ids, paths = batch.column("id").to_pylist(), batch.column("path").to_pylist()
-            text, rows = words.text, []
+            ids, paths, rows = batch.column("id").to_pylist(), batch.column("path").to_pylist(), []
 
             def between(a: int, b: int) -> str:
                 return raw[a:b].tobytes().decode("utf-8", "replace")
 
-            for w in np.flatnonzero(long):
-                t = text[w]
-                start, end = words.starts[w], words.ends[w]
-                first = max(words.first[t], w - words_before)
-                last = min(words.first[t + 1] - 1, w + 1)
-                for m in CANDIDATE.finditer(between(start, end)):
-                    if not re.search(r"\d|[a-z][A-Z]", m[0]):
-                        continue
-                    whole = between(start, end)
-                    before = between(words.starts[first], start) + whole[: m.start()]
-                    after = whole[m.end() :] + (between(end, words.ends[last]) if last > w else "")
-                    at = len(between(offsets[t], start)) + m.start()
-                    rows.append((ids[t], paths[t], at, m[0], features(m[0], before, after, paths[t] or "", dictionary)))
+            for t, start, end in _spans(raw, offsets, words):
+                first, last = np.searchsorted(words.starts, [start, end - 1], "right") - 1
+                first, last = max(words.first[t], first - words_before), min(words.first[t + 1] - 1, last + 1)
+                value, before, after = between(start, end), between(words.starts[first], start), between(end, words.ends[last])
+                at = len(between(offsets[t], start))
+                rows.append((ids[t], paths[t], at, value, features(value, before, after, paths[t] or "", dictionary)))
             columns = list(zip(*rows)) if rows else [[]] * 5
             kinds = [batch.schema.field("id").type, pa.string(), pa.int64(), pa.string(), pa.list_(pa.float64())]
             yield pa.RecordBatch.from_arrays(
@@ -104,6 +124,8 @@ def find_candidates(
 ) -> DataFrame:
     """(id, path, start, candidate, features) for each string in ``docs`` that might be a secret.
 
+    These are long runs of letters and digits, and all values given to names like ``password``,
+    whatever their length and characters.
     ``start`` counts characters from 0. Null and empty texts have none.
     """
     rows = docs.select(

@@ -18,7 +18,7 @@ from gasledger.llm.minhash import near_duplicates
 from gasledger.llm.mixing import mix_sources, mixed_documents
 from gasledger.llm.pages import extract_pages, main_text, parse
 from gasledger.llm.quality import quality_rules
-from gasledger.llm.secrets import coverage, scan_secrets, train_forest
+from gasledger.llm.secrets import coverage, find_candidates, scan_secrets, train_forest
 from gasledger.llm.toxicity import Restorer, language_model, score_toxicity, train_toxicity
 
 # Column names that the operators use inside, to show that they do not clash.
@@ -226,6 +226,17 @@ def test_secrets_are_told_from_lookalikes(spark):
     assert result == {1: (value, True), 2: (value, False)}
 
 
+def test_all_values_of_credentials_are_candidates(spark):
+    # Made-up passwords, not real credentials.
+    values = {
+        'é password = "hunter2pass" ok': "hunter2pass", "db_password: a&b!c.d:e, next": "a&b!c.d:e", '{"api_key": "k1"}': "k1",
+        "passphrase: correct horse battery": "correct horse battery", "pwd: str = 'x y'": "x y", "a token of thanks": None,
+    }
+    docs = documents(spark, [(k, t, "a") for k, t in enumerate(values)])
+    found = {r["id"]: (r["start"], r["candidate"]) for r in find_candidates(docs, frozenset()).collect()}
+    assert found == {k: (t.index(v), v) for k, (t, v) in enumerate(values.items()) if v}
+
+
 def test_operators_take_empty_tables(spark):
     docs = documents(spark, [])
     vectors = spark.createDataFrame([], "vec_id bigint, embedding array<float>, label int")
