@@ -170,11 +170,10 @@ def main_text(root: Element, templates: frozenset[int] | set[int]) -> str:
     return "\n".join(line for line in lines if line)
 
 
-def _count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _subtrees(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
-        found = [(host, name) for host, html in zip(frame["host"], frame["html"]) for name in subtrees(parse(html))]
-        counted = pd.DataFrame(found, columns=["host", "name"]).groupby(["host", "name"], as_index=False).size()
-        yield counted.rename(columns={"size": "pages"})
+        frame["names"] = [list(subtrees(parse(html))) for html in frame["html"]]
+        yield frame[["host", "page", "names"]]
 
 
 def _extract(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -191,27 +190,27 @@ def extract_pages(
     url_column: str = "url",
     html_column: str = "html",
     least_pages: int = 10,
-    host_share: float = 0.1,
 ) -> DataFrame:
     """One row per page: (id, url, text, n_chars), the main text with a line for each block.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader
     comments go by their tag, role or class. So does each element whose whole subtree recurs
-    on at least ``least_pages`` pages and ``host_share`` of the pages of its host.
+    on at least ``least_pages`` pages of its host, however many pages that has.
 
-    The share bounds the templates of a host by ten times the elements of an average page,
-    however many pages it has. Null, empty and broken pages give what text they have; pages
+    Each page is given only the templates that it holds. Null, empty and broken pages give what text they have; pages
     without a host in their address share one. Repeated rows count as pages of their own.
     Other columns are not used.
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url_column).cast("string"), r"^[a-zA-Z][\w+.-]*://([^/?#]+)", 1)), F.lit(""))
     rows = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"), host.alias("host"), F.col(html_column).cast("string").alias("html"))
-    sizes = rows.groupBy("host").agg(F.count("*").alias("all_pages"))
-    counted = rows.select("host", "html").mapInPandas(_count, "host string, name bigint, pages bigint")
-    common = counted.groupBy("host", "name").agg(F.sum("pages").alias("pages")).where(F.col("pages") >= least_pages)
-    common = common.join(sizes, "host").where(F.col("pages") >= host_share * F.col("all_pages"))
-    templates = materialize(common.groupBy("host").agg(F.collect_list("name").alias("templates")), "templates")
+    rows = rows.withColumn("page", F.xxhash64("id", "url", "html"))
+    found = rows.select("host", "page", "html").mapInPandas(_subtrees, "host string, page bigint, names array<bigint>")
+    found = materialize(found, "subtrees").select("host", "page", F.explode("names").alias("name"))
+    common = found.groupBy("host", "name").agg(F.count("*").alias("pages")).where(F.col("pages") >= least_pages)
+    common = materialize(common.select("host", "name"), "templates")
+    held = found.join(common, ["host", "name"]).groupBy("page").agg(F.collect_set("name").alias("templates"))
+    held = materialize(held, "held_templates")
     kinds = {f.name: f.dataType.simpleString() for f in rows.schema}
-    return rows.join(templates, "host", "left").select("id", "url", "html", "templates").mapInPandas(
+    return rows.join(held, "page", "left").select("id", "url", "html", "templates").mapInPandas(
         _extract, f"id {kinds['id']}, url {kinds['url']}, text string, n_chars bigint"
     )

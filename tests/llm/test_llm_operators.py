@@ -138,6 +138,13 @@ def test_pages_lose_templates_but_not_quoted_paragraphs(spark):
     assert main_text(parse("<div>" * 5000 + "deep"), set()) == "deep"
 
 
+def test_templates_of_few_pages_go_on_large_hosts(spark):
+    page = "<body><div><p>Own text {}</p></div>{}</body>"
+    rows = [(k, "http://h.example/x", page.format(k, "<div>Section offer</div>" if k < 15 else "")) for k in range(400)]
+    found = {r["id"]: r["text"] for r in extract_pages(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert found == {k: f"Own text {k}" for k in range(400)}
+
+
 def test_licences_from_notices_and_nearest_folder(spark):
     rows = [
         ("p/LICENSE", "Released under the MIT License."), ("p/q/COPYING", "All rights reserved."), ("p/a.txt", "none"),
