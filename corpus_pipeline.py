@@ -42,13 +42,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them, in its order."""
-    return mixed_documents(docs)
+    """Documents as often as the mix takes them, in its order, with the number of the pass."""
+    return mixed_documents(docs, pass_column="mix_pass")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """(doc_id, pieces, n_pieces, lossless) of each document of the mix."""
-    return pieces.encode(docs, pieces.read_model()).withColumnRenamed("id", "doc_id")
+    return pieces.encode(docs, pieces.read_model(), pass_column="mix_pass").withColumnRenamed("id", "doc_id")
 
 
 STAGES = [

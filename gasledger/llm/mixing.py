@@ -95,10 +95,13 @@ def mix_sources(
     )
 
 
-def mixed_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", seed: int = 0, **options) -> DataFrame:
+def mixed_documents(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", seed: int = 0, pass_column: str | None = None, **options
+) -> DataFrame:
     """The rows of ``docs`` as often as the mix takes them, all their columns kept, in order of finish time.
 
     Takes the options of ``mix_sources``. Rows with equal id and text are taken equally often.
+    ``pass_column`` names a new column that numbers the passes over a document from 0.
     """
     mixed = mix_sources(docs, id_column, text_column, seed=seed, **options).where("passes > 0")
     share = F.col("source_size") / F.col("target")
@@ -106,7 +109,7 @@ def mixed_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     rows = docs.withColumn("_turn", _turn(id_column, text_column, seed)).join(mixed, F.col("_turn") == F.col("turn")).drop("turn")
     rows = rows.withColumn("_pass", F.explode(F.sequence(F.lit(0), F.col("_passes") - 1)))
     rows = rows.orderBy(F.col("_finish") + F.col("_pass") * F.coalesce("_share", F.lit(0.0)))
-    return rows.select(*[docs[c] for c in docs.columns])
+    return rows.select(*[docs[c] for c in docs.columns], *([F.col("_pass").alias(pass_column)] if pass_column else []))
 
 
 def _turn(id_column: str, text_column: str, seed: int) -> Column:

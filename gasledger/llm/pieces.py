@@ -1,10 +1,11 @@
 """SentencePiece encoding with seeded merge-dropout, and decoding.
 
 Encoding merges neighbouring symbols, best-scored candidate first. With dropout, a keyed
-hash of the seed, the word, the candidate's place and its piece decides whether the
-candidate is skipped when its turn comes. A further hash of document and position deals
-one of eight such patterns to each occurrence of a word. So a text gets another
-segmentation for each seed, and the same one in every rerun. Every segmentation decodes to the text it came from.
+hash of the seed, the document, the pass over it, the word's position, the candidate's place
+and its piece decides whether the candidate is skipped when its turn comes. So a text gets
+another segmentation for each seed and pass, and the same one in every rerun. Occurrences of
+a word in which no candidate is skipped share one result; all others are merged on their own.
+Every segmentation decodes to the text it came from.
 
 A piece never holds a space after another character, so words are merged apart from each
 other: short words of one length together in NumPy, step by step, long ones one by one.
@@ -27,7 +28,6 @@ from gasledger.llm.words import mix, slices, span_hashes, text_bytes
 SPACE = "▁"
 NEVER = np.iinfo(np.int64).max
 LONGEST = 48
-DRAWS = 8  # each occurrence of a word takes one of so many dropout patterns, which its equals in a batch share
 TOGETHER = 8192  # words merged at a time, so that their arrays stay in the processor's cache
 
 
@@ -93,28 +93,42 @@ class _Candidates:
     def __init__(self, vocabulary: Vocabulary, dropout: float):
         self.vocabulary, self.limit = vocabulary, np.uint64(int(dropout * (1 << 53)))
 
+    def skipped(self, found: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """Which candidates dropout skips; ``place`` is a hash of the word's occurrence plus the row of the left piece."""
+        chance = (place ^ found.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xC2B2AE3D27D4EB4F)
+        return chance >> np.uint64(11) < self.limit
+
     def rate(self, left, right, row, place: np.ndarray) -> np.ndarray:
-        """``place`` is a hash of the word plus the row of the left piece."""
         at = self.vocabulary.shift[left] + right
         good = self.vocabulary.owner[at] == left
         found = self.vocabulary.value[at]
         if self.limit:
-            chance = (place ^ found.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xC2B2AE3D27D4EB4F)
-            good &= chance >> np.uint64(11) >= self.limit
+            good &= ~self.skipped(found, place)
         return np.where(good, found | row << 24, NEVER)
 
 
-def _merge_short(ids: np.ndarray, places: np.ndarray, candidates: _Candidates) -> np.ndarray:
-    """Merge words of one length, a word to a column; a piece stays in its first row, other rows become -1."""
+def _merge_short(ids: np.ndarray, places: np.ndarray, candidates: _Candidates, trace: list | None = None) -> np.ndarray:
+    """Merge words of one length, a word to a column; a piece stays in its first row, other rows become -1.
+
+    ``trace`` receives (column, row, candidate) for all candidates that came up.
+    """
+
+    def rated(left, right, row, column: np.ndarray) -> np.ndarray:
+        found = candidates.rate(left, right, row, places[column] + np.asarray(row, np.uint64))
+        if trace is not None:
+            good = found < NEVER
+            trace.append((column[good], found[good] >> 24 & 255, found[good] & ~(255 << 24)))
+        return found
+
     n, width = ids.shape
     none = candidates.vocabulary.size
     ids = np.vstack([np.full((1, width), none), ids, np.full((1, width), none)])
     after = np.repeat(np.arange(1, n + 3)[:, None], width, 1)
     before = after - 2
     best = np.full((n + 2, width), NEVER)
-    for row in range(1, n):
-        best[row] = candidates.rate(ids[row], ids[row + 1], row, places + np.uint64(row))
     column = np.arange(width)
+    for row in range(1, n):
+        best[row] = rated(ids[row], ids[row + 1], row, column)
     while len(column):
         least = best[:, column].min(0)
         column, least = column[least < NEVER], least[least < NEVER]
@@ -123,13 +137,12 @@ def _merge_short(ids: np.ndarray, places: np.ndarray, candidates: _Candidates) -
         right, left = after[gone, column], before[row, column]
         ids[row, column], ids[gone, column], best[gone, column] = piece, -1, NEVER
         after[row, column], before[right, column] = right, row
-        place = places[column]
-        best[row, column] = candidates.rate(piece, ids[right, column], row, place + row.astype(np.uint64))
-        best[left, column] = candidates.rate(ids[left, column], piece, left, place + left.astype(np.uint64))
+        best[row, column] = rated(piece, ids[right, column], row, column)
+        best[left, column] = rated(ids[left, column], piece, left, column)
     return ids[1:-1]
 
 
-def _merge_long(ids: np.ndarray, place: np.uint64, candidates: _Candidates) -> np.ndarray:
+def _merge_long(ids: np.ndarray, place: np.uint64, candidates: _Candidates, trace: list | None = None, column: int = 0) -> np.ndarray:
     """The same for one word of any length, with a heap of candidates."""
     n = len(ids)
     ids = ids.copy()
@@ -137,6 +150,9 @@ def _merge_long(ids: np.ndarray, place: np.uint64, candidates: _Candidates) -> n
 
     def rated(rows: np.ndarray, right: np.ndarray) -> list[tuple[int, int, int, int, int]]:
         found = candidates.rate(ids[rows], ids[right], 0, place + (rows + 1).astype(np.uint64))
+        if trace is not None:
+            good = found < NEVER
+            trace.append((np.full(good.sum(), column), rows[good] + 1, found[good]))
         return [
             (r >> 32, int(i), r & 0xFFFFFF, int(ids[i]), int(ids[j]))
             for r, i, j in zip(found.tolist(), rows, right) if r < NEVER
@@ -159,6 +175,40 @@ def _merge_long(ids: np.ndarray, place: np.uint64, candidates: _Candidates) -> n
     return ids
 
 
+def _merge(ids: np.ndarray, places: np.ndarray, candidates: _Candidates, trace: list | None = None) -> np.ndarray:
+    """Merge words of one length, a word to a column."""
+    ids = ids.copy()
+    for start in range(0, ids.shape[1], TOGETHER if len(ids) <= LONGEST else 1):
+        if len(ids) > LONGEST:
+            ids[:, start] = _merge_long(ids[:, start], places[start], candidates, trace, start)
+            continue
+        some, part = slice(start, start + TOGETHER), None if trace is None else []
+        ids[:, some] = _merge_short(ids[:, some], places[some], candidates, part)
+        if part:
+            trace.extend((column + start, row, found) for column, row, found in part)
+    return ids
+
+
+def _touched(trace: list, same: np.ndarray, places: np.ndarray, n: int, candidates: _Candidates) -> np.ndarray:
+    """Numbers of the occurrences in which dropout skips a candidate that came up for their word.
+
+    ``same`` names the word, of ``n``, that each occurrence is; ``places`` are hashes of the occurrences.
+    """
+    column, row, found = (np.concatenate(x) for x in zip(*trace))
+    order = np.argsort(column, kind="stable")
+    row, found = row[order].astype(np.uint64), found[order]
+    counts = np.bincount(column, minlength=n)
+    first, out = np.cumsum(counts) - counts, []
+    for start in range(0, len(same), TOGETHER):
+        word = same[start : start + TOGETHER]
+        times = counts[word]
+        owner = np.repeat(np.arange(len(word)), times)
+        at = np.arange(len(owner)) + np.repeat(first[word] - np.cumsum(times) + times, times)
+        skipped = candidates.skipped(found[at], places[start + owner] + row[at])
+        out.append(start + np.flatnonzero(np.bincount(owner[skipped], minlength=len(word))))
+    return np.concatenate(out)
+
+
 def encode_texts(texts: pa.Array, ids: np.ndarray, vocabulary: Vocabulary, dropout: float, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """Pieces of all texts one after another, and where each text's pieces begin, with the end last.
 
@@ -183,26 +233,20 @@ def encode_texts(texts: pa.Array, ids: np.ndarray, vocabulary: Vocabulary, dropo
     sizes = np.diff(np.append(words, len(symbols)))
     text = np.searchsorted(starts, words, "right") - 1
     names = span_hashes(symbols, words, words + sizes)
-    if dropout:
-        key = mix(ids[full].astype(np.uint64) + mix(np.array([seed], np.uint64)))
-        draw = mix(key[text] + (words - starts[text]).astype(np.uint64)) % np.uint64(DRAWS)
-        names = mix(names + draw + mix(np.array([seed], np.uint64)))
+    key = mix(ids[full].astype(np.uint64) + mix(np.array([seed], np.uint64)))
+    places = mix(names + mix(key[text] + (words - starts[text]).astype(np.uint64)))
 
-    candidates = _Candidates(vocabulary, dropout)
+    plain, candidates = _Candidates(vocabulary, 0.0), _Candidates(vocabulary, dropout)
     for size in np.unique(sizes[sizes > 1]):
         chosen = np.flatnonzero(sizes == size)
         _, one, same = np.unique(names[chosen], return_index=True, return_inverse=True)
-        one = chosen[one]
-        at = words[one] + np.arange(size)[:, None]
-        merged = symbols[at]
-        if size <= LONGEST:
-            for start in range(0, len(one), TOGETHER):
-                some = slice(start, start + TOGETHER)
-                merged[:, some] = _merge_short(merged[:, some], names[one[some]], candidates)
-        else:
-            for k, w in enumerate(one):
-                merged[:, k] = _merge_long(merged[:, k], names[w], candidates)
-        symbols[words[chosen] + np.arange(size)[:, None]] = merged[:, same]
+        one, rows = chosen[one], np.arange(size)[:, None]
+        trace: list | None = [] if dropout else None
+        merged = _merge(symbols[words[one] + rows], places[one], plain, trace)
+        apart = _touched(trace, same, places[chosen], len(one), candidates) if trace else np.zeros(0, np.int64)
+        own = _merge(symbols[words[chosen[apart]] + rows], places[chosen[apart]], candidates)
+        symbols[words[chosen] + rows] = merged[:, same]
+        symbols[words[chosen[apart]] + rows] = own
 
     lengths = (symbols >= 0).astype(np.int64)
     lengths[~known] = 1 + (points[~known] > 0x7F) + (points[~known] > 0x7FF) + (points[~known] > 0xFFFF)
@@ -270,18 +314,20 @@ def read_model(folder: str | None = None, name: str = "piece_bpe_32k.model") ->
 
 
 def encode(
-    docs: DataFrame, model: bytes, id_column: str = "doc_id", text_column: str = "text", dropout: float = 0.1, seed: int = 0
+    docs: DataFrame, model: bytes, id_column: str = "doc_id", text_column: str = "text", dropout: float = 0.1, seed: int = 0,
+    pass_column: str | None = None,
 ) -> DataFrame:
     """One row per document: (id, pieces, n_pieces, lossless).
 
     ``dropout`` is the share of merge candidates skipped; 0 gives the model's own encoding.
     ``lossless`` tells whether decoding gave back the text. A null or empty text has no
     pieces. Characters that the model lacks, the mark it uses for spaces among them, become
-    bytes. Repeated rows are encoded alike. Other columns are not used.
+    bytes. Repeated rows are encoded alike, unless ``pass_column`` numbers them as passes over one
+    document. Other columns are not used.
     """
     rows = docs.select(
         F.col(id_column).alias("id"),
-        F.xxhash64(F.col(id_column)).alias("key"),
+        F.xxhash64(*[F.col(c) for c in (id_column, pass_column) if c]).alias("key"),
         F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"),
     )
     kind = rows.schema["id"].dataType.simpleString()

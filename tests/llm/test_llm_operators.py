@@ -198,6 +198,22 @@ def test_short_and_long_words_merge_alike():
         assert short.tolist() == pieces._merge_long(symbols, place[0], candidates).tolist()
 
 
+def test_dropout_differs_between_occurrences_and_passes(spark):
+    model = pieces.read_model()
+    vocabulary = pieces.Vocabulary(model)
+    long = "abcdefgh" * 8
+    found, first = pieces.encode_texts(pa.array(["of " * 5000, f"{long} " * 40]), np.arange(2), vocabulary, 0.1, 0)
+    plain, _ = pieces.encode_texts(pa.array(["of"]), np.arange(1), vocabulary, 0.0, 0)
+    split = 5000 - (found[: first[1]] == plain[0]).sum()
+    assert 300 < split < 1500
+    later = found[first[1] :]
+    begins = np.flatnonzero(vocabulary.written[vocabulary.places[later]] == ord(" "))
+    assert len({tuple(w) for w in np.split(later, begins)}) > 10
+    docs = spark.createDataFrame([(1, words(0, 300), 0), (1, words(0, 300), 1)], "doc_id bigint, text string, turn int")
+    one, two = (r["pieces"] for r in pieces.encode(docs, model, pass_column="turn").collect())
+    assert one != two
+
+
 def test_disguised_insults_are_found_and_clean_texts_are_not(spark):
     clean = ["the garden is green and quiet", "we read a long letter today", "a river runs under the old bridge", "they cook rice with beans"]
     # "grobnik" is an invented insult.
