@@ -1,13 +1,16 @@
-"""Removal of repeated lines across documents, with up to one word changed.
+"""Removal of repeated lines across documents, with up to one word changed, or one character in short lines.
 
 Equal lines meet under their hash. For other lines, every variant with one word deleted
 becomes a hashed key: two lines of which one word was replaced, inserted or deleted have
 equal variants. Lines first have to share a half, since one change leaves one half of a
-line as it was; variants are made for the few that do.
+line as it was; variants are made for the few that do. Short lines are treated in the same way
+with characters in place of words.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,13 +20,15 @@ LINE = ["h1", "h2"]
 
 
 def deduplicate_lines(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", least_words: int = 8
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", least_words: int = 8, least_chars: int = 16
 ) -> DataFrame:
     """The rows of ``docs`` with their columns, later copies of lines removed from the text.
 
     Adds ``n_lines`` and ``n_removed``. Lines are compared without white space at their
     ends. A line goes when it equals an earlier one, or when an earlier one differs in one
-    word and both have ``least_words`` words or more. Earlier means a smaller id (null
+    word and both have ``least_words`` words or more, or in one character and both have fewer
+    words but ``least_chars`` characters or more: in still shorter lines, such as "page 1", one
+    character makes another line. Earlier means a smaller id (null
     first), then a higher place in the text. Blank lines stay.
 
     Null and empty texts stay as they are. Rows repeated in full are treated alike, as one
@@ -37,7 +42,7 @@ def deduplicate_lines(
     hashes = [F.xxhash64("line").alias("h1"), F.hash("line").alias("h2")]
     place = F.struct("id", "d1", "pos")
 
-    lines = rows.select("id", "d1", "d2", "pos", *hashes, _halves("line", least_words).alias("halves"))
+    lines = rows.select("id", "d1", "d2", "pos", *hashes, _halves("line", least_words, least_chars).alias("halves"))
     lines = materialize(lines, "lines")
     first = lines.groupBy(*LINE).agg(F.min(place).alias("first"), F.first("halves").alias("halves"), F.count("*").alias("n"))
     first = materialize(first, "distinct_lines")
@@ -48,7 +53,7 @@ def deduplicate_lines(
     alike = materialize(alike.join(first.select(*LINE, "first"), LINE), "open_lines")
     # Only the few open lines are split into words, after the join has found them.
     texts = rows.select(*hashes, place.alias("first"), "line").join(alike, [*LINE, "first"]).dropDuplicates(LINE)
-    texts = materialize(texts.select(*LINE, "first", F.split("line", " ").alias("words")), "open_texts")
+    texts = materialize(texts.select(*LINE, "first", _parts("line", least_words).alias("words")), "open_texts")
     near = _near_earlier(texts)
 
     suspects = first.select(*LINE, "first", "n").join(near.withColumn("near", F.lit(True)), LINE, "left")
@@ -76,25 +81,37 @@ def deduplicate_lines(
     )
 
 
-def _halves(line: str, least_words: int) -> Column:
-    """Hashes of a line's first and last words, just under half of them.
+def _n_words(line: str) -> Column:
+    return F.octet_length(line) - F.octet_length(F.replace(F.col(line), F.lit(" "), F.lit(""))) + 1
+
+
+def _parts(line: str, least_words: int) -> Column:
+    """The words of a line, or the characters of a short one; a line feed after each tells these from words."""
+    characters = F.transform(F.split(line, ""), lambda c: F.concat(c, F.lit("\n")))
+    return F.when(_n_words(line) >= least_words, F.split(line, " ")).otherwise(characters)
+
 
-    Lengths are taken for the line and for one with a word less, so that lines whose
-    numbers of words differ by one have a length in common.
+def _halves(line: str, least_words: int, least_chars: int) -> Column:
+    """Hashes of a line's first and last words, or characters if it is short, just under half of them.
+
+    Lengths are taken for the line and for one with a word or character less, so that lines
+    whose lengths differ by one have a length in common.
     """
-    n = F.octet_length(line) - F.octet_length(F.replace(F.col(line), F.lit(" "), F.lit(""))) + 1
-    keys = [
-        F.xxhash64(F.lit(side), length, F.call_function("substring_index", F.col(line), F.lit(" "), side * length))
-        for length in (F.floor((n - 1) / 2).cast("int"), F.floor((n - 2) / 2).cast("int"))
-        for side in (1, -1)
-    ]
-    return F.when(n >= least_words, F.array_distinct(F.array(*keys))).otherwise(F.array().cast("array<bigint>"))
+
+    def keys(n: Column, part: Callable[[int, Column], Column], kind: int) -> Column:
+        lengths = (F.floor((n - 1) / 2).cast("int"), F.floor((n - 2) / 2).cast("int"))
+        return F.array_distinct(F.array(*[F.xxhash64(F.lit(kind * side), k, part(side, k)) for k in lengths for side in (1, -1)]))
+
+    words = keys(_n_words(line), lambda side, k: F.call_function("substring_index", F.col(line), F.lit(" "), side * k), 1)
+    characters = keys(F.char_length(line), lambda side, k: F.left(F.col(line), k) if side > 0 else F.right(F.col(line), k), 2)
+    short = F.when(F.char_length(line) >= least_chars, characters).otherwise(F.array().cast("array<bigint>"))
+    return F.when(_n_words(line) >= least_words, words).otherwise(short)
 
 
 def _near_earlier(texts: DataFrame) -> DataFrame:
     """(h1, h2) of the lines that differ in one word from an earlier line.
 
-    Takes distinct lines (h1, h2, first, words). The hash of a variant is the exclusive or
+    Takes distinct lines (h1, h2, first, words); short lines have characters as their words. The hash of a variant is the exclusive or
     of its words hashed with their places, so running sums give all variants of a line in
     one go. Under each variant a line is compared with the earliest only: lines that lack
     the same word at the same place all differ in just that word.

@@ -91,6 +91,14 @@ def test_lines_equal_or_one_word_apart_go(spark):
     assert found[8][1] == 0
 
 
+def test_short_lines_one_character_apart_go(spark):
+    rows = [(1, "Copyright 2023 Example Media, all rights reserved\nShare this article now\npage 1", "a")]
+    rows += [(2, "Copyright 2024 Example Media, all rights reserved\nShare this artcle now\npage 2", "a")]
+    rows += [(3, "Share thiss article now\nShare that article now\nS h a r e d", "b")]
+    found = {r["doc_id"]: (r["text"], r["n_removed"]) for r in deduplicate_lines(documents(spark, rows)).collect()}
+    assert found[1] == (rows[0][1], 0) and found[2] == ("page 2", 2) and found[3] == ("Share that article now\nS h a r e d", 1)
+
+
 def test_mix_reaches_targets_and_repeats_itself(spark):
     rows = [(k, words(0, 5 + k % 7), "abc"[k % 3]) for k in range(600)] + [(None, None, None), (700, "", "a"), (701, "one", None)]
     docs = documents(spark, rows)
