@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gasledger.llm import pieces
+from gasledger.llm.clusters import cluster_vectors
 from gasledger.llm.embeddings import near_duplicate_vectors
 from gasledger.llm.lines import deduplicate_lines
 from gasledger.llm.minhash import near_duplicates
@@ -76,3 +77,10 @@ def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFr
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality measures of every document and whether it passes the rules."""
     return quality_rules(read(spark, sf_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def vector_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The cluster of every vector, with a digest of its centroid."""
+    found = cluster_vectors(read(spark, sf_dir, "embeddings"))
+    digest = F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256")
+    return found.select(F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", digest)
