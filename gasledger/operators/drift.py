@@ -1,11 +1,12 @@
-"""Drift between the stored variable dimension and today's catalog."""
+"""The stored variable dimension against today's catalog: what differs, and bringing it up to date."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gasledger.operators.keys import mark_later_occurrences
+from gasledger.operators.keys import mark_later_occurrences, number_in_order
+from gasledger.tables import METADATA_VER, SCHEMAS
 
 COMPARED = (
     "codigo_ipcc",
@@ -22,30 +23,74 @@ COMPARED = (
 )
 
 
+def first_of_each_variable(today: DataFrame) -> DataFrame:
+    """Of normalized catalog rows sharing a UID, the first in source order."""
+    known = today.filter(F.col("variable_uid").isNotNull())
+    marked = mark_later_occurrences(known, ["variable_uid"], ["archivo", "pos"], "_later")
+    return marked.filter(~F.col("_later")).drop("_later")
+
+
+def _side_by_side(today: DataFrame, stored: DataFrame) -> DataFrame:
+    """Both sides joined on variable_uid; catalog attributes as ``t_<name>``, presence as ``_t`` and ``_s``."""
+    t = first_of_each_variable(today).select(
+        "variable_uid", "archivo", "pos", *[F.col(c).alias(f"t_{c}") for c in COMPARED], F.lit(True).alias("_t")
+    )
+    return t.join(stored.withColumn("_s", F.lit(True)), "variable_uid", "full_outer")
+
+
+def _changes() -> Column:
+    return F.array_compact(F.array(*[F.when(~F.col(f"t_{c}").eqNullSafe(F.col(c)), F.lit(c)) for c in sorted(COMPARED)]))
+
+
+def _state() -> Column:
+    return (
+        F.when(F.col("_s").isNull(), F.lit("nueva"))
+        .when(F.col("_t").isNull(), F.lit("retirada"))
+        .when(F.size(_changes()) > 0, F.lit("cambiada"))
+        .otherwise(F.lit("igual"))
+    )
+
+
 def catalog_drift(today: DataFrame, stored: DataFrame) -> DataFrame:
     """One row per variable_uid on either side: nueva, retirada, cambiada or igual.
 
     ``today`` holds normalized catalog rows; of rows sharing a UID the first in
     source order counts. ``cambios`` lists, sorted, the attributes that differ.
     """
-    first = mark_later_occurrences(
-        today.filter(F.col("variable_uid").isNotNull()), ["variable_uid"], ["archivo", "pos"], "_later"
-    ).filter(~F.col("_later"))
-    t = first.select("variable_uid", *[F.col(c).alias(f"t_{c}") for c in COMPARED], F.lit(True).alias("_t"))
-    s = stored.select("variable_uid", *[F.col(c).alias(f"s_{c}") for c in COMPARED], F.lit(True).alias("_s"))
-    j = t.join(s, "variable_uid", "full_outer")
-    diffs = F.array_compact(
-        F.array(*[F.when(~F.col(f"t_{c}").eqNullSafe(F.col(f"s_{c}")), F.lit(c)) for c in sorted(COMPARED)])
-    )
     both = F.col("_t").isNotNull() & F.col("_s").isNotNull()
-    estado = (
-        F.when(F.col("_s").isNull(), F.lit("nueva"))
-        .when(F.col("_t").isNull(), F.lit("retirada"))
-        .when(F.size(diffs) > 0, F.lit("cambiada"))
-        .otherwise(F.lit("igual"))
+    return _side_by_side(today, stored).select(
+        "variable_uid",
+        _state().alias("estado"),
+        F.when(both, _changes()).otherwise(F.array().cast("array<string>")).alias("cambios"),
     )
-    return j.select(
+
+
+def merge_catalog(today: DataFrame, stored: DataFrame) -> DataFrame:
+    """The variable table with today's attributes, and each row's ``estado`` as in ``catalog_drift``.
+
+    Stored variables keep their id. Those in the catalog take every attribute from it, NULLs
+    included; retired ones stay as they are. New variables have no id yet but their place in
+    the catalog (``archivo``, ``pos``). ``reescrita`` marks rows that differ from the stored ones.
+    """
+    current = F.col("_t").isNotNull()
+    attributes = [F.when(current, F.col(f"t_{c}")).otherwise(F.col(c)).alias(c) for c in COMPARED]
+    metadata = F.when(current, F.lit(METADATA_VER)).otherwise(F.col("metadata_ver"))
+    stale = current & ~F.col("metadata_ver").eqNullSafe(F.lit(METADATA_VER))
+    return _side_by_side(today, stored).select(
+        "variable_etf_id",
         "variable_uid",
-        estado.alias("estado"),
-        F.when(both, diffs).otherwise(F.array().cast("array<string>")).alias("cambios"),
+        *attributes,
+        metadata.alias("metadata_ver"),
+        "archivo",
+        "pos",
+        _state().alias("estado"),
+        (_state().isin("nueva", "cambiada") | stale).alias("reescrita"),
     )
+
+
+def number_new_variables(merged: DataFrame, last_id: int) -> DataFrame:
+    """The merged variable table with ids after ``last_id`` for new variables, in catalog order."""
+    columns = [f.name for f in SCHEMAS["dim_variables_etf"].fields]
+    fresh = merged.filter(F.col("estado") == "nueva").drop("variable_etf_id")
+    numbered = number_in_order(fresh, ["archivo", "pos"], "variable_etf_id", last_id)
+    return merged.filter(F.col("estado") != "nueva").select(*columns).unionByName(numbered.select(*columns))

@@ -156,6 +156,17 @@ def reconcile_load(stored_in_sectors: DataFrame, valid: DataFrame) -> DataFrame:
     )
 
 
+# Variables in the published catalog, all sectors together.
+CATALOG_VARIABLES = 71612
+
+
+def reconcile_total(stored: DataFrame, expected: int) -> DataFrame:
+    """The number of stored rows against a known total; a difference is reported, not an error."""
+    counted = stored.agg(F.count(F.lit(1)).alias("almacenadas")).withColumn("esperadas", F.lit(expected).cast("bigint"))
+    difference = F.col("almacenadas") - F.col("esperadas")
+    return counted.withColumn("diferencia", difference).withColumn("cuadra", difference == 0)
+
+
 def check_unique(
     rows: DataFrame, stored: DataFrame | None, key: str | Sequence[str] = "variable_uid", order=SOURCE_ORDER
 ) -> DataFrame:

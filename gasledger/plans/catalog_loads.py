@@ -1,5 +1,6 @@
 """Catalog loads: full refresh for agriculture and land use, incremental append
-for energy, industry and waste, and the continuous variant's batch step.
+for energy, industry and waste, the continuous variant's batch step, and bringing
+stored variables of all sectors up to date in place.
 
 A load decodes, routes and parses the catalog, quarantines bad UIDs, conforms
 the rest to the variable table, rejects rows that break its rules (one bad row
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gasledger.operators import catalog as cat
+from gasledger.operators import drift
 from gasledger.operators import quality as q
 from gasledger.operators.keys import number_in_order
 from gasledger.plans.audit import append_audit_log, outcome
@@ -82,8 +84,8 @@ def _prepare(spark: SparkSession, raw_files: DataFrame, roles: DataFrame, sector
     return decoded, flagged
 
 
-def _write_extracts(flagged: DataFrame, decisions: DataFrame, decoded: DataFrame, folder: str, backup: bool, m: dict) -> dict:
-    """Write the failed-file, quarantine, backup and reject extracts that have rows."""
+def _write_set_aside(flagged: DataFrame, decoded: DataFrame, folder: str, m: dict) -> dict:
+    """Write the failed-file and quarantine extracts that have rows."""
     written = {}
     failed = decoded.filter(~F.col("ok")).select("archivo", "error")
     if export_csv(failed, f"{folder}/archivos_fallidos", rows=m["failed_files"]):
@@ -93,6 +95,12 @@ def _write_extracts(flagged: DataFrame, decisions: DataFrame, decoded: DataFrame
     )
     if export_csv(quarantined, f"{folder}/cuarentena", rows=m["quarantined"]):
         written["cuarentena"] = f"{folder}/cuarentena"
+    return written
+
+
+def _write_extracts(flagged: DataFrame, decisions: DataFrame, decoded: DataFrame, folder: str, backup: bool, m: dict) -> dict:
+    """Write the failed-file, quarantine, backup and reject extracts that have rows."""
+    written = _write_set_aside(flagged, decoded, folder, m)
     if backup:
         valid = q.valid_rows(flagged).drop("raw_uid", "raw_name", "uid_invalido", "node_invalido",
                                            "ya_almacenado", "repetido", "motivo")
@@ -250,3 +258,44 @@ def extend_catalog(
         extracts=extracts,
         metrics={**m, **detalle},
     )
+
+
+def refresh_catalog(
+    spark: SparkSession, raw_files: DataFrame, roles: DataFrame, wh: Warehouse, sectors=cat.ALL_SECTORS, run_at: dt.datetime | None = None
+) -> DataFrame:
+    """Bring the stored variables up to date with today's catalog; return the audit row.
+
+    Ids never change and no variable is removed, so value facts keep their variable:
+    attributes follow the catalog, retired variables stay, new ones get ids after all stored
+    ones. The table is swapped once the new copy is complete, and not at all when nothing
+    differs, so running twice equals running once.
+    """
+    started = time.monotonic()
+    run_at = run_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    decoded, flagged = _prepare(spark, raw_files, roles, sectors, "K25", None)
+    today = cat.normalize_uuids(q.valid_rows(flagged))
+    merged = write_through(drift.merge_catalog(today, wh.read("dim_variables_etf")), "merged")
+
+    state = lambda name: F.count_if(F.col("estado") == name)
+    counts = merged.agg(
+        state("nueva").alias("nuevas"),
+        state("cambiada").alias("cambiadas"),
+        state("retirada").alias("retiradas"),
+        state("igual").alias("iguales"),
+        F.count_if("reescrita").alias("filas_reescritas"),
+    ).first().asDict()
+    if counts["filas_reescritas"]:
+        wh.replace("dim_variables_etf", drift.number_new_variables(merged, wh.max_id("dim_variables_etf")))
+
+    quarantined = flagged.agg(F.count_if(F.col("motivo").isNotNull())).first()[0]
+    failed = decoded.agg(F.count_if(~F.col("ok"))).first()[0]
+    set_aside = {"quarantined": quarantined, "failed_files": failed}
+    folder = f"{wh.root}/extracts/{run_at:%Y%m%dT%H%M%S}-refresh-{uuid.uuid4().hex[:8]}"
+    extracts = _write_set_aside(flagged, decoded, folder, set_aside)
+    elapsed = time.monotonic() - started
+    detalle = {
+        "metadata_ver": METADATA_VER, **counts, "filas_en_cuarentena": quarantined, "archivos_fallidos": failed,
+        "extractos": extracts, "tiempo_seg": round(elapsed, 3),
+    }
+    message = f"{counts['nuevas']} variables new, {counts['cambiadas']} changed, {counts['retiradas']} retired"
+    return append_audit_log(wh, "refresh_catalog", "ok", message, detalle, run_at, duracion_ms=int(elapsed * 1000))

@@ -44,6 +44,22 @@ def extend_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return loads.extend_catalog(spark, raw, roles, wh).loaded
 
 
+def refresh_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring all stored variables up to date with the catalog; returns the variable table."""
+    wh = warehouse_from(spark, folder, ["dim_variables_etf", "log_pipeline"])
+    raw, roles = _inputs(spark, folder)
+    loads.refresh_catalog(spark, raw, roles, wh)
+    return wh.read("dim_variables_etf")
+
+
+def reconcile_catalog_total(spark: SparkSession, folder: str, expected: int = q.CATALOG_VARIABLES) -> DataFrame:
+    """Extend the catalog, then compare the size of the whole variable table with the catalog's known size."""
+    wh = warehouse_from(spark, folder, ["dim_variables_etf", "log_pipeline"])
+    raw, roles = _inputs(spark, folder)
+    loads.extend_catalog(spark, raw, roles, wh)
+    return q.reconcile_total(wh.read("dim_variables_etf"), expected)
+
+
 def append_audit_log(spark: SparkSession, folder: str) -> DataFrame:
     """The audit row a full catalog load appends."""
     wh = warehouse_from(spark, folder, ["dim_variables_etf", "fact_valores_etf", "log_pipeline"])
