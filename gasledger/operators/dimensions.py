@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FIRST_YEAR, LAST_YEAR = 1990, 2024
@@ -28,16 +28,21 @@ MEASURE_BY_DATA_TYPE = {
 }
 
 
+def measure_of(data_type: str) -> Column:
+    """The measure looked up for a column of activity data types, NULL for an unknown type."""
+    mapping = F.create_map(*[F.lit(x) for pair in MEASURE_BY_DATA_TYPE.items() for x in pair])
+    return F.try_element_at(mapping, F.col(data_type))
+
+
 def resolve_variable_uids(activity_facts: DataFrame, categories: DataFrame, variables: DataFrame, gas: str | None) -> DataFrame:
     """Per (category code, measure) requested by the facts, the matching variable.
 
     Candidates are grouped by their lookup key first, so each request joins one
     row whatever the number of candidates; NULL matches NULL throughout.
     """
-    mapping = F.create_map(*[x for k, v in MEASURE_BY_DATA_TYPE.items() for x in (F.lit(k), F.lit(v))])
     requests = (
         activity_facts.join(F.broadcast(categories.select("categoria_id", "codigo_ipcc")), "categoria_id")
-        .select("codigo_ipcc", F.try_element_at(mapping, F.col("tipo_dato")).alias("medida"))
+        .select("codigo_ipcc", measure_of("tipo_dato").alias("medida"))
         .distinct()
     )
     gas_col = F.lit(gas).cast("string")

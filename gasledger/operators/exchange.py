@@ -45,9 +45,21 @@ def flatten_sector_values(elements: DataFrame, variables: DataFrame, version_id:
     rejects = classified.filter(F.col("motivo").isNotNull()).select(
         "entrega_id", "archivo_origen", "posicion", "variable_uid", "year", "type", "motivo"
     )
+    named = classified.withColumn("version_id", F.lit(version_id).cast("int"))
+    return _latest_values(named), rejects
+
+
+def flatten_all_versions(elements: DataFrame, variables: DataFrame, versions: DataFrame) -> DataFrame:
+    """The facts that ``flatten_sector_values`` gives for each version, in one pass over the elements."""
+    names = F.broadcast(versions.select("version_id", F.col("nombre_version").alias("data_version")))
+    return _latest_values(classify_elements(elements.join(names, "data_version"), variables))
+
+
+def _latest_values(classified: DataFrame) -> DataFrame:
+    """The value fact of each version, variable and year among accepted elements."""
     good = classified.filter(F.col("motivo").isNull())
     t = F.col("type")
-    latest = good.groupBy("variable_etf_id", "year").agg(
+    latest = good.groupBy("version_id", "variable_etf_id", "year").agg(
         F.max(
             F.struct(
                 F.col("recibido_en").alias("r"),
@@ -62,8 +74,8 @@ def flatten_sector_values(elements: DataFrame, variables: DataFrame, version_id:
         ).alias("w")
     )
     w = F.col("w")
-    facts = latest.select(
-        F.lit(version_id).cast("int").alias("version_id"),
+    return latest.select(
+        "version_id",
         F.col("variable_etf_id").cast("bigint"),
         (F.col("year") - (FIRST_YEAR - 1)).cast("int").alias("anho_id"),
         w["type"].alias("valor_tipo"),
@@ -73,7 +85,6 @@ def flatten_sector_values(elements: DataFrame, variables: DataFrame, version_id:
         w["description"].alias("descripcion"),
         F.lit(ORIGIN).alias("origen"),
     )
-    return facts, rejects
 
 
 def _payload_struct(t, number, nk, option):
@@ -218,10 +229,11 @@ def assemble_document(values: DataFrame, version_name: str | None, metadata_ver:
 
 
 def generate_report_json(
-    facts: DataFrame, variables: DataFrame, versions: DataFrame, version_id: int, sectors: list[str], sector_label: str, metadata_ver: str
+    facts: DataFrame, variables: DataFrame, versions: DataFrame, version_id: int, sectors: list[str] | None, sector_label: str, metadata_ver: str
 ) -> DataFrame:
-    """One report document for a version and sector(s), with checksum and state."""
-    var = variables.filter(F.col("sector").isin(sectors)).select("variable_etf_id", "variable_uid")
+    """One report document for a version and sector(s), or all variables, with checksum and state."""
+    chosen = variables if sectors is None else variables.filter(F.col("sector").isin(sectors))
+    var = chosen.select("variable_etf_id", "variable_uid")
     mine = facts.filter(F.col("version_id") == F.lit(version_id)).join(var, "variable_etf_id")
     year = (F.col("anho_id") + (FIRST_YEAR - 1)).cast("int")
     elem = _element_json(

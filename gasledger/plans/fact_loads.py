@@ -64,6 +64,12 @@ def stage_reports(wh: Warehouse, raw_reports: DataFrame, parsed: DataFrame | Non
 
 def load_sector_values(spark: SparkSession, raw_reports: DataFrame, wh: Warehouse, version_id: int, run_at: dt.datetime | None = None) -> DataFrame:
     """Land reports, flatten them for one version and upsert its value facts."""
+    store_sector_values(raw_reports, wh, version_id, run_at)
+    return wh.read("fact_valores_etf")
+
+
+def store_sector_values(raw_reports: DataFrame, wh: Warehouse, version_id: int, run_at: dt.datetime | None = None) -> int:
+    """What ``load_sector_values`` does; returns the number of rejected values."""
     started = time.monotonic()
     run_at = run_at or _now()
     # Documents are parsed once and feed both the staging and the flattening.
@@ -85,11 +91,17 @@ def load_sector_values(spark: SparkSession, raw_reports: DataFrame, wh: Warehous
         {"version_id": version_id, "valores": n_in, "rechazos": n_rejects, "tiempo_seg": round(time.monotonic() - started, 3)},
         run_at, version_id=version_id, duracion_ms=int((time.monotonic() - started) * 1000),
     )
-    return wh.read("fact_valores_etf")
+    return n_rejects
 
 
 def load_activity_facts(spark: SparkSession, raw: DataFrame, wh: Warehouse, version_id: int, run_at: dt.datetime | None = None) -> DataFrame:
     """Normalize staged spreadsheets for one version and upsert its activity facts."""
+    store_activity_facts(raw, wh, version_id, run_at)
+    return wh.read("fact_datos_actividad")
+
+
+def store_activity_facts(raw: DataFrame, wh: Warehouse, version_id: int, run_at: dt.datetime | None = None) -> int:
+    """What ``load_activity_facts`` does; returns the number of rejected rows."""
     started = time.monotonic()
     run_at = run_at or _now()
     resolved = write_through(act.resolve_rows(raw, wh.read("dim_departamentos"), wh.read("dim_categorias_ipcc")), "resolved")
@@ -109,7 +121,7 @@ def load_activity_facts(spark: SparkSession, raw: DataFrame, wh: Warehouse, vers
         {"version_id": version_id, "hechos": n_in, "rechazos": n_rejects, "tiempo_seg": round(time.monotonic() - started, 3)},
         run_at, version_id=version_id, duracion_ms=int((time.monotonic() - started) * 1000),
     )
-    return wh.read("fact_datos_actividad")
+    return n_rejects
 
 
 def append_quality_rows(wh: Warehouse, rows: DataFrame, run_at: dt.datetime | None = None) -> None:

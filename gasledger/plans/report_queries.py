@@ -10,7 +10,7 @@ from gasledger.operators import analytics as an
 from gasledger.operators import dimensions as dims
 from gasledger.operators import exchange as ex
 from gasledger.operators import quality as q
-from gasledger.operators import views
+from gasledger.operators import report_checks, views
 from gasledger.session import write_through
 from gasledger.sources import reports as rp
 from gasledger.tables import METADATA_VER, read_table
@@ -277,6 +277,29 @@ def check_stored_constraints(spark: SparkSession, folder: str) -> DataFrame:
     return q.stored_constraint_violations(tables)
 
 
+def validate_report_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored values that contradict their variable, their own type or their version's series."""
+    return report_checks.validate_report_values(
+        _t(spark, folder, "fact_valores_etf"), _t(spark, folder, "dim_variables_etf"),
+        _t(spark, folder, "dim_versiones"), _t(spark, folder, "ref_nk_codigos"),
+    )
+
+
+def report_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """How many editable variables of each version and sector have their whole series."""
+    return report_checks.report_completeness(
+        _t(spark, folder, "fact_valores_etf"), _t(spark, folder, "dim_variables_etf"), _t(spark, folder, "dim_versiones")
+    )
+
+
+def reconcile_report_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the warehouse stores the values that sector reports delivered, for every version."""
+    variables = _t(spark, folder, "dim_variables_etf")
+    elements = rp.report_elements(_t(spark, folder, "raw_reportes_sector"))
+    delivered = ex.flatten_all_versions(elements, variables, _t(spark, folder, "dim_versiones"))
+    return report_checks.reconcile_report_values(delivered, _t(spark, folder, "fact_valores_etf"), variables)
+
+
 def land_sector_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Stage every parseable delivery; unparseable ones are listed in an extract."""
     from gasledger.plans.workspace import warehouse_from
