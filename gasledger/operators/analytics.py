@@ -167,33 +167,32 @@ def quality_indicators(facts: DataFrame, variables: DataFrame, threshold: float)
     )
 
 
-def sum_area_vs_total(facts: DataFrame, categories: DataFrame, reference_totals: DataFrame, tolerance_pct: float) -> DataFrame:
-    """Summed hectares per version, year and category sector against a reference total.
-
-    Hectares are summed over categories below level 1; ``reference_totals``
-    holds (version_id, anho_id, sector, total_referencia).
-    valor_obtenido is the relative gap in percent; the row passes when it is
-    within ``tolerance_pct``. Groups without a reference total get no verdict.
+def sum_area_vs_total(facts: DataFrame, categories: DataFrame, official_areas: DataFrame, tolerance_pct: float) -> DataFrame:
+    """Summed hectares of activity facts against official land areas, per version, year and sector.
+
+    ``official_areas`` holds the areas of land registers, which add up. A category's hectares
+    count only where none of its sub-categories reports any for the same version, year and
+    department, since they are part of it. valor_obtenido is the relative gap in percent; the
+    row passes when it is within ``tolerance_pct``. Where facts or official areas are
+    missing, the row has no verdict.
     """
-    c = F.broadcast(categories.filter(F.col("nivel") > 1).select("categoria_id", "sector"))
-    area = (
-        facts.filter((F.col("tipo_dato") == "dato_actividad") & (F.col("unidad") == "ha") & F.col("valor").isNotNull())
-        .join(c, "categoria_id")
-        .groupBy("version_id", "anho_id", "sector")
-        .agg(F.sum("valor").cast(DEC).alias("hectareas"))
-    )
-    joined = area.join(reference_totals, ["version_id", "anho_id", "sector"], "left")
-    gap = F.try_divide(
-        F.abs(F.col("hectareas") - F.col("total_referencia")) * F.lit(100), F.col("total_referencia")
-    ).cast("double")
-    return joined.select(
-        "version_id",
-        "anho_id",
-        "sector",
+    keys = ["version_id", "anho_id", "sector"]
+    codes = F.broadcast(categories.select("categoria_id", "codigo_ipcc", "sector"))
+    hectares = facts.filter((F.col("tipo_dato") == "dato_actividad") & (F.col("unidad") == "ha") & F.col("valor").isNotNull()).join(codes, "categoria_id")
+    place = [F.col("version_id"), F.col("anho_id"), F.coalesce("departamento_id", F.lit(-1))]
+    parents = F.broadcast(category_ancestors(categories).select("codigo_ipcc", "ancestro"))
+    covered = hectares.join(parents, "codigo_ipcc").select(*[p.alias(f"_{k}") for k, p in enumerate(place)], "ancestro").distinct()
+    inside = (place[0] == F.col("_0")) & (place[1] == F.col("_1")) & (place[2] == F.col("_2")) & (F.col("codigo_ipcc") == F.col("ancestro"))
+    area = hectares.join(covered, inside, "left_anti").groupBy(*keys).agg(F.sum("valor").cast(DEC).alias("hectareas"))
+    total = official_areas.filter(F.col("superficie_ha").isNotNull()).groupBy(*keys).agg(F.sum("superficie_ha").cast(DEC).alias("total_referencia"))
+    difference = F.abs(F.col("hectareas") - F.col("total_referencia"))
+    gap = F.try_divide(100 * difference.cast("double"), F.col("total_referencia").cast("double"))
+    return area.join(total, keys, "full_outer").select(
+        *keys,
         F.lit("consistencia").alias("dimension_calidad"),
         F.lit("suma_hectareas_vs_total").alias("indicador"),
-        F.col("hectareas"),
-        F.col("total_referencia"),
+        "hectareas",
+        "total_referencia",
         gap.alias("valor_obtenido"),
         F.lit(float(tolerance_pct)).alias("umbral_aceptable"),
         (gap <= F.lit(float(tolerance_pct))).alias("aprobado"),
@@ -352,22 +351,23 @@ GROUP BY f.version_id, f.anho_id, var.sector
 
 AREA_TOLERANCE_PCT = 5.0
 
-SUM_AREA_VS_TOTAL_SQL = f"""
-WITH ha AS (
-  SELECT f.version_id, f.anho_id, c.sector, c.nivel, f.valor
+SUM_AREA_VS_TOTAL_SQL = CATEGORY_ANCESTORS_SQL.replace(
+    "SELECT codigo_ipcc, ancestro, CAST(min(profundidad) AS INTEGER) AS profundidad\nFROM up GROUP BY codigo_ipcc, ancestro",
+    f""", ha AS (
+  SELECT f.*, c.sector, c.codigo_ipcc
   FROM fact_datos_actividad f JOIN dim_categorias_ipcc c ON c.categoria_id = f.categoria_id
   WHERE f.tipo_dato = 'dato_actividad' AND f.unidad = 'ha' AND f.valor IS NOT NULL),
-area AS (SELECT version_id, anho_id, sector, CAST(sum(valor) AS DECIMAL(38,18)) AS hectareas
-         FROM ha WHERE nivel > 1 GROUP BY version_id, anho_id, sector),
-ref AS (SELECT version_id, anho_id, sector, sum(valor) AS total_referencia
-        FROM ha WHERE nivel = 1 GROUP BY version_id, anho_id, sector)
-SELECT a.version_id, a.anho_id, a.sector, 'consistencia' AS dimension_calidad,
-       'suma_hectareas_vs_total' AS indicador, a.hectareas, r.total_referencia,
-       CAST(CASE WHEN r.total_referencia <> 0
-                 THEN abs(a.hectareas - r.total_referencia) * 100 / r.total_referencia END AS DOUBLE) AS valor_obtenido,
-       {AREA_TOLERANCE_PCT} AS umbral_aceptable,
-       CAST(CASE WHEN r.total_referencia <> 0
-                 THEN abs(a.hectareas - r.total_referencia) * 100 / r.total_referencia END AS DOUBLE)
-         <= {AREA_TOLERANCE_PCT} AS aprobado
-FROM area a LEFT JOIN ref r ON r.version_id = a.version_id AND r.anho_id = a.anho_id AND r.sector = a.sector
-"""
+area AS (
+  SELECT version_id, anho_id, sector, CAST(sum(valor) AS DECIMAL(38,18)) AS hectareas FROM ha
+  WHERE NOT EXISTS (SELECT 1 FROM ha part JOIN up ON up.codigo_ipcc = part.codigo_ipcc
+                    WHERE up.ancestro = ha.codigo_ipcc AND part.version_id = ha.version_id AND part.anho_id = ha.anho_id
+                      AND part.departamento_id IS NOT DISTINCT FROM ha.departamento_id)
+  GROUP BY version_id, anho_id, sector),
+ref AS (SELECT version_id, anho_id, sector, CAST(sum(superficie_ha) AS DECIMAL(38,18)) AS total_referencia
+        FROM ref_superficie_sector WHERE superficie_ha IS NOT NULL GROUP BY version_id, anho_id, sector),
+gap AS (SELECT *, CASE WHEN total_referencia <> 0 THEN 100 * CAST(abs(hectareas - total_referencia) AS DOUBLE) / CAST(total_referencia AS DOUBLE) END AS pct
+        FROM area FULL OUTER JOIN ref USING (version_id, anho_id, sector))
+SELECT version_id, anho_id, sector, 'consistencia' AS dimension_calidad, 'suma_hectareas_vs_total' AS indicador,
+       hectareas, total_referencia, pct AS valor_obtenido, {AREA_TOLERANCE_PCT} AS umbral_aceptable, pct <= {AREA_TOLERANCE_PCT} AS aprobado
+FROM gap""",
+)

@@ -94,3 +94,36 @@ def number_new_variables(merged: DataFrame, last_id: int) -> DataFrame:
     fresh = merged.filter(F.col("estado") == "nueva").drop("variable_etf_id")
     numbered = number_in_order(fresh, ["archivo", "pos"], "variable_etf_id", last_id)
     return merged.filter(F.col("estado") != "nueva").select(*columns).unionByName(numbered.select(*columns))
+
+
+def successions(facts: DataFrame, variables: DataFrame, states: DataFrame) -> DataFrame:
+    """What becomes of each value fact stored on a retired variable.
+
+    The successor is the catalog variable with exactly the same name. ``estado`` is
+    'sin_sucesora' without one, 'ambigua' with several, 'ocupada' when it already has a fact
+    for that version and year or a fact with a smaller id moves there, else 'movida'.
+    """
+    current = variables.join(states, "variable_uid")
+    heirs = current.filter(F.col("estado") != "retirada").groupBy("nombre_completo").agg(
+        F.count(F.lit(1)).alias("n"), F.min("variable_uid").alias("uid_sucesora"), F.min("variable_etf_id").alias("id_sucesora")
+    )
+    retired = current.filter(F.col("estado") == "retirada").select("variable_etf_id", F.col("variable_uid").alias("uid_retirada"), "nombre_completo")
+    one = F.col("n") == 1
+    pairs = retired.join(heirs, "nombre_completo", "left").select(
+        "variable_etf_id", "uid_retirada", F.coalesce("n", F.lit(0)).alias("n"),
+        F.when(one, F.col("uid_sucesora")).alias("uid_sucesora"), F.when(one, F.col("id_sucesora")).alias("id_sucesora"),
+    )
+    concerned = facts.select("valor_etf_id", "version_id", "anho_id", "variable_etf_id").join(pairs, "variable_etf_id")
+
+    place = ["version_id", "id_sucesora", "anho_id"]
+    heirs_ids = pairs.select("id_sucesora").dropna().distinct()
+    taken = facts.select("version_id", F.col("variable_etf_id").alias("id_sucesora"), "anho_id").join(heirs_ids, "id_sucesora", "left_semi")
+    first = concerned.filter(F.col("n") == 1).groupBy(*place).agg(F.min("valor_etf_id").alias("_first"))
+    free = first.join(taken, place, "left_anti")
+    estado = (
+        F.when(F.col("n") == 0, "sin_sucesora").when(F.col("n") > 1, "ambigua")
+        .when(F.coalesce(F.col("_first") == F.col("valor_etf_id"), F.lit(False)), "movida").otherwise("ocupada")
+    )
+    return concerned.join(free, place, "left").select(
+        "valor_etf_id", "version_id", "anho_id", "uid_retirada", "uid_sucesora", estado.alias("estado"), "id_sucesora"
+    )

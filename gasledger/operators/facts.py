@@ -72,13 +72,14 @@ def new_value_facts(stored_version: DataFrame, incoming: DataFrame, start_id: in
 
 
 def upsert_activity_facts(
-    stored_version: DataFrame, incoming: DataFrame, start_id: int, batch_id: str, loaded_at: dt.datetime
+    stored_version: DataFrame, incoming: DataFrame, start_id: int, batch_id: str, loaded_at: dt.datetime, method: str | None = None
 ) -> DataFrame:
     """New contents of one version's activity facts after applying ``incoming``.
 
     The key matches NULL department to NULL. Stored rows of an incoming key
     collapse into the one with the smallest id, which takes the incoming value
-    and unit and keeps its other columns; other stored rows stay as they are.
+    and unit and keeps its other columns; other stored rows stay as they are. ``method``
+    names how the incoming values were estimated, if they were.
     """
     renamed = [f"_k{i}" for i in range(len(ACTIVITY_KEY))]
     inc = incoming.select(*[F.col(k).alias(r) for k, r in zip(ACTIVITY_KEY, renamed)], F.col("valor").alias("in_valor"), F.col("unidad").alias("in_unidad"))
@@ -94,7 +95,8 @@ def upsert_activity_facts(
     )
     updated = collapsed.select(
         *ACTIVITY_KEY,
-        *[F.col("s")[c].alias(c) for c in keep_cols if c not in ("valor", "unidad")],
+        *[F.col("s")[c].alias(c) for c in keep_cols if c not in ("valor", "unidad", "metodo_empalme")],
+        F.coalesce(F.lit(method), F.col("s")["metodo_empalme"]).alias("metodo_empalme"),
         F.col("s")["in_valor"].alias("valor"),
         F.col("s")["in_unidad"].alias("unidad"),
     )
@@ -109,7 +111,7 @@ def upsert_activity_facts(
         "unidad",
         F.lit(None).cast("string").alias("tier"),
         F.lit(None).cast("string").alias("fuente"),
-        F.lit(None).cast("string").alias("metodo_empalme"),
+        F.lit(method).cast("string").alias("metodo_empalme"),
         F.lit(batch_id).alias("id_lote_carga"),
         F.lit(loaded_at).cast("timestamp").alias("cargado_en"),
     )

@@ -7,6 +7,7 @@ explain rows in one pass; nothing is collected to the driver.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -253,6 +254,25 @@ def repeated_keys(rows: DataFrame, key: Sequence[str], id_column: str) -> DataFr
     return rows.join(firsts.where("_first < _last"), list(key)).where(F.col(id_column) > F.col("_first")).select(*rows.columns)
 
 
+def stored_key_conflicts(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows that repeat a unique key of their table: (tabla, clave, id, id_primero).
+
+    ``id_primero`` is the row that stands, the one with the smallest id. A key with a NULL in
+    it never conflicts.
+    """
+    from gasledger.tables import UNIQUE
+
+    parts = []
+    for name, rows in tables.items():
+        number = rows.columns[0]
+        for key in UNIQUE.get(name, []):
+            first = rows.dropna(subset=list(key)).groupBy(*key).agg(F.min(number).alias("_first"), F.max(number).alias("_last"))
+            later = rows.join(first.where("_first < _last"), list(key)).where(F.col(number) > F.col("_first"))
+            ids = [F.col(c).cast("bigint").alias(a) for c, a in ((number, "id"), ("_first", "id_primero"))]
+            parts.append(later.select(F.lit(name).alias("tabla"), F.lit(",".join(key)).alias("clave"), *ids))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def first_broken_rule(rules) -> "F.Column":
     """Name of the first rule whose violation holds, NULL when none does."""
     expr = None

@@ -263,7 +263,9 @@ def extend_catalog(
 def refresh_catalog(
     spark: SparkSession, raw_files: DataFrame, roles: DataFrame, wh: Warehouse, sectors=cat.ALL_SECTORS, run_at: dt.datetime | None = None
 ) -> DataFrame:
-    """Bring the stored variables up to date with today's catalog; return the audit row.
+    """Bring the stored variables up to date with today's catalog; return (variable_uid, estado).
+
+    ``estado`` is as in ``catalog_drift``.
 
     Ids never change and no variable is removed, so value facts keep their variable:
     attributes follow the catalog, retired variables stay, new ones get ids after all stored
@@ -298,4 +300,34 @@ def refresh_catalog(
         "extractos": extracts, "tiempo_seg": round(elapsed, 3),
     }
     message = f"{counts['nuevas']} variables new, {counts['cambiadas']} changed, {counts['retiradas']} retired"
-    return append_audit_log(wh, "refresh_catalog", "ok", message, detalle, run_at, duracion_ms=int(elapsed * 1000))
+    append_audit_log(wh, "refresh_catalog", "ok", message, detalle, run_at, duracion_ms=int(elapsed * 1000))
+    return merged.select("variable_uid", "estado")
+
+
+def replace_retired_variables(
+    spark: SparkSession, raw_files: DataFrame, roles: DataFrame, wh: Warehouse, run_at: dt.datetime | None = None
+) -> DataFrame:
+    """Refresh the catalog, then move value facts of retired variables to their successors.
+
+    Returns one row per such fact with its ``estado``. Only the versions that hold a moved
+    fact are rewritten; a second run finds nothing left to move.
+    """
+    started = time.monotonic()
+    run_at = run_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    states = refresh_catalog(spark, raw_files, roles, wh, run_at=run_at)
+    facts = wh.read("fact_valores_etf")
+    decided = write_through(drift.successions(facts, wh.read("dim_variables_etf"), states), "successions")
+    counts = {r["estado"]: r["n"] for r in decided.groupBy("estado").agg(F.count(F.lit(1)).alias("n")).collect()}
+    moved = decided.filter(F.col("estado") == "movida").select("valor_etf_id", F.col("id_sucesora").alias("_to"))
+    versions = [r[0] for r in decided.filter(F.col("estado") == "movida").select("version_id").distinct().collect()]
+    if versions:
+        touched = wh.read("fact_valores_etf", partitions=versions).join(moved, "valor_etf_id", "left")
+        variable = F.coalesce("_to", "variable_etf_id")
+        wh.replace_partitions("fact_valores_etf", touched.withColumn("variable_etf_id", variable).drop("_to"), versions)
+    elapsed = time.monotonic() - started
+    stuck = sum(counts.values()) - counts.get("movida", 0)
+    append_audit_log(
+        wh, "replace_retired_variables", outcome(stuck), f"{counts.get('movida', 0)} values moved, {stuck} could not move",
+        {**counts, "tiempo_seg": round(elapsed, 3)}, run_at, duracion_ms=int(elapsed * 1000),
+    )
+    return decided.drop("id_sucesora")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gasledger.operators import activity as act
+from gasledger.operators import activity_series as series
 from gasledger.operators import exchange as ex
 from gasledger.operators import facts as fx
 from gasledger.operators.keys import number_in_order
@@ -124,6 +125,36 @@ def store_activity_facts(raw: DataFrame, wh: Warehouse, version_id: int, run_at:
     return n_rejects
 
 
+def fill_activity_gaps(raw: DataFrame, wh: Warehouse, version_id: int, run_at: dt.datetime | None = None) -> DataFrame:
+    """Load one version's activity data, then fill missing years inside each series; returns the filled values.
+
+    Gaps between different units stay open and are listed in an extract. Known values don't change.
+    """
+    started, run_at = time.monotonic(), run_at or _now()
+    rejected = store_activity_facts(raw, wh, version_id, run_at)
+    name = "fact_datos_actividad"
+    stored = wh.read(name, partitions=[version_id])
+    spans = write_through(series.gaps(stored), "gaps")
+    filled = write_through(series.interpolate(spans), "filled")
+    n_filled = filled.count()
+    if n_filled:
+        batch = str(uuid.uuid5(uuid.NAMESPACE_URL, f"gaps/{version_id}/{run_at.isoformat()}"))
+        incoming = filled.withColumn("valor", F.col("valor").cast("decimal(38,18)"))
+        part = fx.upsert_activity_facts(stored, incoming, wh.max_id(name), batch, run_at, series.METHOD)
+        wh.replace_partitions(name, part, [version_id])
+    still_open = spans.filter(~series.same_unit())
+    folder = f"{wh.root}/extracts/{run_at:%Y%m%dT%H%M%S}-huecos-{uuid.uuid4().hex[:8]}"
+    n_open = still_open.count()
+    export_csv(still_open, f"{folder}/huecos_abiertos", rows=n_open)
+    elapsed = time.monotonic() - started
+    append_audit_log(
+        wh, "fill_activity_gaps", outcome(rejected), f"{n_filled} values filled for version {version_id}, {n_open} gaps left open",
+        {"version_id": version_id, "rellenados": n_filled, "huecos_abiertos": n_open, "extractos": folder, "tiempo_seg": round(elapsed, 3)},
+        run_at, version_id=version_id, duracion_ms=int(elapsed * 1000),
+    )
+    return filled
+
+
 def append_quality_rows(wh: Warehouse, rows: DataFrame, run_at: dt.datetime | None = None) -> None:
     """Append indicator rows to the quality-control table with new ids."""
     start = wh.max_id("control_calidad")
@@ -146,18 +177,6 @@ def store_generated_report(wh: Warehouse, doc: DataFrame, generated_by: str = "g
     )
 
 
-def reference_area_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Sector hectare totals reported on level-1 categories, per version and year."""
-    facts = read_table(spark, folder, "fact_datos_actividad")
-    cats = read_table(spark, folder, "dim_categorias_ipcc").filter(F.col("nivel") == 1)
-    return (
-        facts.filter((F.col("tipo_dato") == "dato_actividad") & (F.col("unidad") == "ha") & F.col("valor").isNotNull())
-        .join(F.broadcast(cats.select("categoria_id", "sector")), "categoria_id")
-        .groupBy("version_id", "anho_id", "sector")
-        .agg(F.sum("valor").alias("total_referencia"))
-    )
-
-
 # ---------------------------------------------------------------------------
 # Jobs over a folder of tables, each in a fresh warehouse.
 
@@ -207,6 +226,12 @@ def load_activity_facts_job(spark: SparkSession, folder: str, version_id: int |
     return load_activity_facts(spark, read_table(spark, folder, "raw_datos_actividad"), wh, vid)
 
 
+def fill_activity_gaps_job(spark: SparkSession, folder: str, version_id: int | None = None) -> DataFrame:
+    wh = warehouse_from(spark, folder, ACTIVITY_TABLES)
+    vid = _active(spark, folder) if version_id is None else version_id
+    return fill_activity_gaps(read_table(spark, folder, "raw_datos_actividad"), wh, vid)
+
+
 def upsert_activity_facts_job(spark: SparkSession, folder: str, version_id: int | None = None) -> DataFrame:
     wh = warehouse_from(spark, folder, ["fact_datos_actividad"])
     vid = _active(spark, folder) if version_id is None else version_id

@@ -52,6 +52,13 @@ def refresh_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return wh.read("dim_variables_etf")
 
 
+def replace_retired_variables(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh the catalog and move values of retired variables to their successors; returns what became of each."""
+    wh = warehouse_from(spark, folder, ["dim_variables_etf", "fact_valores_etf", "log_pipeline"])
+    raw, roles = _inputs(spark, folder)
+    return loads.replace_retired_variables(spark, raw, roles, wh)
+
+
 def reconcile_catalog_total(spark: SparkSession, folder: str, expected: int = q.CATALOG_VARIABLES) -> DataFrame:
     """Extend the catalog, then compare the size of the whole variable table with the catalog's known size."""
     wh = warehouse_from(spark, folder, ["dim_variables_etf", "log_pipeline"])

@@ -10,7 +10,7 @@ from gasledger.operators import analytics as an
 from gasledger.operators import dimensions as dims
 from gasledger.operators import exchange as ex
 from gasledger.operators import quality as q
-from gasledger.operators import report_checks, views
+from gasledger.operators import report_checks, report_tables, views
 from gasledger.session import write_through
 from gasledger.sources import reports as rp
 from gasledger.tables import METADATA_VER, read_table
@@ -148,12 +148,31 @@ def quality_indicators(spark: SparkSession, folder: str, threshold: float = an.Q
 
 
 def sum_area_vs_total(spark: SparkSession, folder: str, tolerance_pct: float = an.AREA_TOLERANCE_PCT) -> DataFrame:
-    """Summed hectares of sub-categories against the sector total (level-1 facts)."""
-    from gasledger.plans.fact_loads import reference_area_totals
+    """Summed hectares of activity facts against the official areas of land registers."""
+    return an.sum_area_vs_total(
+        _t(spark, folder, "fact_datos_actividad"), _t(spark, folder, "dim_categorias_ipcc"),
+        _t(spark, folder, "ref_superficie_sector"), tolerance_pct,
+    )
+
+
+def common_reporting_tables(spark: SparkSession, folder: str, version_id: int | None = None) -> DataFrame:
+    """One version as common reporting tables; the active version by default."""
+    vid = active_version(spark, folder)[0] if version_id is None else version_id
+    return report_tables.common_reporting_tables(
+        _t(spark, folder, "fact_valores_etf"), _t(spark, folder, "dim_variables_etf"), _t(spark, folder, "ref_nk_codigos"), vid
+    )
+
+
+def key_categories(spark: SparkSession, folder: str, share: int = 95) -> DataFrame:
+    """The categories that make up most of each gas, per version and year."""
+    return report_tables.key_categories(_t(spark, folder, "fact_valores_etf"), _t(spark, folder, "dim_variables_etf"), share)
+
+
+def check_stored_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored rows that repeat a unique key of their table."""
+    from gasledger.tables import UNIQUE
 
-    facts = _t(spark, folder, "fact_datos_actividad")
-    cats = _t(spark, folder, "dim_categorias_ipcc")
-    return an.sum_area_vs_total(facts, cats, reference_area_totals(spark, folder), tolerance_pct)
+    return q.stored_key_conflicts({name: _t(spark, folder, name) for name in UNIQUE})
 
 
 def value_quantiles(spark: SparkSession, folder: str) -> DataFrame:

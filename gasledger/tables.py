@@ -47,6 +47,9 @@ SCHEMAS: dict[str, T.StructType] = {
         "nombre_etf string, codigo_padre string, activa boolean"
     ),
     "ref_roles_sector": _schema("role_node_uid string, sector string"),
+    "ref_superficie_sector": _schema(
+        "superficie_id bigint, version_id int, anho_id int, sector string, superficie_ha decimal(38,18), registro string"
+    ),
     "raw_catalogo_etf": _schema("archivo string, contenido binary, recibido_en timestamp"),
     "raw_reportes_sector": _schema(
         "entrega_id bigint, archivo_origen string, sector string, contenido string, "

@@ -11,7 +11,7 @@ import duckdb
 TABLES = (
     "dim_versiones", "dim_departamentos", "ref_nk_codigos", "dim_categorias_ipcc", "ref_roles_sector",
     "raw_catalogo_etf", "raw_reportes_sector", "raw_datos_actividad", "dim_variables_etf",
-    "fact_valores_etf", "fact_datos_actividad",
+    "fact_valores_etf", "fact_datos_actividad", "ref_superficie_sector",
 )
 
 

@@ -41,6 +41,10 @@ def warehouse(spark):
     return wh
 
 
+def last_audit(wh):
+    return wh.read("log_pipeline").orderBy(F.desc("log_id")).first()
+
+
 def today(spark):
     return catalog(
         spark,
@@ -51,7 +55,8 @@ def today(spark):
 
 
 def test_ids_stay_attributes_follow_and_retired_variables_remain(spark, warehouse):
-    audit = catalog_loads.refresh_catalog(spark, today(spark), roles(spark), warehouse).first()
+    catalog_loads.refresh_catalog(spark, today(spark), roles(spark), warehouse)
+    audit = last_audit(warehouse)
     found = {r["variable_uid"]: r.asDict() for r in warehouse.read("dim_variables_etf").collect()}
     new = {"codigo_ipcc": "1.", "nombre_completo": "[1. Fuel]", "medida": "1. Fuel", "gas_codigo": None, "parametro": None,
            "unidad": "1. Fuel", "sector": "energy", "es_editable": None}
@@ -69,9 +74,9 @@ def test_ids_stay_attributes_follow_and_retired_variables_remain(spark, warehous
 def test_a_second_run_changes_nothing(spark, warehouse):
     catalog_loads.refresh_catalog(spark, today(spark), roles(spark), warehouse)
     once = canonical(spark_rows(warehouse.read("dim_variables_etf")))
-    audit = catalog_loads.refresh_catalog(spark, today(spark), roles(spark), warehouse).first()
+    catalog_loads.refresh_catalog(spark, today(spark), roles(spark), warehouse)
     assert canonical(spark_rows(warehouse.read("dim_variables_etf"))) == once
-    assert json.loads(audit["detalle"])["filas_reescritas"] == 0
+    assert json.loads(last_audit(warehouse)["detalle"])["filas_reescritas"] == 0
 
 
 def test_a_failed_run_leaves_the_old_table(spark, warehouse, monkeypatch):
@@ -115,3 +120,28 @@ def test_total_against_the_known_size(spark, sf001):
     n = wh.read("dim_variables_etf").count()
     assert [tuple(r) for r in load_queries.reconcile_catalog_total(spark, sf001, n + 3).collect()] == [(n, n + 3, -3, False)]
     assert [tuple(r) for r in q.reconcile_total(wh.read("dim_variables_etf"), n).collect()] == [(n, n, 0, True)]
+
+
+def test_values_of_retired_variables_move_to_their_successor(spark, warehouse):
+    """Variables 21 to 25 are retired; 31 took the name of 21 and 25, 32 that of 22, and both 33 and 34 that of 23."""
+    names = {21: "[1. a]", 25: "[1. a]", 22: "[1. b]", 23: "[1. c]", 24: "[1. d]", 31: "[1. a]", 32: "[1. b]", 33: "[1. c]", 34: "[1. c]"}
+    warehouse.replace("dim_variables_etf", table(spark, "dim_variables_etf", [
+        stored(n, n, nombre_completo=names[n]) for n in (21, 22, 23, 24, 25, 32)]))
+    rows = [(1, 21, 1), (2, 25, 1), (3, 21, 2), (4, 22, 1), (5, 32, 1), (6, 22, 2), (7, 23, 1), (8, 24, 1)]
+    warehouse.replace("fact_valores_etf", table(spark, "fact_valores_etf", [
+        {"valor_etf_id": i, "version_id": 1, "variable_etf_id": v, "anho_id": y, "valor_tipo": "NK", "valor_nk": i, "origen": "t"} for i, v, y in rows]
+        + [{"valor_etf_id": 9, "version_id": 2, "variable_etf_id": 22, "anho_id": 1, "valor_tipo": "NK", "valor_nk": 9, "origen": "t"}]))
+    files = catalog(spark, [variable(n, names[n], "energy") for n in (31, 32, 33, 34)])
+
+    found = catalog_loads.replace_retired_variables(spark, files, roles(spark), warehouse).collect()
+    assert {r["valor_etf_id"]: (r["uid_retirada"], r["uid_sucesora"], r["estado"]) for r in found} == {
+        1: (uid(21), uid(31), "movida"), 2: (uid(25), uid(31), "ocupada"), 3: (uid(21), uid(31), "movida"), 4: (uid(22), uid(32), "ocupada"),
+        6: (uid(22), uid(32), "movida"), 7: (uid(23), None, "ambigua"), 8: (uid(24), None, "sin_sucesora"), 9: (uid(22), uid(32), "movida")}
+    assert last_audit(warehouse)["resultado"] == "warning"
+
+    variables = {r["variable_etf_id"]: r["variable_uid"] for r in warehouse.read("dim_variables_etf").collect()}
+    after = {r["valor_etf_id"]: (variables[r["variable_etf_id"]], r["valor_nk"]) for r in warehouse.read("fact_valores_etf").collect()}
+    moved = {1: 31, 3: 31, 6: 32, 9: 32}
+    assert after == {i: (uid(moved.get(i, v)), i) for i, v, _ in [*rows, (9, 22, 1)]}
+    again = catalog_loads.replace_retired_variables(spark, files, roles(spark), warehouse)
+    assert again.where("estado = 'movida'").count() == 0
