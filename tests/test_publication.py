@@ -11,7 +11,7 @@ from catalog_files import NOON, table, uid
 from compare import canonical, spark_rows
 from gasledger.operators import exchange as ex
 from gasledger.operators import report_checks
-from gasledger.plans import publication, report_queries
+from gasledger.plans import fact_loads, publication, report_queries
 from gasledger.session import new_work_dir
 from gasledger.sources import reports as rp
 from gasledger.sources.warehouse import Warehouse
@@ -137,6 +137,16 @@ def test_publishing_twice_delivers_one_report(spark, warehouse):
     assert warehouse.read("json_generados").count() == 2
 
 
+def test_appending_leaves_stored_facts_untouched(spark, warehouse, tmp_path):
+    for name in ("dim_versiones", "dim_variables_etf", "fact_valores_etf"):
+        warehouse.read(name).write.parquet(f"{tmp_path}/{name}.parquet")
+    report(spark, number(1, 1995, 100), number(7, 1991, 4.5), number(6, 2024, 1)).write.parquet(f"{tmp_path}/raw_reportes_sector.parquet")
+    before = {tuple(r) for r in warehouse.read("fact_valores_etf").collect()}
+    after = {tuple(r) for r in fact_loads.append_value_facts_job(spark, str(tmp_path), 2).collect()}
+    assert before < after
+    assert sorted(r[:6] for r in after - before) == [(4, 2, 6, 35, "numeric", 1), (5, 2, 7, 2, "numeric", Decimal("4.5"))]
+
+
 def test_each_rule_for_report_values(spark, warehouse):
     variables = table(spark, "dim_variables_etf", [variable(1, "x", nke_permitido=False), variable(2, "x", nke_permitido=None)])
     good = [fact(1, 2, 1990, kind="NK", valor_nk=16), fact(2, 9, 2000, kind="NK", valor_nk=16), fact(3, 1, 1995, valor_numerico=Decimal(0)),
