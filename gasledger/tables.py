@@ -107,21 +107,30 @@ SCHEMAS: dict[str, T.StructType] = {
         "entrega_id bigint, archivo_origen string, posicion int, variable_uid string, "
         "year int, type string, motivo string"
     ),
-    "rechazos_actividad": _schema("id bigint, archivo_origen string, id_lote_carga string, motivo string"),
-    # Per (file, load, group) partial aggregates of staged activity rows.
+    "rechazos_actividad": _schema("id bigint, archivo_origen string, id_lote_carga string, motivo string, cubo int"),
+    # What a continuous load keeps of staged activity rows, by file: each row's group, and
+    # partial results per load and group.
+    "filas_actividad": _schema(
+        "id bigint, archivo_origen string, id_lote_carga string, motivo string, anho int, departamento_id int, "
+        "categoria_id int, tipo_dato_actividad string, lote_stream bigint, cubo int"
+    ),
     "aportes_actividad": _schema(
         "archivo_origen string, id_lote_carga string, motivo string, anho int, departamento_id int, "
         "categoria_id int, tipo_dato_actividad string, unit_lo string, unit_hi string, "
         "null_units bigint, value_lo decimal(38,18), value_hi decimal(38,18), "
-        "value_sum decimal(38,18), filas bigint, last_loaded timestamp, last_id bigint, lote_stream bigint"
+        "value_sum decimal(38,18), filas bigint, last_loaded timestamp, last_id bigint, lote_stream bigint, cubo int"
     ),
 }
 
 # Fact tables are stored partitioned by report version, so a load of one
-# version rewrites only that version's files.
+# version rewrites only that version's files. What continuous loads keep by file is
+# partitioned by buckets of files.
 PARTITION_COLUMNS: dict[str, str] = {
     "fact_valores_etf": "version_id",
     "fact_datos_actividad": "version_id",
+    "aportes_actividad": "cubo",
+    "filas_actividad": "cubo",
+    "rechazos_actividad": "cubo",
 }
 
 # Foreign keys: child table -> (column, parent table, parent column). A

@@ -15,6 +15,7 @@ from gasledger.plans import catalog_loads, fact_loads, report_queries
 from gasledger.plans.workspace import warehouse_from
 from gasledger.session import new_work_dir
 from gasledger.sources import reports as rp
+from gasledger.streaming.activity import TABLES as STREAM_TABLES
 from gasledger.streaming.activity import stream_activity_staging
 from gasledger.tables import SCHEMAS, read_table
 
@@ -110,7 +111,7 @@ def test_activity_stream_rejects_groups_and_forgets_replaced_loads(spark, sf001)
                 "dato_actividad": Decimal(value)}
 
     landing = new_work_dir(spark, "landing")
-    wh = warehouse_from(spark, sf001, ["dim_departamentos", "dim_categorias_ipcc", "rechazos_actividad", "aportes_actividad"])
+    wh = warehouse_from(spark, sf001, STREAM_TABLES)
 
     def rejects_after(*rows):
         _table(spark, "raw_datos_actividad", rows).coalesce(1).write.mode("append").parquet(landing)
@@ -122,6 +123,15 @@ def test_activity_stream_rejects_groups_and_forgets_replaced_loads(spark, sf001)
     factors = [row(i, "x", kind="factor_emision", value=i, file="b") for i in (6, 7)]
     assert rejects_after(row(5, "two"), *factors) == (1, {(6, "factor_conflict"), (7, "factor_conflict")})
 
+    # A new file rewrites what is kept of files that share a group with it, and nothing else.
+    def folders(name):
+        return {e["path"] for e in wh._manifest(name)[1]}
+
+    before = {name: folders(name) for name in ("filas_actividad", "aportes_actividad", "rechazos_actividad")}
+    assert rejects_after(row(8, "y", unit="km2", year=2001, file="c"), row(9, "y", unit="ha", year=2001, file="c")) == (
+        1, {(6, "factor_conflict"), (7, "factor_conflict"), (8, "mixed_units"), (9, "mixed_units")})
+    assert all(before[name] < folders(name) for name in before)
+
 
 def test_queries_leave_nothing_cached(spark, sf001):
     spark.catalog.clearCache()

@@ -36,7 +36,7 @@ def _land_in_parts(spark, folder, name, key, parts):
 
 def test_activity_stream_with_restart_equals_batch(spark, sf001):
     landing, _ = _land_in_parts(spark, sf001, "raw_datos_actividad", "id", 3)
-    wh = warehouse_from(spark, sf001, ["dim_departamentos", "dim_categorias_ipcc", "rechazos_actividad", "aportes_actividad"])
+    wh = warehouse_from(spark, sf001, sa.TABLES)
     # First run sees two of three files, the restart sees the third.
     first = sa.stream_activity_staging(spark, f"{landing}/part-00[01]/*.parquet", wh, 3)
     first.count()
