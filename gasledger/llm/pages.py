@@ -20,13 +20,17 @@ INLINE = frozenset(
 )
 NEVER = frozenset(
     "aside button canvas dialog footer form head header iframe input label menu nav noscript object script select style svg "
-    "template textarea".split()
+    "template textarea title".split()
 )
 NEVER_NAMED = re.compile(
     r"(?i)(^|[\s_-])(ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu|nav|"
     r"navbar|newsletter|notice|pagination|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|"
     r"widget)($|[\s_-])"
 )
+COMMENT = re.compile(r"(?i)(^|[\s_-])(comments?|replies|reply)($|[\s_-])")
+# Classes such as has-sidebar tell what lies inside an element, not what it is.
+ABOUT_INSIDE = re.compile(r"(?i)(^|\s)(has|with|no)[_-]\S+")
+HEADING = re.compile(r"(?i)(^|\s)\S*header\S*")
 NEVER_ROLES = frozenset("banner complementary contentinfo dialog form navigation search".split())
 MAIN = frozenset(["article", "main"])
 ENDED_BY = {
@@ -47,6 +51,7 @@ class Element:
     tag: str
     unwanted: bool = False
     main: bool = False
+    holds_main: bool = False
     parts: list = field(default_factory=list)
     name: int = 0
     words: int = 0
@@ -65,10 +70,13 @@ class _Tree(HTMLParser):
         while len(self.open) > 1 and tag in ENDED_BY.get(self._block(), ()):
             self._close(self._block())
         given = {k: v or "" for k, v in attrs if k in ("class", "id", "role", "hidden", "aria-hidden")}
-        main = tag in MAIN or given.get("role") in MAIN
-        named = f"{given.get('class', '')} {given.get('id', '')}"
+        named = ABOUT_INSIDE.sub(" ", f"{given.get('class', '')} {given.get('id', '')}")
+        main = (tag in MAIN or given.get("role") in MAIN) and not COMMENT.search(named)
+        headed = tag == "header" and any(e.main for e in self.open)  # an article's own header, with its title
+        if headed:
+            named = HEADING.sub(" ", named)
         unwanted = (
-            (tag in NEVER and not (tag == "header" and any(e.main for e in self.open)))
+            (tag in NEVER and not headed)
             or given.get("role") in NEVER_ROLES
             or "hidden" in given
             or given.get("aria-hidden") == "true"
@@ -118,6 +126,9 @@ def parse(html: str | None) -> Element:
                 name.update(part.name.to_bytes(8, "big", signed=True))
                 element.words += part.words
                 element.linked += part.words if part.tag == "a" else part.linked
+                if element.tag == "form" and (part.main or part.holds_main):
+                    element.unwanted = False  # some sites wrap the whole page in a form
+                element.holds_main |= not part.unwanted and (part.main or part.holds_main)
             elif text := " ".join(part.split()):
                 name.update(text.encode("utf-8", "replace"))
                 element.words += text.count(" ") + 1
@@ -179,7 +190,9 @@ def _subtrees(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _extract(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         known = [frozenset() if names is None else frozenset(names) for names in frame["templates"]]
-        frame["text"] = [main_text(parse(html), names) for html, names in zip(frame["html"], known)]
+        trees = map(parse, frame["html"])
+        # Where templates are all that a page has, they are its text.
+        frame["text"] = [main_text(tree, names) or main_text(tree, frozenset()) for tree, names in zip(trees, known)]
         frame["n_chars"] = frame["text"].str.len().astype("int64")
         yield frame[["id", "url", "text", "n_chars"]]
 
@@ -195,17 +208,18 @@ def extract_pages(
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader
     comments go by their tag, role or class. So does each element whose whole subtree recurs
-    on at least ``least_pages`` pages of its host, however many pages that has.
+    on at least ``least_pages`` different pages of its host, however many pages that has. Pages
+    with equal html count as one, and a page that consists of templates alone keeps them.
 
     Each page is given only the templates that it holds. Null, empty and broken pages give what text they have; pages
-    without a host in their address share one. Repeated rows count as pages of their own.
+    without a host in their address share one. Repeated rows get equal texts.
     Other columns are not used.
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url_column).cast("string"), r"^[a-zA-Z][\w+.-]*://([^/?#]+)", 1)), F.lit(""))
     rows = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"), host.alias("host"), F.col(html_column).cast("string").alias("html"))
-    rows = rows.withColumn("page", F.xxhash64("id", "url", "html"))
+    rows = rows.withColumn("page", F.xxhash64("host", "html"))
     found = rows.select("host", "page", "html").mapInPandas(_subtrees, "host string, page bigint, names array<bigint>")
-    found = materialize(found, "subtrees").select("host", "page", F.explode("names").alias("name"))
+    found = materialize(found.dropDuplicates(["page"]), "subtrees").select("host", "page", F.explode("names").alias("name"))
     common = found.groupBy("host", "name").agg(F.count("*").alias("pages")).where(F.col("pages") >= least_pages)
     common = materialize(common.select("host", "name"), "templates")
     held = found.join(common, ["host", "name"]).groupBy("page").agg(F.collect_set("name").alias("templates"))

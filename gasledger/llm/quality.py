@@ -102,20 +102,20 @@ def measure(texts: pa.Array) -> tuple[list[np.ndarray], pa.Array, pa.Array]:
     )
 
 
-def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hashes of each text's distinct normalised lines, with their numbers of words."""
     for batch in slices(batches, "text"):
-        measures, lines, sizes = measure(batch.column("text"))
-        columns = [pa.array(m.astype(np.int64)) for m in measures]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), batch.column("host"), batch.column("text"), *columns, lines, sizes],
-            names=["id", "host", "text", *MEASURES, "lines", "sizes"],
-        )
+        _, lines, sizes = measure(batch.column("text"))
+        yield pa.RecordBatch.from_arrays([batch.column("host"), batch.column("key"), lines, sizes], names=["host", "key", "lines", "sizes"])
 
 
-def _clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The measures of each text, and the text without its common lines."""
     for batch in slices(batches, "text"):
+        measures, _, _ = measure(batch.column("text"))
         text = without_lines(batch.column("text"), batch.column("common"))
-        yield pa.RecordBatch.from_arrays([batch.column("row"), text], names=["row", "text"])
+        columns = [pa.array(m.astype(np.int64)) for m in measures]
+        yield pa.RecordBatch.from_arrays([batch.column("id"), *columns, batch.column("lost"), text], names=["id", *MEASURES, "lost", "text"])
 
 
 def quality_rules(
@@ -131,41 +131,39 @@ def quality_rules(
 
     A document fails the base rules with fewer than ``least_words`` words, or when more
     than half of its words lie in three-word windows that it repeats. Otherwise lines decide:
-    a line is common on its host when more than ``least_documents`` documents
-    hold it, however often each does and however many the host has. ``text`` is the document's
+    a line is common on its host when more than ``least_documents`` different texts
+    hold it, however often each does and however many the host has; copies of a text count once. ``text`` is the document's
     text without its common lines. A document is depleted, and not kept, when they held more
     than ``depleted_share`` of its words. The measures are those of the text as given.
 
     Null and empty texts have no words and fail. Documents with a null host share one.
-    Repeated rows and ids each count as documents of their own. Other columns are not used.
+    Repeated rows and ids get a row each. Other columns are not used.
+
+    Only hashes of lines are written on the way, and each text is shuffled once at most.
     """
     rows = docs.select(
         F.col(id_column).alias("id"),
         F.coalesce(F.col(host_column).cast("string"), F.lit("")).alias("host"),
         F.col(text_column).cast("string").alias("text"),
     )
+    rows = rows.withColumn("key", F.xxhash64("host", "text"))
     kind = rows.schema["id"].dataType.simpleString()
-    longs = ", ".join(f"{m} bigint" for m in MEASURES)
-    measured = rows.mapInArrow(_measure, f"id {kind}, host string, text string, {longs}, lines array<bigint>, sizes array<bigint>")
-    measured = materialize(measured.withColumn("row", F.monotonically_increasing_id()), "measures")
-
-    lines = measured.select("row", "host", F.explode(F.arrays_zip("lines", "sizes")).alias("line"))
-    lines = lines.select("row", "host", "line.lines", "line.sizes")
-    common = lines.groupBy("host", "lines").agg(F.count("*").alias("n")).where(F.col("n") > least_documents)
+    found = rows.select("host", "key", "text").mapInArrow(_lines, "host string, key bigint, lines array<bigint>, sizes array<bigint>")
+    lines = materialize(found, "lines").select("host", "key", F.inline(F.arrays_zip("lines", "sizes")))
+    common = lines.groupBy("host", "lines").agg(F.count_distinct("key").alias("n")).where(F.col("n") > least_documents)
     common = materialize(common.select("host", "lines"), "common_lines")
-    lost = lines.join(common, ["host", "lines"]).groupBy("row").agg(F.sum("sizes").alias("lost"), F.collect_list("lines").alias("common"))
+    lost = lines.join(common, ["host", "lines"]).distinct().groupBy("key").agg(F.sum("sizes").alias("lost"), F.collect_list("lines").alias("common"))
     lost = materialize(lost, "lost_lines")
 
+    longs = ", ".join(f"{m} bigint" for m in MEASURES)
+    measured = rows.join(lost, "key", "left").select("id", "text", "common", F.coalesce("lost", F.lit(0)).cast("bigint").alias("lost"))
+    measured = measured.mapInArrow(_finish, f"id {kind}, {longs}, lost bigint, text string")
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    removed = F.coalesce("lost", F.lit(0))
-    results = measured.join(lost, "row", "left").select(
+    return measured.select(
         "id",
         *MEASURES,
-        removed.alias("n_common_words"),
+        F.col("lost").alias("n_common_words"),
         failed.alias("base_failed"),
-        (~failed & (removed <= depleted_share * F.col("n_words"))).alias("kept"),
+        (~failed & (F.col("lost") <= depleted_share * F.col("n_words"))).alias("kept"),
         "text",
-        "common",
     )
-    results = results.select("text", "common", F.struct(*results.columns[:-2]).alias("row"))
-    return results.mapInArrow(_clean, f"row {results.schema['row'].dataType.simpleString()}, text string").select("row.*", "text")

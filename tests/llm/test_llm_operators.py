@@ -135,6 +135,35 @@ def test_common_lines_go_on_hosts_of_any_size(spark):
     assert found[7002] == ("share this page\nend", 0) and found[7003] == (None, 0)
 
 
+def test_copies_of_a_text_count_once(spark):
+    rows = [(k, words(0, 60) + "\nshared line", "a") for k in range(30)] + [(100 + k, words(100 * k, 60) + "\nshared line", "a") for k in range(1, 20)]
+    found = {r["id"]: (r["kept"], r["n_common_words"]) for r in quality_rules(documents(spark, rows)).collect()}
+    assert len(found) == 49 and set(found.values()) == {(True, 0)}
+    more = quality_rules(documents(spark, [*rows, (200, words(9000, 60) + "\nshared line", "a")])).collect()
+    assert {(r["kept"], r["n_common_words"]) for r in more} == {(True, 2)}
+
+
+def test_pages_keep_articles_on_common_layouts(spark):
+    article = "<article><header class='entry-header'><h1>Title</h1></header><p>Own text</p></article>"
+    comment = "<article class='comment'><p>me too</p></article>"
+    pages = [
+        f"<title>Site</title><body><form action='/'>{article}</form></body>",
+        f"<div class='layout has-sidebar'>{article}<div class='sidebar'>more</div></div>",
+        f"<body>{article}<section class='comments'>{comment}</section></body>",
+        f"<body>{article}{comment}</body>",
+        f"<body>{article}<form><input>Write to us</form></body>",
+    ]
+    given = spark.createDataFrame([(k, f"http://{k}.example/", html) for k, html in enumerate(pages)], "page_id bigint, url string, html string")
+    assert {r["text"] for r in extract_pages(given).collect()} == {"Title\nOwn text"}
+
+
+def test_equal_pages_keep_their_text(spark):
+    rows = [(k, "http://h.example/", "<body><div><p>One text</p><p>for all</p></div></body>") for k in range(12)]
+    rows += [(50 + k, "http://h.example/", f"<body><div><p>Only a slogan</p></div><!-- {k} --></body>") for k in range(12)]
+    found = {r["id"]: r["text"] for r in extract_pages(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert found == {k: "One text\nfor all" for k in range(12)} | {50 + k: "Only a slogan" for k in range(12)}
+
+
 def test_pages_lose_templates_but_not_quoted_paragraphs(spark):
     page = "<body><div><p>Site slogan</p></div><div>Own text {k} &amp; more<br>next <b>bold</b></div><script>var a='</p>'</script></body>"
     rows = [(k, "http://h.example/x", page.format(k=k)) for k in range(12)]
