@@ -156,7 +156,8 @@ def quality_rules(
     lost = materialize(lost, "lost_lines")
 
     longs = ", ".join(f"{m} bigint" for m in MEASURES)
-    measured = rows.join(lost, "key", "left").select("id", "text", "common", F.coalesce("lost", F.lit(0)).cast("bigint").alias("lost"))
+    # Merged at every size, so that a run on little data takes the way of a run on much.
+    measured = rows.join(lost.hint("merge"), "key", "left").select("id", "text", "common", F.coalesce("lost", F.lit(0)).cast("bigint").alias("lost"))
     measured = measured.mapInArrow(_finish, f"id {kind}, {longs}, lost bigint, text string")
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return measured.select(
