@@ -20,6 +20,8 @@ from gasledger.llm.components import connected_components
 from gasledger.llm.storage import materialize
 from gasledger.llm.words import LOWER, Words, find_words, mix, runs, sequence_hashes, slices, text_bytes
 
+CROWDED = 4
+LEADERS = 8
 SIGNATURE = (
     "id bigint, n_shingles bigint, same_a bigint, same_b bigint, left array<bigint>, right array<bigint>, "
     "sketch array<bigint>"
@@ -129,9 +131,10 @@ def near_duplicates(
     0.99 at 0.75 and above 0.997 from 0.8 by default; equal texts always are.
 
     Copies fold into one node before any key is made. Under each key every node is first
-    compared with the smallest one only. Pairs under a key are formed just between nodes
-    that are still in different components, so a group of many copies costs a comparison
-    for each member, not for each pair.
+    compared with the smallest one only. Where many nodes of a key are then outside its largest
+    component, they are compared with a few more nodes of that component. Pairs under a key
+    are formed just between nodes that are still in different components after that, so most
+    members of a large group of near copies cost a few comparisons, not one for each other member.
 
     Texts without words, null ones included, have no shingles and stay apart. Rows that
     repeat an id each follow their own text. A row without an id links nothing; it gets
@@ -159,6 +162,11 @@ def near_duplicates(
     links = materialize(_confirm(stars, sets, similarity), "star_links")
     found = materialize(connected_components(links), "star_components")
 
+    stars = materialize(_more_leaders(members, found), "more_stars")
+    if not stars.isEmpty():
+        links = materialize(links.unionByName(_confirm(stars, sets, similarity)), "more_links")
+        found = materialize(connected_components(links), "more_components")
+
     rest = _apart(members, nodes, found, similarity)
     links = links.unionByName(_confirm(rest, sets, similarity))
     reached = materialize(connected_components(links), "components")
@@ -167,6 +175,22 @@ def near_duplicates(
     return placed.select("id", "n_shingles", component.alias("component_id"), (F.coalesce("id", F.lit(0)) == F.coalesce(component, F.lit(0))).alias("kept"))
 
 
+def _more_leaders(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each node outside its key's largest component and ``LEADERS`` nodes b of that component.
+
+    Only for keys with more pairs between components than ``CROWDED`` times their nodes.
+    """
+    placed = members.join(found, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
+    drawn = [F.min(F.struct(F.xxhash64("node", F.lit(k)), "node"))["node"] for k in range(LEADERS)]
+    parts = placed.groupBy("key", "component").agg(F.count("*").alias("n"), F.array(*drawn).alias("drawn"))
+    whole = parts.groupBy("key").agg(
+        F.sum("n").alias("all"), F.sum(F.col("n") * F.col("n")).alias("inside"), F.max(F.struct("n", "component", "drawn")).alias("largest")
+    )
+    crowded = whole.where((F.col("all") * F.col("all") - F.col("inside")) / 2 > CROWDED * F.col("all"))
+    leaders = crowded.select("key", F.col("largest.component").alias("main"), F.explode(F.array_distinct("largest.drawn")).alias("b"))
+    return placed.join(leaders, "key").where("component <> main").select(F.col("node").alias("a"), "b").distinct()
+
+
 def _apart(members: DataFrame, nodes: DataFrame, found: DataFrame, similarity: float) -> DataFrame:
     """Pairs that share a key but not yet a component.
 

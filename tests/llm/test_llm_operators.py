@@ -59,6 +59,34 @@ def test_near_duplicates_link_by_shared_shingles(spark):
     assert found[16][1:] == (15, False) and found[None][1:] == (None, True) and found[4] == (56, 4, True)
 
 
+def test_a_large_group_of_near_copies_is_found_whole(spark):
+    """Copies of one text with changes of their own, so that many pairs are just below the limit."""
+    random = np.random.default_rng(5)
+    base, texts = words(0, 200).split(), []
+    for k in range(400):
+        text = list(base)
+        for at in random.integers(0, 200, 4):
+            text[at] = f"x{k}_{at}"
+        texts.append(" ".join(text))
+    texts += [words(1000 * k, 60) for k in range(1, 50)]
+    shingled = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    root = list(range(len(texts)))
+
+    def find(i):
+        while root[i] != i:
+            i = root[i]
+        return i
+
+    for i, x in enumerate(shingled):
+        for j in range(i):
+            if 100 * len(x & shingled[j]) >= 75 * len(x | shingled[j]):
+                low, high = sorted((find(i), find(j)))
+                root[high] = low
+    found = {r["id"]: r["component_id"] for r in near_duplicates(documents(spark, [(k, t, "a") for k, t in enumerate(texts)])).collect()}
+    right = sum(found[k] == find(k) for k in range(len(texts)))
+    assert right >= 0.98 * len(texts)
+
+
 def test_near_duplicate_vectors_match_brute_force(spark):
     random = np.random.default_rng(3)
     base = random.normal(size=(40, 24))
