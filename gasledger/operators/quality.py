@@ -299,18 +299,19 @@ def check_single_active(versions: DataFrame) -> DataFrame:
     )
 
 
-def orphans(child: DataFrame, table: str, id_col: str, column: str, parent: DataFrame, parent_col: str) -> DataFrame:
-    """Rows of ``child`` whose non-NULL ``column`` has no ``parent_col`` match."""
-    keys = parent.select(F.col(parent_col).alias("_parent")).where(F.col("_parent").isNotNull()).distinct()
-    missing = child.filter(F.col(column).isNotNull()).join(
-        keys, F.col(column) == F.col("_parent"), "left_anti"
-    )
-    return missing.select(
-        F.lit(table).alias("tabla"),
-        F.col(id_col).cast("bigint").alias("id"),
-        F.lit(column).alias("columna"),
-        F.col(column).cast("string").alias("valor"),
-    )
+def orphans(child: DataFrame, table: str, references: Sequence[tuple[str, DataFrame]]) -> DataFrame:
+    """Non-NULL references of ``child`` without a parent row: (tabla, id, columna, valor).
+
+    ``references`` names each column with the table of its parents' keys, which has one column and
+    no key twice. All references are looked up in one pass over ``child``, whose id is its first column.
+    """
+    rows, missing = child, []
+    for n, (column, keys) in enumerate(references):
+        rows = rows.join(keys.toDF(f"_parent{n}"), F.col(column) == F.col(f"_parent{n}"), "left")
+        orphan = F.struct(F.lit(column).alias("columna"), F.col(column).cast("string").alias("valor"))
+        missing.append(F.when(F.col(column).isNotNull() & F.col(f"_parent{n}").isNull(), orphan))
+    found = rows.select(F.col(child.columns[0]).cast("bigint").alias("id"), F.explode(F.array_compact(F.array(*missing))).alias("_orphan"))
+    return found.select(F.lit(table).alias("tabla"), "id", "_orphan.columna", "_orphan.valor")
 
 
 def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
@@ -323,21 +324,17 @@ def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     from gasledger.tables import FOREIGN_KEYS
 
     small = {"dim_versiones", "dim_anhos", "dim_departamentos", "dim_categorias_ipcc"}
+
+    def keys(parent: str, column: str) -> DataFrame:
+        found = tables[parent].select(column).where(F.col(column).isNotNull()).distinct()
+        return F.broadcast(found) if parent in small else found
+
     checks = []
-    for child, refs in FOREIGN_KEYS.items():
-        if child not in tables:
-            continue
-        df = tables[child]
-        id_col = df.columns[0]
-        for column, parent, parent_col in refs:
-            if parent not in tables:
-                continue
-            p = F.broadcast(tables[parent]) if parent in small else tables[parent]
-            checks.append(orphans(df, child, id_col, column, p, parent_col))
-    out = checks[0]
-    for c in checks[1:]:
-        out = out.unionByName(c)
-    return out
+    for child, declared in FOREIGN_KEYS.items():
+        references = [(column, keys(parent, key)) for column, parent, key in declared if parent in tables]
+        if child in tables and references:
+            checks.append(orphans(tables[child], child, references))
+    return reduce(DataFrame.unionByName, checks)
 
 
 # NOT NULL and CHECK rules of the value fact table, applied to report elements.
