@@ -21,7 +21,10 @@ DEC = "decimal(38,18)"
 
 
 def classify_elements(elements: DataFrame, variables: DataFrame) -> DataFrame:
-    """Each element with its variable id and ``motivo``: NULL, type, year or variable."""
+    """Each element with its variable id and ``motivo``: NULL, type, year, variable or number.
+
+    The last stands for a numeric value with more digits than a stored value can have.
+    """
     stored = variables.select(F.col("variable_uid").alias("_uid"), "variable_etf_id")
     with_uid = elements.withColumn("_canon", uuids.canonical_uuid(F.col("variable_uid")))
     joined = with_uid.join(stored, F.col("_canon") == F.col("_uid"), "left")
@@ -29,6 +32,7 @@ def classify_elements(elements: DataFrame, variables: DataFrame) -> DataFrame:
         F.when(~F.coalesce(F.col("type").isin(list(VALUE_TYPES)), F.lit(False)), F.lit("type"))
         .when(~F.coalesce(F.col("year").between(FIRST_YEAR, LAST_YEAR), F.lit(False)), F.lit("year"))
         .when(F.col("variable_etf_id").isNull(), F.lit("variable"))
+        .when((F.col("type") == "numeric") & F.col("too_large"), F.lit("number"))
     )
     return joined.withColumn("motivo", motivo).drop("_uid")
 

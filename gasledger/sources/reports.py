@@ -18,6 +18,7 @@ REPORT_SCHEMA = (
 )
 
 
+LARGE = 9e19  # decimal(38,18) has room for 20 digits before the point
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -47,7 +48,17 @@ def parse_reports(raw_reports: DataFrame) -> DataFrame:
 def _parsed(raw_reports: DataFrame) -> DataFrame:
     # Documents are parsed where the file is read, so their text is never shuffled.
     doc, whole = _read_whole("contenido", REPORT_SCHEMA)
-    return raw_reports.withColumns({"_doc": doc, "_whole": whole}).filter("_whole").drop("_whole")
+    return raw_reports.withColumns({"_doc": doc, "_whole": whole, "_large": _large_numbers("contenido")}).filter("_whole").drop("_whole")
+
+
+def _large_numbers(text: str) -> Column:
+    """Positions of the values whose number may have too many digits for decimal(38,18), which then reads it as NULL.
+
+    Only documents with a very long or a scaled-up number are read for this; for the others it is NULL.
+    """
+    values = F.from_json(text, "data struct<values: array<struct<number: double>>>", STRICT_JSON)["data"]["values"]
+    positions = F.array_compact(F.transform(values, lambda v, at: F.when(F.abs(v["number"]) >= LARGE, at)))
+    return F.when(F.col(text).rlike(r'"number"\s*:\s*-?([0-9]{21}|[0-9.]+[eE]\+?[0-9])'), positions)
 
 
 def land_sector_reports(raw_reports: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
@@ -78,7 +89,7 @@ def report_elements(raw_reports: DataFrame, parsed: DataFrame | None = None) ->
     """One row per data.values element of every parseable delivery.
 
     Carries the delivery's id, file, sector, arrival time and version name,
-    and the element's 0-based position.
+    and the element's 0-based position. ``too_large`` marks numbers that no stored value can hold.
     """
     doc = F.col("_doc")
     exploded = (parsed if parsed is not None else _parsed(raw_reports)).select(
@@ -87,6 +98,7 @@ def report_elements(raw_reports: DataFrame, parsed: DataFrame | None = None) ->
         "sector",
         "recibido_en",
         doc["version"]["data_version"].alias("data_version"),
+        "_large",
         F.posexplode(doc["data"]["values"]).alias("posicion", "e"),
     )
     e = F.col("e")
@@ -104,6 +116,7 @@ def report_elements(raw_reports: DataFrame, parsed: DataFrame | None = None) ->
         e["nk"].alias("nk"),
         e["option"].alias("option"),
         e["description"].alias("description"),
+        F.coalesce(F.array_contains("_large", F.col("posicion")) & e["number"].isNull(), F.lit(False)).alias("too_large"),
     )
 
 
