@@ -23,12 +23,14 @@ from gasledger.llm.words import Words, find_words, slices, text_bytes
 LEAST_LENGTH = 16
 CANDIDATE = re.compile(rb"[A-Za-z0-9+/_-]{%d,}={0,2}" % LEAST_LENGTH)
 # Values given to a name that speaks of credentials: quoted, or up to white space; unquoted passphrases take the rest of the line.
+# The last form is the password in an address, between the user's name and the host.
 QUOTED = rb"""\"((?:[^\"\\\n]|\\.)+)\"|'((?:[^'\\\n]|\\.)+)'|`([^`\n]+)`"""
 GIVEN = rb"""[\w.-]*+[\"'`\])]*\s*(?::\s*\w+\s+=\s|:=|=>|=|:)\s*"""
 ASSIGNED = re.compile(
     rb"(?i)(?:pass[_ -]?phrase" + GIVEN + rb"(?:" + QUOTED + rb"|([^\s\"'`][^\r\n]*))"
     rb"|(?:passw(?:or)?d|pwd|secret|token|credential|auth|(?:api|access|private|account|encryption|signing)[_ -]?key)"
-    + GIVEN + rb"(?:" + QUOTED + rb"|([^\s\"'`]\S*?)(?=[,;]?(?:\s|$))))"
+    + GIVEN + rb"(?:" + QUOTED + rb"|([^\s\"'`]\S*?)(?=[,;]?(?:\s|$)))"
+    rb"|://[^\s/:@\"'`]*+:([^\s/@\"'`]++)@)"
 )
 PARTS = re.compile(r"[a-z]+")
 NEIGHBOURS, PATHS = 48, 16
@@ -94,6 +96,7 @@ def _find(dictionary: frozenset[str], words_before: int):
         for batch in slices(batches, "text"):
             raw, offsets = text_bytes(batch.column("text"))
             words = find_words(raw, offsets)
+            characters = np.append(0, np.cumsum((raw & 0xC0) != 0x80))
             ids, paths, rows = batch.column("id").to_pylist(), batch.column("path").to_pylist(), []
 
             def between(a: int, b: int) -> str:
@@ -103,7 +106,7 @@ def _find(dictionary: frozenset[str], words_before: int):
                 first, last = np.searchsorted(words.starts, [start, end - 1], "right") - 1
                 first, last = max(words.first[t], first - words_before), min(words.first[t + 1] - 1, last + 1)
                 value, before, after = between(start, end), between(words.starts[first], start), between(end, words.ends[last])
-                at = len(between(offsets[t], start))
+                at = int(characters[start] - characters[offsets[t]])
                 rows.append((ids[t], paths[t], at, value, features(value, before, after, paths[t] or "", dictionary)))
             columns = list(zip(*rows)) if rows else [[]] * 5
             kinds = [batch.schema.field("id").type, pa.string(), pa.int64(), pa.string(), pa.list_(pa.float64())]
@@ -124,8 +127,8 @@ def find_candidates(
 ) -> DataFrame:
     """(id, path, start, candidate, features) for each string in ``docs`` that might be a secret.
 
-    These are long runs of letters and digits, and all values given to names like ``password``,
-    whatever their length and characters.
+    These are long runs of letters and digits, and all values given to names like ``password`` or
+    placed as a password in an address, whatever their length and characters.
     ``start`` counts characters from 0. Null and empty texts have none.
     """
     rows = docs.select(
@@ -141,7 +144,8 @@ def train_forest(
     """A random forest from labelled findings (text, path, label).
 
     Each text holds a finding with its surroundings; ``label`` is 1 for a secret and 0 for
-    a false positive. About ``most_rows`` rows are used, drawn by a hash of the text.
+    a false positive. About ``most_rows`` rows are used, drawn by a hash of the text. Without
+    any finding the result is a model without a forest, which scores nothing.
     """
     findings = findings.where("label is not null")
     share = min(1.0, most_rows / max(1, findings.count()))
@@ -149,7 +153,8 @@ def train_forest(
     found = find_candidates(sample, dictionary, "label", "text", path_column)
     rows = found.select(F.col("id").cast("double").alias("label"), array_to_vector("features").alias("features"))
     forest = RandomForestClassifier(numTrees=trees, maxDepth=8, seed=seed, featuresCol="features", labelCol="label")
-    return PipelineModel([forest.fit(materialize(rows, "labelled_features"))])
+    rows = materialize(rows, "labelled_features")
+    return PipelineModel([] if rows.isEmpty() else [forest.fit(rows)])
 
 
 def scan_secrets(
@@ -165,11 +170,11 @@ def scan_secrets(
 
     ``score`` is the forest's probability of a real secret; ``secret`` is true from
     ``threshold``. Null and empty texts have no rows; repeated rows are scanned alike; a
-    null path is an empty one. Other columns are not used.
+    null path is an empty one. With a model that was trained on nothing, both are null. Other columns are not used.
     """
     found = find_candidates(docs, dictionary, id_column, text_column, path_column)
     scored = forest.transform(found.withColumn("features", array_to_vector("features")))
-    score = F.element_at(vector_to_array("probability"), 2)
+    score = F.element_at(vector_to_array("probability"), 2) if forest.stages else F.lit(None).cast("double")
     return scored.select("id", "path", "start", "candidate", score.alias("score"), (score >= threshold).alias("secret"))
 
 
