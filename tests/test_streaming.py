@@ -95,3 +95,28 @@ def test_catalog_stream_with_restart_equals_incremental_load(spark, sf001):
     )
     ids = [r["variable_etf_id"] for r in wh.read("dim_variables_etf").collect()]
     assert len(ids) == len(set(ids))
+
+
+def test_backlog_of_small_files_is_one_batch(spark, sf001):
+    department = read_table(spark, sf001, "dim_departamentos").first().nombre
+    code = read_table(spark, sf001, "dim_categorias_ipcc").orderBy("categoria_id").first().codigo_ipcc
+    landing = new_work_dir(spark, "landing-backlog")
+    for i in range(3):
+        rows = spark.range(10 * i, 10 * i + 10).select(
+            "id", F.lit(2000 + i).alias("anho"), F.lit(department).alias("departamento"), F.lit(code).alias("codigo_ipcc"),
+            F.lit(f"file {i % 2}").alias("archivo_origen"), F.lit(f"load {i}").alias("id_lote_carga"),
+            F.timestamp_seconds("id").alias("cargado_en"), F.lit("ha").alias("unidad_actividad"),
+            F.lit("dato_actividad").alias("tipo_dato_actividad"), F.lit(1).cast("decimal(38,18)").alias("dato_actividad"),
+        )
+        rows.coalesce(1).write.mode("append").parquet(landing)
+
+    def stream(files_per_batch):
+        wh = warehouse_from(spark, sf001, sa.TABLES)
+        facts = spark_rows(sa.stream_activity_staging(spark, landing, wh, 3, files_per_batch))
+        return canonical(facts), wh.read("filas_actividad").select("lote_stream").distinct().count()
+
+    together, batches = stream(None)
+    assert batches == 1
+    # The third file replaces the load of the first, also when each file is a batch.
+    assert stream(1) == (together, 2)
+    assert len(together) == 2
