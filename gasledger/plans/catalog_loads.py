@@ -74,7 +74,7 @@ def _prepare(spark: SparkSession, raw_files: DataFrame, roles: DataFrame, sector
     extra = [c for c in order if c not in ("archivo", "pos")]
     if extra:
         # Arrival-order columns come from the (few) files of this run.
-        files = raw_files.select("archivo", *extra)
+        files = raw_files.select("archivo", *extra).distinct()
         rows = rows.join(F.broadcast(files), "archivo")
     routed = cat.route_sectors(rows, roles, sectors, extra=tuple(extra))
     parsed = cat.parse_catalog(routed, keywords, keep=("uid", "name"), carry=tuple(extra))

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from catalog_files import catalog, roles as catalog_roles, uid, variable
 from compare import canonical, spark_rows
 from gasledger.operators import activity as act
 from gasledger.operators import exchange as ex
@@ -120,3 +121,22 @@ def test_backlog_of_small_files_is_one_batch(spark, sf001):
     # The third file replaces the load of the first, also when each file is a batch.
     assert stream(1) == (together, 2)
     assert len(together) == 2
+
+
+def test_backlog_of_catalog_files_is_one_load(spark, tmp_path):
+    from gasledger.streaming import catalog as sc
+
+    landing = new_work_dir(spark, "landing-catalogs")
+    other_spelling = variable(uid(1).upper(), sector="energy", node_uid="late")
+    files = catalog(spark, [variable(2, sector="energy"), variable(1, sector="energy")], b"not compressed", [other_spelling, variable(3, sector="energy")])
+    for k in range(3):
+        files.filter(F.col("archivo") == f"{k}.json.xz").coalesce(1).write.mode("append").parquet(landing)
+
+    def stream(files_per_batch):
+        wh = warehouse_from(spark, str(tmp_path), ["dim_variables_etf", "log_pipeline"])
+        added = sc.stream_catalog_files(spark, landing, catalog_roles(spark), wh, files_per_batch)
+        return [tuple(r) for r in added.select("variable_etf_id", "variable_uid").orderBy("variable_etf_id").collect()], wh.read("log_pipeline").count()
+
+    expected = [(1, uid(2)), (2, uid(1)), (3, uid(3))]
+    assert stream(None) == (expected, 1)
+    assert stream(1) == (expected, 3)
