@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from gasledger.operators import exchange as ex
 from gasledger.plans.fact_loads import upsert_values_into
+from gasledger.session import write_through
 from gasledger.sources import reports as rp
 from gasledger.sources.warehouse import Warehouse
-from gasledger.tables import SCHEMAS
+from gasledger.streaming import arriving_rows
 
 FIRST_YEAR = 1990
 
@@ -29,35 +30,28 @@ def _now() -> dt.datetime:
 
 
 def stream_sector_reports(
-    spark: SparkSession, source: str, wh: Warehouse, version_id: int, files_per_batch: int = 1
+    spark: SparkSession, source: str, wh: Warehouse, version_id: int, files_per_batch: int | None = None
 ) -> DataFrame:
     """Run the continuous load until the source holds no new files; return the facts."""
     versions = wh.read("dim_versiones")
     row = versions.filter(F.col("version_id") == version_id).select("nombre_version").first()
     name = row["nombre_version"] if row else None
     variables = wh.read("dim_variables_etf").select("variable_uid", "variable_etf_id")
-    raw = (
-        spark.readStream.schema(SCHEMAS["raw_reportes_sector"])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source)
-    )
+    raw = arriving_rows(spark, "raw_reportes_sector", source, files_per_batch)
     checkpoints = f"{wh.root}/_checkpoints/sector_reports_v{version_id}"
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        # Staging and rejects are keyed (delivery, position): a replayed batch adds nothing.
-        # Only this batch's deliveries (a bounded list) are looked up in the stored tables.
-        ids = [r["entrega_id"] for r in batch.select("entrega_id").distinct().collect()]
-        if not ids:
-            return
-        landed = rp.land_sector_reports(batch)
-        staged = wh.read("raw_sector_json").filter(F.col("entrega_id").isin(ids)).select("entrega_id")
-        wh.append("raw_sector_json", landed.join(staged, "entrega_id", "left_anti"))
-        elements = rp.report_elements(batch).filter(F.col("data_version") == F.lit(name))
-        rejects = ex.classify_elements(elements, variables).filter(F.col("motivo").isNotNull()).select(
+        # A batch's staged reports are committed together, and so are its rejects: a delivery
+        # that is found in a table is there as a whole, and a replayed batch adds nothing.
+        parsed = write_through(rp.parse_reports(batch), "reports")
+        staged = wh.read("raw_sector_json").select("entrega_id")
+        wh.append("raw_sector_json", rp.land_sector_reports(batch, parsed).join(staged, "entrega_id", "left_anti"))
+        known = wh.read("rechazos_valores").select("entrega_id").distinct()
+        elements = rp.report_elements(batch, parsed).filter(F.col("data_version") == F.lit(name))
+        rejects = ex.classify_elements(elements.join(known, "entrega_id", "left_anti"), variables).filter(F.col("motivo").isNotNull())
+        wh.append("rechazos_valores", rejects.select(
             "entrega_id", "archivo_origen", "posicion", "variable_uid", "year", "type", "motivo"
-        )
-        known = wh.read("rechazos_valores").filter(F.col("entrega_id").isin(ids)).select("entrega_id", "posicion")
-        wh.append("rechazos_valores", rejects.join(known, ["entrega_id", "posicion"], "left_anti"))
+        ))
 
     elements = rp.report_elements(raw).filter(F.col("data_version") == F.lit(name))
     good = ex.classify_elements(elements, variables).filter(F.col("motivo").isNull())
@@ -79,7 +73,7 @@ def stream_sector_reports(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         w = F.col("w")
-        incoming = batch.select(
+        incoming = write_through(batch.select(
             F.lit(version_id).cast("int").alias("version_id"),
             F.col("variable_etf_id").cast("bigint"),
             (F.col("year") - (FIRST_YEAR - 1)).cast("int").alias("anho_id"),
@@ -89,11 +83,10 @@ def stream_sector_reports(
             w["option"].alias("valor_dropdown"),
             w["description"].alias("descripcion"),
             F.lit(ex.ORIGIN).alias("origen"),
-        ).persist()
+        ), "incoming")
         # Only the hash buckets this batch touches are read, merged and swapped;
         # the new buckets are written as a new generation before the swap.
         upsert_values_into(wh, incoming, version_id, _now())
-        incoming.unpersist()
 
     q1 = (
         raw.writeStream.foreachBatch(land)

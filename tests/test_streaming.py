@@ -3,9 +3,11 @@ end where the batch jobs end."""
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import functions as F
 
-from catalog_files import catalog, roles as catalog_roles, uid, variable
+from catalog_files import NOON, catalog, roles as catalog_roles, table, uid, variable
 from compare import canonical, spark_rows
 from gasledger.operators import activity as act
 from gasledger.operators import exchange as ex
@@ -140,3 +142,27 @@ def test_backlog_of_catalog_files_is_one_load(spark, tmp_path):
     expected = [(1, uid(2)), (2, uid(1)), (3, uid(3))]
     assert stream(None) == (expected, 1)
     assert stream(1) == (expected, 3)
+
+
+def test_backlog_of_reports_is_one_batch(spark, tmp_path):
+    landing = new_work_dir(spark, "landing-reports")
+    for k in range(3):
+        values = [{"variable_uid": uid(1), "year": 2000 + year, "type": "numeric", "number": 10 * k + year} for year in (k, k + 1, -50)]
+        text = json.dumps({"version": {"metadata_ver": "1", "data_version": "v"}, "data": {"values": values}})
+        delivery = {"entrega_id": k, "sector": "energy", "archivo_origen": f"{k}.json", "contenido": text, "recibido_en": NOON}
+        table(spark, "raw_reportes_sector", [delivery]).coalesce(1).write.mode("append").parquet(landing)
+
+    def stream(files_per_batch):
+        wh = warehouse_from(spark, str(tmp_path), ["fact_valores_etf", "raw_sector_json", "rechazos_valores"])
+        wh.replace("dim_versiones", table(spark, "dim_versiones", [{"version_id": 1, "nombre_version": "v"}]))
+        wh.replace("dim_variables_etf", table(spark, "dim_variables_etf", [{"variable_etf_id": 7, "variable_uid": uid(1)}]))
+        before = len(wh._manifest("raw_sector_json")[1])
+        facts = sr.stream_sector_reports(spark, landing, wh, 1, files_per_batch).collect()
+        rejected = {(r.entrega_id, r.posicion, r.motivo) for r in wh.read("rechazos_valores").collect()}
+        assert rejected == {(k, 2, "year") for k in range(3)} and wh.read("rechazos_valores").count() == 3
+        assert wh.read("raw_sector_json").count() == 3
+        return {(r.anho_id, int(r.valor_numerico)) for r in facts}, len(wh._manifest("raw_sector_json")[1]) - before
+
+    expected = {(11, 0), (12, 11), (13, 22), (14, 23)}
+    assert stream(None) == (expected, 1)
+    assert stream(1) == (expected, 3)
