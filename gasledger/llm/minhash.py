@@ -194,6 +194,9 @@ def _more_leaders(members: DataFrame, found: DataFrame) -> DataFrame:
 def _apart(members: DataFrame, nodes: DataFrame, found: DataFrame, similarity: float) -> DataFrame:
     """Pairs that share a key but not yet a component.
 
+    Near copies share most of their keys. The join gives each pair under one of them only, the
+    one made of the smallest sub-keys that both have.
+
     Sketches estimate inside the join how many shingles the two sets do not share. A pair is
     passed over only if that lies four standard deviations above what ``similarity`` allows.
     """
@@ -201,7 +204,7 @@ def _apart(members: DataFrame, nodes: DataFrame, found: DataFrame, similarity: f
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     mixed = materialize(mixed.where("low < high").select("key"), "mixed_keys")
     sketch = [F.col("sketch")[k].alias(f"s{k}") for k in range(SKETCH)]
-    open_rows = materialize(placed.join(mixed, "key").join(nodes.select("node", "n_shingles", *sketch), "node"), "open_members")
+    open_rows = materialize(placed.join(mixed, "key").join(nodes.select("node", "n_shingles", "left", "right", *sketch), "node"), "open_members")
     a, b = open_rows.alias("a"), open_rows.alias("b")
     bits = 64 * SKETCH
     differing = sum((F.bit_count(F.col(f"a.s{k}").bitwiseXOR(F.col(f"b.s{k}"))) for k in range(SKETCH)), F.lit(0))
@@ -215,6 +218,7 @@ def _apart(members: DataFrame, nodes: DataFrame, found: DataFrame, similarity: f
         & (F.col("a.component") != F.col("b.component"))
         & (F.least("a.n_shingles", "b.n_shingles") >= similarity * F.greatest("a.n_shingles", "b.n_shingles"))
         & (differing <= most)
+        & (F.col("a.key") == F.xxhash64(*[F.array_min(F.array_intersect(f"a.{side}", f"b.{side}")) for side in ("left", "right")]))
     )
     return a.join(b, close).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
 
